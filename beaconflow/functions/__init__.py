@@ -1,21 +1,29 @@
 """Column expressions for one access-log line, built only from Spark built-ins.
 
 Each helper takes and returns ``Column`` objects, so the work stays inside the
-JVM and whole-stage code generation; nothing here calls Python per row.
+JVM; nothing here calls Python per row.
 """
 
 from beaconflow.functions.address import ip_octets_to_number
 from beaconflow.functions.codec import deobfuscate, has_bad_escape, url_decode
 from beaconflow.functions.payload import (
     dedupe_map_keys,
-    json_object_map,
+    parse_json_object,
     resolve_field,
     time_parts,
+    with_json_object,
+)
+from beaconflow.functions.request import (
+    param_value,
+    params_valid,
+    query_pieces,
+    request_joined,
+    request_split,
 )
-from beaconflow.functions.request import param_value, params_valid, request_split
 
 __all__ = [
     "deobfuscate", "dedupe_map_keys", "has_bad_escape", "ip_octets_to_number",
-    "json_object_map", "param_value", "params_valid", "request_split",
-    "resolve_field", "time_parts", "url_decode",
+    "param_value", "params_valid", "parse_json_object", "query_pieces",
+    "request_joined", "request_split", "resolve_field", "time_parts", "url_decode",
+    "with_json_object",
 ]

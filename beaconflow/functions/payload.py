@@ -23,17 +23,26 @@ def dedupe_map_keys(m: Column) -> Column:
     return F.when(has_repeat, last_only).otherwise(m)
 
 
-def json_object_map(text: Column) -> Column:
+def parse_json_object(text: Column) -> Column:
     """Parse ``text`` as one JSON object into ``map<string,string>``; null otherwise.
 
     Leaves become text: strings as they are; numbers, booleans, arrays and objects
-    as JSON text; JSON null as a null value. Unquoted keys are accepted and a
-    repeated key keeps its last value. Text after the closing brace is rejected.
+    as JSON text; JSON null as a null value. Unquoted keys are accepted. Text
+    after the closing brace is rejected. Repeated keys are all kept; pass the
+    result through ``dedupe_map_keys`` in a later projection, so the parse runs
+    once per row (Catalyst does not share a subexpression that sits only
+    inside conditional branches).
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = F.from_json(text, STRING_MAP, JSON_OPTIONS)
-    return F.when(looks_like_object, dedupe_map_keys(parsed))
+    return F.when(looks_like_object, F.from_json(text, STRING_MAP, JSON_OPTIONS))
+
+
+def with_json_object(df, name: str, text: Column):
+    """Add column ``name``: ``text`` parsed as a JSON object, repeated keys resolved last-wins."""
+    raw = f"__{name}_raw"
+    return df.withColumn(raw, parse_json_object(text)).withColumn(
+        name, dedupe_map_keys(F.col(raw))).drop(raw)
 
 
 def resolve_field(top: Column, nested: Column, name: Column | str) -> Column:

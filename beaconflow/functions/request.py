@@ -19,40 +19,43 @@ def request_pattern(endpoint: str = DEFAULT_ENDPOINT) -> str:
     return r"(?s)\A(\d+\.\d+\.\d+\.\d+).*?" + endpoint + r"\?(.*?) HTTP.*\z"
 
 
-def request_split(line: Column, endpoint: str = DEFAULT_ENDPOINT) -> tuple[Column, Column, Column]:
-    """Return ``(matched, ip, query)`` for a raw line with a single regex evaluation.
+def request_joined(line: Column, endpoint: str = DEFAULT_ENDPOINT) -> Column:
+    """The whole line replaced by ``ip + ' ' + query``; unchanged when it does not match."""
+    return F.regexp_replace(line, request_pattern(endpoint), "$1 $2")
 
-    The whole line is replaced by ``ip + ' ' + query``. A line that does not match
-    comes back unchanged, and a matching line always shrinks (it loses at least the
-    endpoint and ' HTTP'), so a change in byte length is exactly "matched".
-    The IP is digits and dots only, so the first space separates the two parts.
+
+def request_split(line: Column, joined: Column) -> tuple[Column, Column, Column]:
+    """Return ``(matched, ip, query)`` from the raw line and ``request_joined`` of it.
+
+    A line that does not match comes back unchanged, and a matching line always
+    shrinks (it loses at least the endpoint and ' HTTP'), so a change in byte
+    length is exactly "matched". The IP is digits and dots only, so the first
+    space separates the two parts.
     """
-    joined = F.regexp_replace(line, request_pattern(endpoint), "$1 $2")
     matched = F.coalesce(F.octet_length(joined) != F.octet_length(line), F.lit(False))
     ip = F.when(matched, F.substring_index(joined, " ", 1))
     query = F.when(matched, F.substr(joined, F.instr(joined, " ") + 1))
     return matched, ip, query
 
 
-def _pieces(query: Column) -> Column:
+def query_pieces(query: Column) -> Column:
     """Query split on '&' after trailing '&' characters are stripped."""
     return F.split(F.regexp_replace(query, r"&+\z", ""), "&", -1)
 
 
-def params_valid(query: Column) -> Column:
-    """True when the query is non-empty and every piece has '=' and does not end with '='."""
-    stripped = F.regexp_replace(query, r"&+\z", "")
-    return (stripped != "") & F.forall(
-        _pieces(query), lambda p: (F.instr(p, "=") > 0) & ~p.endswith("="))
+def params_valid(pieces: Column) -> Column:
+    """True when the (stripped) query is non-empty and every piece has '=' and does
+    not end with '='. An empty query splits into one empty piece, which fails."""
+    return F.forall(pieces, lambda p: (F.instr(p, "=") > 0) & ~p.endswith("="))
 
 
-def param_value(query: Column, name: str) -> Column:
+def param_value(pieces: Column, name: str) -> Column:
     """Value of parameter ``name``: text between the first and second '=' of its last piece.
 
     Names are compared exactly; null when the parameter is absent.
     """
     values = F.transform(
-        F.filter(_pieces(query), lambda p: F.substring_index(p, "=", 1) == F.lit(name)),
+        F.filter(pieces, lambda p: F.substring_index(p, "=", 1) == F.lit(name)),
         lambda p: F.substring_index(F.substring_index(p, "=", 2), "=", -1),
     )
     return F.try_element_at(values, F.lit(-1))

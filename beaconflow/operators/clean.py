@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconflow.functions import json_object_map, resolve_field
-from beaconflow.operators.geo import LABELS, enrich_geo, geo_lookup
+from beaconflow.functions import resolve_field, with_json_object
+from beaconflow.operators.geo import LABELS, enrich_geo
 from beaconflow.operators.parse import POSITION, parse_lines, reason_column, with_time_parts
-from beaconflow.operators.sizing import broadcast_if_small
 
 # Field names answered by the job itself rather than looked up in the payload.
 GEO_FIELDS = ("country", "province", "city", "isp")
@@ -26,10 +25,10 @@ MISSING = "-"
 def attach_spec(parsed: DataFrame, spec: DataFrame) -> DataFrame:
     """Left-join each line to its appkey's spec; adds ``fields`` and ``known``.
 
-    The spec has one row per appkey and is checked for size before it is broadcast.
-    Appkeys are compared exactly (case-sensitive, untrimmed).
+    ``spec`` is a ``spec_snapshot`` (a local relation of known, bounded size), so
+    it is broadcast. Appkeys are compared exactly (case-sensitive, untrimmed).
     """
-    sp = broadcast_if_small(spec.select(F.col("appkey").alias("__spec_appkey"), "fields"))
+    sp = F.broadcast(spec.select(F.col("appkey").alias("__spec_appkey"), "fields"))
     joined = parsed.join(sp, parsed["appkey"] == sp["__spec_appkey"], "left")
     return joined.withColumn("known", F.col("__spec_appkey").isNotNull()).drop("__spec_appkey")
 
@@ -40,23 +39,20 @@ def classify_lines(lines: DataFrame, spec: DataFrame) -> DataFrame:
 
 
 def spec_uses_location(spec: DataFrame) -> bool:
-    """Whether any configured field needs the range join (a check on the small spec)."""
-    used = spec.select(F.explode("fields.field").alias("f")).where(F.col("f").isin(*GEO_FIELDS))
-    return used.limit(1).count() > 0
+    """Whether any configured field needs the range join (read from the spec snapshot)."""
+    return any(f["field"] in GEO_FIELDS for r in spec.select("fields").collect() for f in r["fields"])
 
 
 def with_field_context(accepted: DataFrame, ip_ranges: DataFrame | None) -> DataFrame:
     """Add what the reserved fields need: location, time parts, ``value`` text, nested map."""
     out = accepted
     if ip_ranges is not None:
-        out = enrich_geo(out, geo_lookup(ip_ranges))
+        out = enrich_geo(out, ip_ranges)
     else:
         out = out.withColumns({c: F.lit(MISSING) for c in LABELS})
-    out = with_time_parts(out)
-    return out.withColumns({
-        "value_text": F.coalesce(F.col("top")["value"], F.lit(MISSING)),
-        "nested": json_object_map(F.col("top")["value"]),
-    })
+    out = with_time_parts(out).withColumn(
+        "value_text", F.coalesce(F.col("top")["value"], F.lit(MISSING)))
+    return with_json_object(out, "nested", F.col("top")["value"])
 
 
 def field_value(name: Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconflow.operators.sizing import broadcast_if_small
+from beaconflow.operators.sizing import broadcast_if_bounded
 
 LABELS = ["country", "province", "city", "isp"]
 RANGE_COLUMNS = LABELS + ["ip_start", "ip_end"]
@@ -75,16 +75,33 @@ def range_segments(ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFr
     return swept.where(F.col("coverage") >= 1)
 
 
-def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+def lookup_row_bound(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """An upper bound on the rows of ``geo_lookup`` (and on the distinct ranges).
+
+    Every well-formed range contributes one clipped piece per bucket it spans,
+    each piece adds at most two sweep points, and segments are at most points.
+    One aggregate over the range table computes it.
+    """
+    spans = (ip_ranges.where(~malformed_condition())
+             .agg(F.sum(F.shiftright("ip_end", bits) - F.shiftright("ip_start", bits) + 1))
+             .collect()[0][0])
+    return 2 * int(spans or 0)
+
+
+def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
+               bound: int | None = None) -> DataFrame:
     """Segments with their labels: ``bucket, seg_start, seg_end, coverage`` + four labels.
 
-    Labels are '-' where the segment is ambiguous (coverage above one).
+    Labels are '-' where the segment is ambiguous (coverage above one). When a
+    row bound is given (``lookup_row_bound``), sides under the broadcast limit
+    are broadcast; otherwise the joins are left to the planner.
     """
     ranges = well_formed_ranges(ip_ranges)
     segs = range_segments(ranges, bits)
-    labelled = segs.join(
-        broadcast_if_small(ranges.withColumnsRenamed({"ip_start": "act_start", "ip_end": "act_end"})),
-        ["act_start", "act_end"], "left")
+    labels = ranges.withColumnsRenamed({"ip_start": "act_start", "ip_end": "act_end"})
+    if bound is not None:
+        labels = broadcast_if_bounded(labels, bound)
+    labelled = segs.join(labels, ["act_start", "act_end"], "left")
     single = F.col("coverage") == 1
     return labelled.select(
         "bucket", "seg_start", "seg_end", "coverage",
@@ -92,16 +109,21 @@ def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFra
           for c in LABELS])
 
 
-def enrich_geo(events: DataFrame, lookup: DataFrame, ip_col: str = "ip_num",
+def enrich_geo(events: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip_num",
                bits: int = DEFAULT_BUCKET_BITS, keep_coverage: bool = False) -> DataFrame:
-    """Left range join of ``events`` to the lookup on ``seg_start <= ip <= seg_end``.
+    """Left range join of ``events`` to the range table on ``start <= ip <= end``.
 
-    Segments are disjoint, so each event matches at most one and the row count
-    never changes. Unmatched or ambiguous events get '-' for the four labels.
+    The ranges become disjoint lookup segments, so each event matches at most one
+    and the row count never changes. Unmatched or ambiguous events get '-' for
+    the four labels. The lookup is broadcast when its proven row bound allows;
+    beyond it the join shuffles on the bucket key, and adaptive execution splits
+    the partition of a hot address.
     """
+    bound = lookup_row_bound(ip_ranges, bits)
+    lookup = geo_lookup(ip_ranges, bits, bound)
     ev = events.withColumn("__bucket", F.shiftright(F.col(ip_col), bits))
-    lk = broadcast_if_small(lookup.withColumnRenamed("bucket", "__bucket")
-                            .withColumnsRenamed({c: f"__{c}" for c in LABELS}))
+    lk = broadcast_if_bounded(lookup.withColumnRenamed("bucket", "__bucket")
+                              .withColumnsRenamed({c: f"__{c}" for c in LABELS}), bound)
     cond = ((ev["__bucket"] == lk["__bucket"])
             & (ev[ip_col] >= lk["seg_start"]) & (ev[ip_col] <= lk["seg_end"]))
     joined = ev.join(lk, cond, "left")

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from beaconflow.functions import (
     deobfuscate,
     ip_octets_to_number,
-    json_object_map,
     param_value,
     params_valid,
+    query_pieces,
+    request_joined,
     request_split,
     time_parts,
     url_decode,
+    with_json_object,
 )
 from beaconflow.functions.request import DEFAULT_ENDPOINT
 
@@ -38,22 +40,24 @@ def fence(df: DataFrame) -> DataFrame:
 
 def with_request(df: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """Add ``matched``, ``ip`` and ``query`` from the raw ``line``."""
-    matched, ip, query = request_split(F.col("line"), endpoint)
-    return df.withColumns({"matched": matched, "ip": ip, "query": query})
+    out = df.withColumn("__joined", request_joined(F.col("line"), endpoint))
+    matched, ip, query = request_split(F.col("line"), F.col("__joined"))
+    return out.withColumns({"matched": matched, "ip": ip, "query": query}).drop("__joined")
 
 
 def with_params(df: DataFrame) -> DataFrame:
     """Add ``bad_param`` and the raw ``appkey``, ``ltype_raw``, ``enc``, ``log`` parameters."""
-    q = F.col("query")
-    valid = params_valid(q)
-    out = df.withColumn("bad_param", F.col("matched") & ~F.coalesce(valid, F.lit(False)))
-    ok = F.col("matched") & ~F.col("bad_param")
+    out = df.withColumn("__pieces", query_pieces(F.col("query")))
+    valid = params_valid(F.col("__pieces"))
+    out = out.withColumn("bad_param", F.col("matched") & ~F.coalesce(valid, F.lit(False)))
+    pieces = F.when(F.col("matched") & ~F.col("bad_param"), F.col("__pieces"))
+    out = out.withColumn("__pieces", pieces)
     return out.withColumns({
-        "appkey": F.when(ok, param_value(q, "appkey")),
-        "ltype_raw": F.when(ok, param_value(q, "ltype")),
-        "enc": F.when(ok, param_value(q, "enc")),
-        "log": F.when(ok, param_value(q, "log")),
-    })
+        "appkey": param_value(F.col("__pieces"), "appkey"),
+        "ltype_raw": param_value(F.col("__pieces"), "ltype"),
+        "enc": param_value(F.col("__pieces"), "enc"),
+        "log": param_value(F.col("__pieces"), "log"),
+    }).drop("__pieces")
 
 
 def with_ip_number(df: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def with_payload(df: DataFrame) -> DataFrame:
     decoding succeeded are parsed.
     """
     ready = F.col("payload").isNotNull() & ~F.col("missing_ltype")
-    out = df.withColumn("top", F.when(ready, json_object_map(F.col("payload"))))
+    out = with_json_object(df, "top", F.when(ready, F.col("payload")))
     return out.withColumns({
         "bad_json": ready & F.col("top").isNull(),
         "itime": F.col("top")["itime"],

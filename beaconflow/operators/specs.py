@@ -10,32 +10,25 @@ FIELD_NAME_PATTERN = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
 SPEC_COLUMNS = ["appkey", "fields", "problem"]
 
 
-def _enabled_rows(field_config: DataFrame) -> DataFrame:
-    """Enabled rows, exact repeats counted once."""
-    cols = ["streaming_key", "appkey", "field", "turn", "enabled"]
-    return field_config.select(*cols).where(F.col("enabled") == 1).distinct()
-
-
 def specs_by_key(field_config: DataFrame) -> DataFrame:
     """One row per (streaming_key, appkey) with enabled fields: ordered fields and problem.
 
-    ``fields`` is ``array<struct<turn,field>>`` sorted by turn. ``problem`` is the
-    first of null_turn, duplicate_turn, duplicate_field, bad_name that applies.
-    Gapped turns are valid; a turn is a sort key, not a slot.
+    ``fields`` is ``array<struct<turn,field>>`` sorted by turn (exact repeated rows
+    count once). ``problem`` is the first of null_turn, duplicate_turn,
+    duplicate_field, bad_name that applies. Gapped turns are valid; a turn is a
+    sort key, not a slot. One aggregation (a single shuffle) builds it.
     """
-    rows = _enabled_rows(field_config)
-    grouped = rows.groupBy("streaming_key", "appkey").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("turn"), F.col("field")))).alias("fields"),
-        F.count(F.lit(1)).alias("n"),
-        F.count("turn").alias("n_turn"),
-        F.countDistinct("turn").alias("n_distinct_turn"),
-        F.countDistinct("field").alias("n_distinct_field"),
-        F.max(F.when(~F.col("field").rlike(FIELD_NAME_PATTERN), 1).otherwise(0)).alias("bad"),
-    )
-    problem = (F.when(F.col("n_turn") < F.col("n"), "null_turn")
-               .when(F.col("n_distinct_turn") < F.col("n_turn"), "duplicate_turn")
-               .when(F.col("n_distinct_field") < F.col("n"), "duplicate_field")
-               .when(F.col("bad") == 1, "bad_name"))
+    grouped = (field_config.where(F.col("enabled") == 1)
+               .groupBy("streaming_key", "appkey")
+               .agg(F.sort_array(F.collect_set(F.struct(F.col("turn"), F.col("field")))).alias("fields")))
+    turns = F.transform("fields", lambda f: f["turn"])
+    names = F.transform("fields", lambda f: f["field"])
+    n = F.size("fields")
+    n_turn = F.size(F.filter(turns, lambda t: t.isNotNull()))
+    problem = (F.when(n_turn < n, "null_turn")
+               .when(F.size(F.array_distinct(turns)) < n, "duplicate_turn")
+               .when(F.size(F.array_distinct(names)) < n, "duplicate_field")
+               .when(F.exists(names, lambda x: ~x.rlike(FIELD_NAME_PATTERN)), "bad_name"))
     return grouped.select("streaming_key", "appkey", "fields", problem.alias("problem"))
 
 
@@ -73,3 +66,23 @@ def conflicting_changes(field_changes: DataFrame, as_of) -> DataFrame:
     return (field_changes.where(F.col("changed_at") <= F.lit(as_of))
             .select(*key, "turn", "enabled").distinct()
             .groupBy(*key).count().where(F.col("count") > 1))
+
+
+# A job's spec is configuration: one row per appkey. Specs larger than this are
+# refused rather than shipped to every task.
+SPEC_MAX_APPKEYS = 100_000
+SPEC_SCHEMA = "appkey string, fields array<struct<turn:int,field:string>>"
+
+
+def spec_snapshot(spec: DataFrame) -> DataFrame:
+    """Freeze a spec (``appkey, fields``) into a local relation of known size.
+
+    The job takes one snapshot at start and one per refresh, as a driver-side
+    copy of the configuration, so every batch of a run uses the same columns
+    and the broadcast side of the spec join has an exact, checked size.
+    """
+    rows = spec.select("appkey", "fields").limit(SPEC_MAX_APPKEYS + 1).collect()
+    if len(rows) > SPEC_MAX_APPKEYS:
+        raise ValueError(f"field spec has more than {SPEC_MAX_APPKEYS} appkeys")
+    return spec.sparkSession.createDataFrame(
+        [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]]) for r in rows], SPEC_SCHEMA)

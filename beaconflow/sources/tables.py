@@ -18,4 +18,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log records: ``topic, partition, offset, arrival_ts, line``."""
-    return read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS)
+    return spread(read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over at least the session's default parallelism.
+
+    A scan of one large file with a single row group yields one partition, and
+    the per-line parse is CPU bound, so such input is re-distributed round-robin.
+    Input that already has enough partitions (many files, many row groups, as
+    on a cluster) is returned unchanged, so no shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
