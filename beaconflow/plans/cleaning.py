@@ -115,3 +115,53 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KE
     """Every rejected raw line, unchanged, with the reason it failed."""
     return (classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
             .select(*POSITION, "arrival_ts", "line", "reason"))
+
+
+def custom_formatter(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
+    """The line formatter named in the job's configuration applied to the log.
+
+    An unknown or missing formatter name refuses the job before any data is read.
+    """
+    from beaconflow.plans.jobs import resolve_formatter
+    from beaconflow.sources.config import load_job_config
+
+    job = load_job_config(read_table(spark, data_dir, "job_config"), key)
+    resolve_formatter(job.formator)
+    return clean_logs(spark, data_dir, key)
+
+
+def replay_offset_range(spark: SparkSession, data_dir: str, topic: str = "devlog_main", partition: int = 0,
+                        from_offset: int = 0, until_offset: int = 2 ** 62, key: str = DEFAULT_KEY) -> DataFrame:
+    """Cleaned or rejected rows of one partition between two offsets (end exclusive)."""
+    spec = load_spec(spark, data_dir, key)
+    from beaconflow.operators.clean import classify_lines, clean_lines
+    from beaconflow.operators.clean import spec_uses_location
+
+    lines = read_log_lines(spark, data_dir).where(
+        (F.col("topic") == topic) & (F.col("partition") == partition)
+        & (F.col("offset") >= from_offset) & (F.col("offset") < until_offset))
+    classified = classify_lines(lines, spec)
+    ranges = read_table(spark, data_dir, "ip_ranges") if spec_uses_location(spec) else None
+    accepted = clean_lines(classified, ranges).select(*POSITION, "appkey", "reason", "values")
+    rejected = classified.where(F.col("reason").isNotNull()).select(
+        *POSITION, "appkey", "reason", F.lit(None).cast("array<string>").alias("values"))
+    return accepted.unionByName(rejected)
+
+
+def reprocess_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, as_of=None) -> DataFrame:
+    """Rejected lines re-run under the spec as of ``as_of``: still rejected, or newly accepted."""
+    from beaconflow.operators.clean import classify_lines, clean_lines
+    from beaconflow.operators.specs import spec_snapshot, valid_spec
+    from beaconflow.plans.config import DEFAULT_SPEC_TIME, field_specs_as_of
+
+    old = classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
+    new_spec = spec_snapshot(valid_spec(field_specs_as_of(spark, data_dir, key, as_of or DEFAULT_SPEC_TIME)))
+    lines = old.select(*POSITION, "arrival_ts", "line", F.col("reason").alias("old_reason"))
+    again = classify_lines(lines, new_spec).withColumnRenamed("reason", "new_reason")
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    accepted = clean_lines(again.withColumn("reason", F.col("new_reason")), ranges).select(
+        *POSITION, "appkey", "old_reason", "new_reason", "names", "values")
+    still = again.where(F.col("new_reason").isNotNull()).select(
+        *POSITION, "appkey", "old_reason", "new_reason",
+        F.lit(None).cast("array<string>").alias("names"), F.lit(None).cast("array<string>").alias("values"))
+    return accepted.unionByName(still)
