@@ -22,20 +22,37 @@ RESERVED_FIELDS = GEO_FIELDS + ("appkey", "ltype", "value", "dt", "hour", "mins"
 MISSING = "-"
 
 
-def attach_spec(parsed: DataFrame, spec: DataFrame) -> DataFrame:
+def attach_spec(parsed: DataFrame, spec: DataFrame, version_col: str | None = None) -> DataFrame:
     """Left-join each line to its appkey's spec; adds ``fields`` and ``known``.
 
     ``spec`` is a ``spec_snapshot`` (a local relation of known, bounded size), so
     it is broadcast. Appkeys are compared exactly (case-sensitive, untrimmed).
+    With ``version_col``, ``spec`` also has a ``version`` column and each line is
+    matched to the spec version named by its ``version_col``.
     """
-    sp = F.broadcast(spec.select(F.col("appkey").alias("__spec_appkey"), "fields"))
-    joined = parsed.join(sp, parsed["appkey"] == sp["__spec_appkey"], "left")
-    return joined.withColumn("known", F.col("__spec_appkey").isNotNull()).drop("__spec_appkey")
-
-
-def classify_lines(lines: DataFrame, spec: DataFrame) -> DataFrame:
-    """Parse ``lines`` and add ``reason`` (null for accepted lines), keeping every row."""
-    return attach_spec(parse_lines(lines), spec).withColumn("reason", reason_column())
+    cols = [F.col("appkey").alias("__spec_appkey"), "fields"]
+    if version_col:
+        cols.append(F.col("version").alias("__spec_version"))
+    sp = F.broadcast(spec.select(*cols))
+    cond = parsed["appkey"] == sp["__spec_appkey"]
+    if version_col:
+        cond = cond & (parsed[version_col] == sp["__spec_version"])
+    joined = parsed.join(sp, cond, "left")
+    out = joined.withColumn("known", F.col("__spec_appkey").isNotNull()).drop("__spec_appkey")
+    return out.drop("__spec_version") if version_col else out
+
+
+def classify_lines(lines: DataFrame, spec: DataFrame, version_of=None) -> DataFrame:
+    """Parse ``lines`` and add ``reason`` (null for accepted lines), keeping every row.
+
+    With ``version_of`` (a function of the arrival time column), ``spec`` holds
+    several versions and each line uses the one in force when it arrived.
+    """
+    parsed = parse_lines(lines)
+    if version_of is None:
+        return attach_spec(parsed, spec).withColumn("reason", reason_column())
+    parsed = parsed.withColumn("spec_version", version_of(F.col("arrival_ts")))
+    return attach_spec(parsed, spec, "spec_version").withColumn("reason", reason_column())
 
 
 def spec_uses_location(spec: DataFrame) -> bool:

@@ -10,7 +10,7 @@ FIELD_NAME_PATTERN = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
 SPEC_COLUMNS = ["appkey", "fields", "problem"]
 
 
-def specs_by_key(field_config: DataFrame) -> DataFrame:
+def specs_by_key(field_config: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (streaming_key, appkey) with enabled fields: ordered fields and problem.
 
     ``fields`` is ``array<struct<turn,field>>`` sorted by turn (exact repeated rows
@@ -19,7 +19,7 @@ def specs_by_key(field_config: DataFrame) -> DataFrame:
     sort key, not a slot. One aggregation (a single shuffle) builds it.
     """
     grouped = (field_config.where(F.col("enabled") == 1)
-               .groupBy("streaming_key", "appkey")
+               .groupBy(*extra_keys, "streaming_key", "appkey")
                .agg(F.sort_array(F.collect_set(F.struct(F.col("turn"), F.col("field")))).alias("fields")))
     turns = F.transform("fields", lambda f: f["turn"])
     names = F.transform("fields", lambda f: f["field"])
@@ -29,7 +29,7 @@ def specs_by_key(field_config: DataFrame) -> DataFrame:
                .when(F.size(F.array_distinct(turns)) < n, "duplicate_turn")
                .when(F.size(F.array_distinct(names)) < n, "duplicate_field")
                .when(F.exists(names, lambda x: ~x.rlike(FIELD_NAME_PATTERN)), "bad_name"))
-    return grouped.select("streaming_key", "appkey", "fields", problem.alias("problem"))
+    return grouped.select(*extra_keys, "streaming_key", "appkey", "fields", problem.alias("problem"))
 
 
 def field_specs(field_config: DataFrame, key: str) -> DataFrame:
@@ -86,3 +86,64 @@ def spec_snapshot(spec: DataFrame) -> DataFrame:
         raise ValueError(f"field spec has more than {SPEC_MAX_APPKEYS} appkeys")
     return spec.sparkSession.createDataFrame(
         [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]]) for r in rows], SPEC_SCHEMA)
+
+
+def spec_versions(field_config: DataFrame, field_changes: DataFrame, key: str, start) -> DataFrame:
+    """Specs of ``key`` at ``start`` and after every change time: ``version, appkey, fields, problem``.
+
+    Each version applies all changes up to its time to the starting configuration.
+    Versions and changes are configuration-sized; their inequality join is small.
+    """
+    changes = field_changes.where(F.col("streaming_key") == key)
+    spark = field_config.sparkSession
+    times = sorted({r[0] for r in changes.select("changed_at").distinct().collect()} | {start})
+    versions = spark.createDataFrame([(t,) for t in times], "version timestamp_ntz")
+    key_cols = ["streaming_key", "appkey", "field"]
+    applied = changes.join(F.broadcast(versions), F.col("changed_at") <= F.col("version"))
+    latest = applied.groupBy("version", *key_cols).agg(F.max("changed_at").alias("changed_at"))
+    winners = (applied.join(latest, ["version", *key_cols, "changed_at"])
+               .select("version", *key_cols, "turn", "enabled").distinct())
+    base = field_config.where(F.col("streaming_key") == key).select(*key_cols, "turn", "enabled")
+    untouched = (base.join(F.broadcast(versions), F.lit(True))
+                 .join(latest.select("version", *key_cols), ["version", *key_cols], "left_anti"))
+    return specs_by_key(untouched.unionByName(winners), ("version",)).drop("streaming_key")
+
+
+def versioned_spec_snapshot(versions: DataFrame, epoch, interval_s: int):
+    """Freeze spec versions into ``(spec, version_of)``.
+
+    ``spec`` is a local relation ``version, appkey, fields`` holding only valid
+    versions; ``version_of(ts)`` maps a record time to the version in force at the
+    last refresh (``epoch`` plus a multiple of ``interval_s``) at or before it,
+    falling back to the last valid version when a newer one has problems.
+    """
+    import datetime as _dt
+
+    rows = versions.collect()
+    bad = {r["version"] for r in rows if r["problem"] is not None}
+    all_versions = sorted({r["version"] for r in rows})
+    effective, last_good = {}, None
+    for v in all_versions:
+        if v not in bad:
+            last_good = v
+        effective[v] = last_good
+    good_rows = [(r["version"], r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]])
+                 for r in rows if r["version"] not in bad]
+    spark = versions.sparkSession
+    spec = spark.createDataFrame(good_rows, "version timestamp_ntz, " + SPEC_SCHEMA)
+    ep = F.lit(epoch).cast("timestamp_ntz")
+
+    def version_of(ts):
+        secs = F.unix_seconds(ts.cast("timestamp")) - F.unix_seconds(ep.cast("timestamp"))
+        refresh = F.timestamp_seconds(F.unix_seconds(ep.cast("timestamp"))
+                                      + F.floor(secs / interval_s) * interval_s).cast("timestamp_ntz")
+        expr = None
+        for v in all_versions:
+            if effective[v] is None:
+                continue
+            target = F.lit(effective[v]).cast("timestamp_ntz")
+            expr = F.when(refresh >= F.lit(v).cast("timestamp_ntz"), target) if expr is None else \
+                F.when(refresh >= F.lit(v).cast("timestamp_ntz"), target).otherwise(expr)
+        return expr if expr is not None else F.lit(None).cast("timestamp_ntz")
+
+    return spec, version_of

@@ -373,3 +373,97 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
         F.count(F.lit(1)).alias("n_records"),
         F.size(F.collect_set(valid_id(F.col("uuid")))).cast("bigint").alias("n_devices"))
     return _complete_to_table(spark, agg, new_run_dir(spark, "hourly"))
+
+
+# Spec refreshes happen at this instant plus multiples of the refresh interval.
+REFRESH_EPOCH = _dt.datetime(2026, 11, 2, 0, 0)
+
+
+def _versioned(spark, data_dir, key, interval_s):
+    from beaconflow.operators.specs import spec_versions, versioned_spec_snapshot
+
+    versions = spec_versions(read_table(spark, data_dir, "field_config"),
+                             read_table(spark, data_dir, "field_changes"), key, REFRESH_EPOCH)
+    return versioned_spec_snapshot(versions, REFRESH_EPOCH, interval_s)
+
+
+def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, interval_s: int = 180) -> DataFrame:
+    """The streaming cleaning job with field-config edits taking effect at each refresh.
+
+    Each record uses the spec in force at the last refresh at or before its
+    arrival; a refresh whose spec has problems keeps the previous valid one.
+    Returns the accepted rows written by the stream.
+    """
+    spec, version_of = _versioned(spark, data_dir, key, interval_s)
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    run = new_run_dir(spark, "reload")
+    out = f"{run}/rows"
+
+    def handle(batch, batch_id):
+        classified = classify_lines(batch, spec, version_of).persist()
+        try:
+            rows = clean_lines(classified, ranges).select(*POSITION, "appkey", "names", "values")
+            sinks.write_batch(rows, out, batch_id)
+            rej = classified.where(F.col("reason").isNotNull()).select(*POSITION, "appkey", "reason")
+            sinks.write_batch(rej, f"{run}/rejects", batch_id)
+        finally:
+            classified.unpersist()
+
+    q = (read_log_table_stream(spark, data_dir).writeStream.foreachBatch(handle)
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(out).select(*POSITION, "appkey", "names", "values")
+
+
+def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
+                                 interval_s: int = 180) -> DataFrame:
+    """Stream cleaned rows under reloading specs into per-app tables whose columns grow.
+
+    Before a batch's rows are written, every field of the spec versions in force
+    is added to its app table (as an empty, schema-only write); columns are never
+    dropped, and rows of older specs read null in newer columns. Returns the
+    non-null count of every column of every table.
+    """
+    spec, version_of = _versioned(spark, data_dir, key, interval_s)
+    job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    run = new_run_dir(spark, "evolve")
+    spec_rows = spec.collect()
+    columns: dict[str, list[str]] = {}
+
+    def handle(batch, batch_id):
+        classified = classify_lines(batch, spec, version_of)
+        cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
+        try:
+            present = cleaned.select("appkey", "spec_version").distinct().collect()
+            for appkey, version in sorted(present, key=lambda r: (r[0], r[1])):
+                names = next([f["field"] for f in r["fields"]] for r in spec_rows
+                             if r["appkey"] == appkey and r["version"] == version)
+                table = sinks.table_name(job.table_name, appkey)
+                known = columns.setdefault(table, [])
+                new = [n for n, _ in sinks.missing_columns(names, known)]
+                if new:
+                    known.extend(new)
+                    schema = ", ".join(f"`{c}` string" for c in known)
+                    spark.createDataFrame([], schema).write.mode("append").parquet(f"{run}/tables/{table}/_schema")
+                rows = cleaned.where((F.col("appkey") == appkey) & (F.col("spec_version") == F.lit(version)))
+                rows = rows.select(*[F.col("values")[i].alias(n) for i, n in enumerate(names)])
+                sinks.write_batch(rows, f"{run}/tables/{table}/data/v={int(version.timestamp())}", batch_id)
+        finally:
+            cleaned.unpersist()
+
+    q = (read_log_table_stream(spark, data_dir).writeStream.foreachBatch(handle)
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    frames = []
+    for table, cols in sorted(columns.items()):
+        df = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(
+            f"{run}/tables/{table}")
+        frames.append(df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").isNotNull().cast("int").alias("v"))
+            for c in cols])).alias("c")).groupBy("c.column_name").agg(F.sum("c.v").cast("bigint").alias("non_null"))
+            .select(F.lit(table).alias("table_name"), "column_name", "non_null"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
