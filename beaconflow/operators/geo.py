@@ -60,7 +60,9 @@ def range_segments(ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFr
                            F.col("ip_start").alias("ds"), F.col("ip_end").alias("de"))
     closes = clipped.select("bucket", (F.col("hi") + 1).alias("point"), F.lit(-1).alias("dc"),
                             (-F.col("ip_start")).alias("ds"), (-F.col("ip_end")).alias("de"))
-    points = (opens.unionByName(closes).groupBy("bucket", "point")
+    # One hash partitioning on the bucket serves both the per-point sum and the
+    # per-bucket window, so the sweep costs a single shuffle.
+    points = (opens.unionByName(closes).repartition("bucket").groupBy("bucket", "point")
               .agg(F.sum("dc").alias("dc"), F.sum("ds").alias("ds"), F.sum("de").alias("de")))
     w = Window.partitionBy("bucket").orderBy("point")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,7 @@ from beaconflow.sources.tables import read_log_lines, read_table
 
 DEFAULT_KEY = "box_rt"
 DEFAULT_GROUP = "cg_box_rt"
-# End of the default observation span: the reference time for cache age checks.
+# End of the default observation span: the time against which cache ages are measured.
 DEFAULT_AS_OF = _dt.datetime(2026, 11, 9, 0, 0)
 DEFAULT_MAX_AGE_S = 86_400
 

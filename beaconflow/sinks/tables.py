@@ -34,22 +34,30 @@ def app_rows(cleaned: DataFrame, appkey: str, names: list[str]) -> DataFrame:
 
 
 def route_by_appkey(cleaned: DataFrame, spec: DataFrame, out_dir: str, db: str, batch_id,
-                    template: str = DEFAULT_TEMPLATE) -> list[tuple[str, list[str]]]:
+                    template: str = DEFAULT_TEMPLATE, max_parallel: int = 8) -> list[tuple[str, list[str]]]:
     """Write each appkey present in ``cleaned`` to its own table below ``out_dir``.
 
     ``cleaned`` should be persisted by the caller: it is filtered once per appkey.
-    Only appkeys with rows are written. Returns ``(table_name, columns)`` written.
+    Only appkeys with rows are written. The per-app writes are independent Spark
+    jobs and run concurrently (``max_parallel`` at a time), so many small apps do
+    not serialise behind one another. Returns ``(table_name, columns)`` written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     present = {r[0] for r in cleaned.select("appkey").distinct().collect()}
-    written = []
+    todo = []
     for row in spec.collect():
-        if row["appkey"] not in present:
-            continue
-        names = [f["field"] for f in row["fields"]]
-        name = table_name(db, row["appkey"], template)
-        write_batch(app_rows(cleaned, row["appkey"], names), f"{out_dir}/{name}", batch_id)
-        written.append((name, names))
-    return written
+        if row["appkey"] in present:
+            names = [f["field"] for f in row["fields"]]
+            todo.append((table_name(db, row["appkey"], template), row["appkey"], names))
+
+    def write(item):
+        name, appkey, names = item
+        write_batch(app_rows(cleaned, appkey, names), f"{out_dir}/{name}", batch_id)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(todo)))) as pool:
+        list(pool.map(write, todo))
+    return [(name, names) for name, _, names in todo]
 
 
 def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +70,7 @@ def table_counts(spark: SparkSession, out_dir: str, names: list[str]) -> DataFra
     frames = []
     for n in sorted(set(names)):
         try:
-            frames.append(read_table_dir(spark, f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
+            frames.append(spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
                           .select(F.lit(n).alias("table_name"), "rows"))
         except AnalysisException:
             continue

@@ -11,7 +11,7 @@ TABLES = ["log_lines", "ip_ranges", "job_config", "field_config", "field_changes
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "beaconflow", "plans", "sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         return fh.read()
 

@@ -1,9 +1,9 @@
-"""Queries compared with the reference SQL kept beside them, at sf0.01."""
+"""Queries compared with the SQL statements of their expected results, kept beside them, at sf0.01."""
 
 import pytest
 
 from beaconflow.plans import cleaning, offsets
-from tests.helpers import assert_same_rows, duck_rows, reference_sql
+from tests.helpers import assert_same_rows, duck_rows, expected_sql
 
 CASES = {
     "offset_ranges": offsets.offset_ranges,
@@ -20,5 +20,5 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf01, name):
-    assert_same_rows(CASES[name](spark, sf01), duck_rows(sf01, reference_sql(name)))
+def test_query_matches_expected_sql(spark, sf01, name):
+    assert_same_rows(CASES[name](spark, sf01), duck_rows(sf01, expected_sql(name)))

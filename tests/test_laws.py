@@ -59,7 +59,7 @@ def test_stream_hourly_counts_equal_batch(spark, sf01):
 
 def test_sessions_against_brute_force(spark, sf01):
     got = analytics.device_sessions(spark, sf01).select("uuid", "session_start", "n_records").collect()
-    # Brute force on the driver over the same small input: sort each device's times.
+    # Brute force in plain Python over the same small input: sort each device's times.
     from beaconflow.operators.records import one_per_position, strict_time, valid_id, with_payload_fields
 
     acc = classified_lines(spark, sf01).where(F.col("reason").isNull())
@@ -84,7 +84,7 @@ def test_sessions_against_brute_force(spark, sf01):
 
 def test_top_content_matches_full_ranking(spark, sf01):
     got = {(r.dt, r.rank, r.contentid) for r in analytics.top_content_daily(spark, sf01).collect()}
-    # The same records, ranked in full on the driver.
+    # The same records, ranked in full in plain Python.
     pb = analytics._playback(spark, sf01, "box_rt").where(~F.col("contentid").isin("-", ""))
     rows = pb.groupBy("dt", "contentid").agg(F.countDistinct("uuid").alias("d"), F.count(F.lit(1)).alias("n")).collect()
     by = {}
