@@ -21,7 +21,7 @@ from beaconflow.session import new_run_dir
 from beaconflow.sinks import tables as sinks
 from beaconflow.sources import config as job_cfg
 from beaconflow.sources.log_stream import read_archive_stream, read_log_table_stream, stage_archive
-from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table
+from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table, spread
 from beaconflow.streaming.ingest import (
     IngestSink,
     SpecSource,
@@ -400,7 +400,7 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     out = f"{run}/rows"
 
     def handle(batch, batch_id):
-        classified = classify_lines(batch, spec, version_of).persist()
+        classified = classify_lines(spread(batch), spec, version_of).persist()
         try:
             rows = clean_lines(classified, ranges).select(*POSITION, "appkey", "names", "values")
             sinks.write_batch(rows, out, batch_id)
@@ -432,7 +432,7 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(batch, spec, version_of)
+        classified = classify_lines(spread(batch), spec, version_of)
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
             present = cleaned.select("appkey", "spec_version").distinct().collect()

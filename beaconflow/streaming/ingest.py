@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines
 from beaconflow.operators.parse import POSITION
+from beaconflow.sources.tables import spread
 from beaconflow.sinks.tables import (
     DEFAULT_TEMPLATE,
     REJECTS_TABLE,
@@ -85,7 +86,7 @@ def process_batch(batch: DataFrame, batch_id: int, specs: SpecSource, ranges: Da
     """Clean one batch and write it; offsets are recorded after the data writes."""
     spark = batch.sparkSession
     spec = specs.for_batch(batch_id)
-    classified = classify_lines(batch, spec).persist()
+    classified = classify_lines(spread(batch), spec).persist()
     try:
         rejects = classified.where(F.col("reason").isNotNull()).select(
             *POSITION, "arrival_ts", "line", "reason")
