@@ -15,6 +15,8 @@ join is a hash join, never a nested loop) plus the segment bounds.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,18 +113,41 @@ def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
           for c in LABELS])
 
 
-def enrich_geo(events: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip_num",
+@dataclass(frozen=True)
+class GeoLookup:
+    """A prepared range lookup: disjoint labelled segments and a proven row bound."""
+
+    segments: DataFrame
+    bound: int
+
+
+def prepare_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
+                   materialize: bool = False) -> GeoLookup:
+    """Build the lookup once; with ``materialize`` it is written to the checkpoint
+    folder, so a long-running job reuses it for every batch instead of re-deriving it."""
+    bound = lookup_row_bound(ip_ranges, bits)
+    segments = geo_lookup(ip_ranges, bits, bound)
+    if materialize:
+        from beaconflow.operators.records import materialize as write_out
+
+        segments = write_out(segments)
+    return GeoLookup(segments, bound)
+
+
+def enrich_geo(events: DataFrame, ip_ranges, ip_col: str = "ip_num",
                bits: int = DEFAULT_BUCKET_BITS, keep_coverage: bool = False) -> DataFrame:
     """Left range join of ``events`` to the range table on ``start <= ip <= end``.
 
+    ``ip_ranges`` is the raw range table or a ``GeoLookup`` prepared from it.
+
     The ranges become disjoint lookup segments, so each event matches at most one
     and the row count never changes. Unmatched or ambiguous events get '-' for
     the four labels. The lookup is broadcast when its proven row bound allows;
     beyond it the join shuffles on the bucket key, and adaptive execution splits
     the partition of a hot address.
     """
-    bound = lookup_row_bound(ip_ranges, bits)
-    lookup = geo_lookup(ip_ranges, bits, bound)
+    prepared = ip_ranges if isinstance(ip_ranges, GeoLookup) else prepare_lookup(ip_ranges, bits)
+    lookup, bound = prepared.segments, prepared.bound
     ev = events.withColumn("__bucket", F.shiftright(F.col(ip_col), bits))
     lk = broadcast_if_bounded(lookup.withColumnRenamed("bucket", "__bucket")
                               .withColumnsRenamed({c: f"__{c}" for c in LABELS}), bound)

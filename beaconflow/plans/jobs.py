@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
+from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
 from beaconflow.operators.specs import field_specs, spec_snapshot, valid_spec
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
@@ -64,7 +65,9 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
         specs = SpecSource(loader)
     except RuntimeError as exc:
         raise JobRefused(str(exc)) from exc
-    ranges = read_table(spark, data_dir, "ip_ranges") if spec_uses_location(specs.spec) else None
+    ranges = None
+    if spec_uses_location(specs.spec):
+        ranges = prepare_lookup(read_table(spark, data_dir, "ip_ranges"), materialize=True)
     return job, specs, ranges
 
 
