@@ -16,14 +16,14 @@ from beaconflow.functions.payload import (
 from beaconflow.functions.request import (
     param_value,
     params_valid,
-    query_pieces,
+    strip_query,
     request_joined,
     request_split,
 )
 
 __all__ = [
     "deobfuscate", "dedupe_map_keys", "has_bad_escape", "ip_octets_to_number",
-    "param_value", "params_valid", "parse_json_object", "query_pieces",
+    "param_value", "params_valid", "parse_json_object", "strip_query",
     "request_joined", "request_split", "resolve_field", "time_parts", "url_decode",
     "with_json_object",
 ]

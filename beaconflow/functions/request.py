@@ -38,24 +38,26 @@ def request_split(line: Column, joined: Column) -> tuple[Column, Column, Column]
     return matched, ip, query
 
 
-def query_pieces(query: Column) -> Column:
-    """Query split on '&' after trailing '&' characters are stripped."""
-    return F.split(F.regexp_replace(query, r"&+\z", ""), "&", -1)
+def strip_query(query: Column) -> Column:
+    """The query without trailing '&' characters."""
+    return F.regexp_replace(query, r"&+\z", "")
 
 
-def params_valid(pieces: Column) -> Column:
-    """True when the (stripped) query is non-empty and every piece has '=' and does
-    not end with '='. An empty query splits into one empty piece, which fails."""
-    return F.forall(pieces, lambda p: (F.instr(p, "=") > 0) & ~p.endswith("="))
+# A piece (text between '&'s) with no '=' at all, or one ending with '=': either
+# makes the parameter list invalid. An empty piece (from an inner '&&') has no '='.
+INVALID_PIECE = r"(?:\A|&)(?:[^&=]*|[^&]*=)(?:&|\z)"
 
 
-def param_value(pieces: Column, name: str) -> Column:
-    """Value of parameter ``name``: text between the first and second '=' of its last piece.
+def params_valid(stripped: Column) -> Column:
+    """True when the stripped query is non-empty and every '&'-separated piece
+    contains '=' and does not end with '='; one regex pass over the text."""
+    return (stripped != "") & ~stripped.rlike(INVALID_PIECE)
 
-    Names are compared exactly; null when the parameter is absent.
-    """
-    values = F.transform(
-        F.filter(pieces, lambda p: F.substring_index(p, "=", 1) == F.lit(name)),
-        lambda p: F.substring_index(F.substring_index(p, "=", 2), "=", -1),
-    )
-    return F.try_element_at(values, F.lit(-1))
+
+def param_value(stripped: Column, name: str) -> Column:
+    """Value of parameter ``name``: text between the first and second '=' of its last
+    piece, null when absent. Names are compared exactly (regex-escaped)."""
+    import re
+
+    pattern = r"(?:\A|&)" + re.escape(name) + r"=([^&=]*)"
+    return F.try_element_at(F.regexp_extract_all(stripped, F.lit(pattern), 1), F.lit(-1))

@@ -17,7 +17,7 @@ from beaconflow.functions import (
     ip_octets_to_number,
     param_value,
     params_valid,
-    query_pieces,
+    strip_query,
     request_joined,
     request_split,
     time_parts,
@@ -47,17 +47,16 @@ def with_request(df: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
 
 def with_params(df: DataFrame) -> DataFrame:
     """Add ``bad_param`` and the raw ``appkey``, ``ltype_raw``, ``enc``, ``log`` parameters."""
-    out = df.withColumn("__pieces", query_pieces(F.col("query")))
-    valid = params_valid(F.col("__pieces"))
-    out = out.withColumn("bad_param", F.col("matched") & ~F.coalesce(valid, F.lit(False)))
-    pieces = F.when(F.col("matched") & ~F.col("bad_param"), F.col("__pieces"))
-    out = out.withColumn("__pieces", pieces)
+    out = df.withColumn("__q", strip_query(F.col("query")))
+    out = out.withColumn("bad_param", F.col("matched") & ~F.coalesce(params_valid(F.col("__q")), F.lit(False)))
+    q = F.when(F.col("matched") & ~F.col("bad_param"), F.col("__q"))
+    out = out.withColumn("__q", q)
     return out.withColumns({
-        "appkey": param_value(F.col("__pieces"), "appkey"),
-        "ltype_raw": param_value(F.col("__pieces"), "ltype"),
-        "enc": param_value(F.col("__pieces"), "enc"),
-        "log": param_value(F.col("__pieces"), "log"),
-    }).drop("__pieces")
+        "appkey": param_value(F.col("__q"), "appkey"),
+        "ltype_raw": param_value(F.col("__q"), "ltype"),
+        "enc": param_value(F.col("__q"), "enc"),
+        "log": param_value(F.col("__q"), "log"),
+    }).drop("__q")
 
 
 def with_ip_number(df: DataFrame) -> DataFrame:

@@ -198,7 +198,8 @@ def device_identity_graph(spark: SparkSession, data_dir: str, key: str = DEFAULT
 def device_dimension_upsert(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """The device table after merging each arrival day's records into it in turn."""
     acc = _accepted(spark, data_dir, key, fields=("uuid", "ver"))
-    rec = materialize(acc.select(valid_id(F.col("uuid")).alias("uuid"), "ver", "appkey", "arrival_ts", *POSITION)
+    rec = materialize(acc.select(valid_id(F.col("uuid")).alias("uuid"), F.coalesce("ver", F.lit("-")).alias("ver"),
+                                 "appkey", "arrival_ts", *POSITION)
                       .where(F.col("uuid").isNotNull())
                       .withColumn("__day", F.to_date("arrival_ts")))
     days = sorted(r[0] for r in rec.select("__day").distinct().collect())

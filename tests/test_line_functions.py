@@ -7,7 +7,7 @@ from beaconflow.functions import (
     ip_octets_to_number,
     param_value,
     params_valid,
-    query_pieces,
+    strip_query,
     request_joined,
     request_split,
     resolve_field,
@@ -41,8 +41,9 @@ def test_request_needs_leading_ip(spark):
 def test_params_validity_and_last_wins(spark):
     cases = {"a=1&a=2": (True, "2"), "a=1=2": (True, "1"), "a==b": (True, ""), "a=1&&": (True, "1"),
              "a": (False, None), "a=": (False, None), "a==": (False, None), "a=1&&b=2": (False, None),
-             "": (False, None)}
-    df = spark.createDataFrame([(k,) for k in cases], "q string").withColumn("p", query_pieces(F.col("q")))
+             "": (False, None), "&&&": (False, None), "=x&a=3": (True, "3"), "xa=1&b=2": (True, None),
+             "b=1&a=2&": (True, "2"), "a=1&b": (False, None), "a.b=1&a=4": (True, "4")}
+    df = spark.createDataFrame([(k,) for k in cases], "q string").withColumn("p", strip_query(F.col("q")))
     rows = df.select("q", params_valid(F.col("p")).alias("ok"), param_value(F.col("p"), "a").alias("a")).collect()
     for r in rows:
         ok, a = cases[r["q"]]
