@@ -2,7 +2,7 @@
 
 import pytest
 
-from beaconflow.plans import cleaning, offsets
+from beaconflow.plans import cleaning, config, offsets
 from tests.helpers import assert_same_rows, duck_rows, expected_sql
 
 CASES = {
@@ -16,9 +16,22 @@ CASES = {
     "consumer_lag": offsets.consumer_lag,
     "extract_requests": cleaning.extract_requests,
     "ip_to_number": cleaning.ip_to_number,
+    "classify_records": cleaning.classify_records,
+    "ip_ranges_scan": config.ip_ranges_scan,
+    "ip_range_overlaps": config.ip_range_overlaps,
+    "offset_ledger_audit": offsets.offset_ledger_audit,
+    "resume_from_offsets": offsets.resume_from_offsets,
+    "validate_field_config": config.validate_field_config,
+    "commit_offsets": offsets.commit_offsets,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_expected_sql(spark, sf01, name):
     assert_same_rows(CASES[name](spark, sf01), duck_rows(sf01, expected_sql(name)))
+
+
+@pytest.mark.parametrize("name", ["classify_records", "ip_ranges_scan", "offset_ledger_audit"])
+def test_odd_rows_match_expected_sql(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same_rows(CASES[name](spark, odd), duck_rows(odd, expected_sql(name)))
