@@ -240,7 +240,7 @@ def jdbc_append(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, appk
     table = sinks.table_name(job.table_name, appkey)
     if jdbc_url and jdbc_table:
         target_cols = spark.read.jdbc(jdbc_url, jdbc_table).columns
-        sinks.append_by_name(rows, target_cols, lambda d: d.write.jdbc(jdbc_url, jdbc_table, mode="append"))
+        sinks.append_by_name(rows, target_cols, sinks.jdbc_writer(jdbc_url, jdbc_table))
     else:
         path = f"{new_run_dir(spark, 'append')}/{table}"
         target_cols = ["loaded_note"] + list(reversed(names))

@@ -98,6 +98,22 @@ def append_by_name(df: DataFrame, target_columns: list[str], writer) -> DataFram
     return aligned
 
 
+def jdbc_writer(url: str, table: str, batch_size: int = 1000, max_connections: int = 10,
+                properties: dict | None = None):
+    """A writer for ``append_by_name`` that appends over JDBC.
+
+    Rows are inserted by column name in batches of ``batch_size``; at most
+    ``max_connections`` partitions write at once (Spark's ``numPartitions``), each
+    in its own transaction. A failed insert fails the write, and so the batch.
+    """
+    def write(df: DataFrame) -> None:
+        (df.write.format("jdbc").option("url", url).option("dbtable", table)
+         .option("batchsize", batch_size).option("numPartitions", max_connections)
+         .options(**(properties or {})).mode("append").save())
+
+    return write
+
+
 def missing_columns(spec_fields: list[str], existing: list[str]) -> list[tuple[str, int]]:
     """Spec fields a table lacks, with their spec position (exact, case-sensitive)."""
     have = set(existing)
