@@ -108,14 +108,19 @@ def with_payload(df: DataFrame) -> DataFrame:
     }).withColumn("missing_itime", ready & F.col("top").isNotNull() & F.col("itime").isNull())
 
 
-def parse_lines(lines: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
+def parse_lines(lines: DataFrame, endpoint: str = DEFAULT_ENDPOINT, fenced: bool = True) -> DataFrame:
     """All parsing stages of the job over ``lines`` (topic, partition, offset, arrival_ts, line).
 
-    The result keeps every input row and column and ends in a projection fence.
+    The result keeps every input row and column. With ``fenced`` (the default)
+    it ends in a projection fence, for callers that filter the parsed columns
+    directly. Callers that first join the spec (classification) pass
+    ``fenced=False``: the filter on the reason then sits above the join and
+    Catalyst does not copy the parse into it, so the fence's copy is saved.
     """
     staged = (lines.transform(with_request, endpoint).transform(with_params)
               .transform(with_ip_number).transform(with_decoded).transform(with_payload))
-    return fence(staged.drop("query", "log", "ltype_raw", "dec_log", "dec_ltype"))
+    staged = staged.drop("query", "log", "ltype_raw", "dec_log", "dec_ltype")
+    return fence(staged) if fenced else staged
 
 
 def with_time_parts(df: DataFrame) -> DataFrame:

@@ -7,6 +7,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _optimized_text(spark, df):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000000")
+    spark.conf.set("spark.sql.maxPlanStringLength", str(2 ** 30))
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_clean_logs_plan(spark, sf01):
     df = cleaning.clean_logs(spark, sf01)
     df.collect()
@@ -14,5 +20,15 @@ def test_clean_logs_plan(spark, sf01):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("from_json") <= 2, text.count("from_json")
+    text = _optimized_text(spark, df)
+    # One parse of the payload and one of its nested value object.
+    assert text.count("from_json(") == 2, text.count("from_json(")
+
+
+def test_analytics_parse_once(spark, sf01):
+    from beaconflow.plans import analytics
+
+    for fn in (analytics.hourly_app_counts, analytics.device_sessions, analytics.playback_stats_by_content):
+        text = _optimized_text(spark, fn(spark, sf01))
+        assert text.count("from_json(") == 2, (fn.__name__, text.count("from_json("))
+        assert text.count("UrlCodec") == 2, fn.__name__
