@@ -2,7 +2,7 @@
 
 import pytest
 
-from beaconflow.plans import cleaning, config, offsets
+from beaconflow.plans import analytics, cleaning, config, offsets
 from tests.helpers import assert_same_rows, duck_rows, expected_sql
 
 CASES = {
@@ -23,6 +23,9 @@ CASES = {
     "resume_from_offsets": offsets.resume_from_offsets,
     "validate_field_config": config.validate_field_config,
     "commit_offsets": offsets.commit_offsets,
+    "hourly_app_counts": analytics.hourly_app_counts,
+    "daily_active_devices": analytics.daily_active_devices,
+    "playback_stats_by_content": analytics.playback_stats_by_content,
 }
 
 
@@ -31,7 +34,8 @@ def test_query_matches_expected_sql(spark, sf01, name):
     assert_same_rows(CASES[name](spark, sf01), duck_rows(sf01, expected_sql(name)))
 
 
-@pytest.mark.parametrize("name", ["classify_records", "ip_ranges_scan", "offset_ledger_audit"])
+@pytest.mark.parametrize("name", ["classify_records", "ip_ranges_scan", "offset_ledger_audit", "hourly_app_counts",
+                                  "playback_stats_by_content"])
 def test_odd_rows_match_expected_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_rows(CASES[name](spark, odd), duck_rows(odd, expected_sql(name)))
