@@ -361,21 +361,41 @@ def stream_reject_rate(spark: SparkSession, data_dir: str, key: str = DEFAULT_KE
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                         delay: str = "1 day") -> DataFrame:
-    """Per-app hourly record and device counts kept current as the log streams; late
-    records still update their hour, and repeated deliveries count once."""
+                         delay: str = "1 day", slices: int | None = None) -> DataFrame:
+    """Per-app hourly record and device counts kept current as the log streams.
+
+    Late records still update their (device) hour, and repeated deliveries count
+    once: positions are de-duplicated in the stream (state bounded by ``delay``
+    of arrival time), then each batch is merged into stored record counts and
+    distinct device pairs (``streaming.counts``), and the counts table is
+    rewritten after every batch. With ``slices`` the log is replayed as that many
+    arrival-ordered micro-batches.
+    """
     from beaconflow.operators.parse import with_time_parts
     from beaconflow.operators.records import valid_id, with_payload_fields
+    from beaconflow.streaming.counts import current_counts, merge_hourly_batch
 
     spec = load_spec(spark, data_dir, key)
-    lines = with_event_time(read_log_table_stream(spark, data_dir)).withWatermark("__event_ts", delay)
+    run = new_run_dir(spark, "hourly")
+    if slices:
+        stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
+        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=1)
+    else:
+        source = read_log_table_stream(spark, data_dir)
+    lines = with_event_time(source).withWatermark("__event_ts", delay)
     once = lines.dropDuplicates(POSITION + ["__event_ts"]).drop("__event_ts")
-    acc = classify_lines(once, spec).where(F.col("reason").isNull())
-    acc = with_payload_fields(with_time_parts(acc), ["uuid"])
-    agg = acc.groupBy("appkey", "dt", "hour").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.size(F.collect_set(valid_id(F.col("uuid")))).cast("bigint").alias("n_devices"))
-    return _complete_to_table(spark, agg, new_run_dir(spark, "hourly"))
+
+    def handle(batch, batch_id):
+        acc = classify_lines(spread(batch), spec).where(F.col("reason").isNull())
+        acc = with_payload_fields(with_time_parts(acc), ["uuid"])
+        merge_hourly_batch(acc.select("appkey", "dt", "hour", valid_id(F.col("uuid")).alias("uuid")),
+                           batch_id, f"{run}/state")
+        current_counts(spark, f"{run}/state").write.mode("overwrite").parquet(f"{run}/counts")
+
+    q = (once.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/counts")
 
 
 # Spec refreshes happen at this instant plus multiples of the refresh interval.

@@ -51,8 +51,9 @@ def test_stream_dedupe_equals_batch(spark, sf01):
     assert jobs.stream_dedupe(spark, sf01).count() == offsets.dedupe_replayed_lines(spark, sf01).count()
 
 
-def test_stream_hourly_counts_equal_batch(spark, sf01):
-    a = {tuple(r) for r in jobs.stream_hourly_counts(spark, sf01).collect()}
+@pytest.mark.parametrize("slices", [None, 3])
+def test_stream_hourly_counts_equal_batch(spark, sf01, slices):
+    a = {tuple(r) for r in jobs.stream_hourly_counts(spark, sf01, slices=slices).collect()}
     b = {tuple(r) for r in analytics.hourly_app_counts(spark, sf01).collect()}
     assert a == b
 
