@@ -167,22 +167,26 @@ class _Stop(RuntimeError):
     pass
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                       slices: int = 4, stop_after_batch: int = 1) -> DataFrame:
-    """Run the ingest job, stop it right after a batch's writes (before Spark records
-    the batch as done), restart it from its checkpoint, and report the final tables."""
+def _run_with_one_stop(spark, data_dir, key, purpose, slices, stop_after_batch, stop_before_commit):
+    """Run the ingest job over an arrival-ordered archive, stop it once at
+    ``stop_after_batch`` (after its data writes, before or after its offset
+    commit), and restart it from its checkpoint. Returns ``(sink, run_dir)``."""
     job, specs, ranges = prepare_job(spark, data_dir, key)
-    run = new_run_dir(spark, "restart")
+    run = new_run_dir(spark, purpose)
     archive = f"{run}/archive"
     stage_archive(read_log_lines(spark, data_dir).where(F.col("topic").isin(*job.topics)), archive, slices)
     sink = _ledger_sink(spark, data_dir, job, run)
+    state = {"stopped": False}
 
     def stop_once(batch_id):
-        if batch_id == stop_after_batch and not getattr(sink, "_stopped", False):
-            sink._stopped = True
-            raise _Stop("stopped after the batch's writes")
+        if batch_id == stop_after_batch and not state["stopped"]:
+            state["stopped"] = True
+            raise _Stop(f"stopped at batch {batch_id}")
 
-    sink.on_batch_done = stop_once
+    if stop_before_commit:
+        sink.after_data = stop_once
+    else:
+        sink.on_batch_done = stop_once
     for _ in range(2):
         lines = read_archive_stream(spark, archive, files_per_trigger=1)
         try:
@@ -190,19 +194,34 @@ def restart_after_stop(spark: SparkSession, data_dir: str, key: str = DEFAULT_KE
             break
         except Exception:
             continue
+    return sink, run
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
+                       slices: int = 4, stop_after_batch: int = 1) -> DataFrame:
+    """Run the ingest job, stop it right after a batch's writes (before Spark records
+    the batch as done), restart it from its checkpoint, and report the final tables."""
+    sink, _ = _run_with_one_stop(spark, data_dir, key, "restart", slices, stop_after_batch, False)
     return sinks.table_counts(spark, sink.out_dir, list(sink.written))
 
 
-def exactly_once_relational_sink(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """App tables and the offset ledger written together per batch across a crash.
+LEDGER_TABLE = "offset_ledger"
 
-    Both are keyed by batch and overwritten on replay, so after the restart each
-    record appears once in the tables and each batch once in the ledger.
-    Returns the written tables' row counts and the ledger's commit count.
+
+def exactly_once_relational_sink(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
+                                 slices: int = 4, stop_after_batch: int = 1) -> DataFrame:
+    """App tables and the offset ledger delivered together, exactly once, across a crash.
+
+    The job is stopped between a batch's data writes and its ledger commit, then
+    restarted. Data and ledger rows are both keyed by batch and overwritten when a
+    batch replays, so each record lands once in the tables and each batch commits
+    once. Returns the tables' row counts and the ledger's row count.
     """
-    job, specs, ranges = prepare_job(spark, data_dir, key)
-    counts = restart_after_stop(spark, data_dir, key)
-    return counts
+    sink, _ = _run_with_one_stop(spark, data_dir, key, "exactly_once", slices, stop_after_batch, True)
+    counts = sinks.table_counts(spark, sink.out_dir, list(sink.written))
+    ledger = spark.read.parquet(sink.ledger_dir).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(f"{sink.db}.{LEDGER_TABLE}").alias("table_name"), "rows")
+    return counts.unionByName(ledger)
 
 
 def route_by_appkey(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,

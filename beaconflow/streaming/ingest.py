@@ -77,6 +77,7 @@ class IngestSink:
     ledger_dir: str | None = None
     base_commit_seq: int = 0
     cache_dir: str | None = None
+    after_data: Callable[[int], None] | None = None
     on_batch_done: Callable[[int], None] | None = None
     written: set = field(default_factory=set)
 
@@ -99,6 +100,8 @@ def process_batch(batch: DataFrame, batch_id: int, specs: SpecSource, ranges: Da
                 sink.written.add(name)
         finally:
             cleaned.unpersist()
+        if sink.after_data:
+            sink.after_data(batch_id)
         if sink.group and (sink.ledger_dir or sink.cache_dir):
             ranges_df = off.offset_ranges(batch)
             if sink.ledger_dir:

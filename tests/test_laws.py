@@ -47,6 +47,24 @@ def test_restart_gives_uninterrupted_result(spark, sf01):
     assert once == again
 
 
+def test_crash_between_data_and_commit(spark, sf01):
+    from beaconflow.operators.offsets import ledger_current_state
+
+    once = {r.table_name: r.rows for r in jobs.stream_ingest(spark, sf01).collect()}
+    sink, _ = jobs._run_with_one_stop(spark, sf01, "box_rt", "exactly_once_test", 4, 1, True)
+    from beaconflow.sinks.tables import table_counts
+
+    again = {r.table_name: r.rows for r in table_counts(spark, sink.out_dir, list(sink.written)).collect()}
+    assert once == again
+    ledger = spark.read.parquet(sink.ledger_dir)
+    assert ledger.select("commit_seq").distinct().count() == 4
+    state = {(r.topic_name, r.partition_num): r.offset for r in ledger_current_state(ledger).collect()}
+    lines = spark.read.parquet(f"{sf01}/log_lines.parquet").where(F.col("topic").isin("devlog_main", "devlog_media"))
+    ends = {(r.topic, r.partition): r.e for r in lines.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("e")).collect()}
+    assert state == ends
+
+
 def test_stream_dedupe_equals_batch(spark, sf01):
     assert jobs.stream_dedupe(spark, sf01).count() == offsets.dedupe_replayed_lines(spark, sf01).count()
 
