@@ -144,11 +144,15 @@ def ingest_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DE
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                          starts: DataFrame | None = None, t0=None, t1=None) -> DataFrame:
+                          starts: DataFrame | None = None, t0=None, t1=None,
+                          out_dir: str | None = None) -> DataFrame:
     """Batch re-run of the ingest job over archived lines from the given start offsets
-    (by default the durable ledger of the job's group), optionally one arrival slice."""
+    (by default the durable ledger of the job's group), optionally one arrival slice
+    ``[t0, t1)``. Each slice is written as its own batch of the tables below
+    ``out_dir`` (a fresh folder by default), so re-running a slice replaces it and
+    runs over disjoint slices add up to one run over everything."""
     job, specs, ranges = prepare_job(spark, data_dir, key)
-    run = new_run_dir(spark, "backfill")
+    run = out_dir or new_run_dir(spark, "backfill")
     lines = read_log_lines(spark, data_dir).where(F.col("topic").isin(*job.topics))
     if starts is None:
         starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id)
@@ -157,10 +161,11 @@ def backfill_from_archive(spark: SparkSession, data_dir: str, key: str = DEFAULT
         lines = lines.where(F.col("arrival_ts") >= F.lit(t0))
     if t1 is not None:
         lines = lines.where(F.col("arrival_ts") < F.lit(t1))
-    slice_id = int((t0 or _dt.datetime(1970, 1, 1)).timestamp()) if t0 else 0
+    slice_id = int(_dt.datetime.combine(t0.date(), t0.time(), _dt.timezone.utc).timestamp()) if t0 else 0
     sink = IngestSink(out_dir=f"{run}/tables", db=job.table_name)
     process_batch(lines, slice_id, specs, ranges, sink)
-    return sinks.table_counts(spark, sink.out_dir, list(sink.written))
+    written = [n for n in sinks.listed_tables(spark, sink.out_dir)] if out_dir else list(sink.written)
+    return sinks.table_counts(spark, sink.out_dir, written)
 
 
 class _Stop(RuntimeError):
@@ -422,10 +427,12 @@ REFRESH_EPOCH = _dt.datetime(2026, 11, 2, 0, 0)
 
 
 def _versioned(spark, data_dir, key, interval_s):
-    from beaconflow.operators.specs import spec_versions, versioned_spec_snapshot
+    from beaconflow.operators.specs import conflicting_changes, spec_versions, versioned_spec_snapshot
 
-    versions = spec_versions(read_table(spark, data_dir, "field_config"),
-                             read_table(spark, data_dir, "field_changes"), key, REFRESH_EPOCH)
+    changes = read_table(spark, data_dir, "field_changes").where(F.col("streaming_key") == key)
+    if conflicting_changes(changes, _dt.datetime.max).limit(1).count():
+        raise JobRefused(f"field changes for {key!r} disagree at the same instant")
+    versions = spec_versions(read_table(spark, data_dir, "field_config"), changes, key, REFRESH_EPOCH)
     return versioned_spec_snapshot(versions, REFRESH_EPOCH, interval_s)
 
 
@@ -478,6 +485,7 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
             present = cleaned.select("appkey", "spec_version").distinct().collect()
+            writes = []
             for appkey, version in sorted(present, key=lambda r: (r[0], r[1])):
                 names = next([f["field"] for f in r["fields"]] for r in spec_rows
                              if r["appkey"] == appkey and r["version"] == version)
@@ -486,11 +494,20 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
                 new = [n for n, _ in sinks.missing_columns(names, known)]
                 if new:
                     known.extend(new)
-                    schema = ", ".join(f"`{c}` string" for c in known)
-                    spark.createDataFrame([], schema).write.mode("append").parquet(f"{run}/tables/{table}/_schema")
+                    sinks.add_missing_columns(spark, f"{run}/tables/{table}/_schema", known)
+                writes.append((appkey, version, names, table))
+
+            def write(item):
+                appkey, version, names, table = item
                 rows = cleaned.where((F.col("appkey") == appkey) & (F.col("spec_version") == F.lit(version)))
                 rows = rows.select(*[F.col("values")[i].alias(n) for i, n in enumerate(names)])
                 sinks.write_batch(rows, f"{run}/tables/{table}/data/v={int(version.timestamp())}", batch_id)
+
+            # Columns are added first, in order; the row writes are independent jobs.
+            from concurrent.futures import ThreadPoolExecutor
+
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(write, writes))
         finally:
             cleaned.unpersist()
 

@@ -120,6 +120,27 @@ def missing_columns(spec_fields: list[str], existing: list[str]) -> list[tuple[s
     return [(f, i) for i, f in enumerate(spec_fields) if f not in have]
 
 
+def add_missing_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Give a Parquet table all of ``columns`` as nullable text, never dropping any.
+
+    An empty file with the full column list is added to the table; readers that
+    merge schemas then see the new columns, and older rows read NULL there.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def listed_tables(spark: SparkSession, out_dir: str) -> list[str]:
+    """Names of the tables written below ``out_dir`` (one folder each)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def add_columns_sql(table: str, columns: list[str]) -> str:
     """``ALTER TABLE`` text adding nullable text columns, for catalog or JDBC tables."""
     cols = ", ".join(f"`{c}` STRING" for c in columns)

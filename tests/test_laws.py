@@ -139,3 +139,17 @@ def test_odd_rows_do_not_fail(spark, data_root, name):
 def test_spec_snapshot_is_small_and_exact(spark, sf01):
     spec = load_spec(spark, sf01)
     assert spec.count() == 7
+
+
+def test_backfill_slices_add_up_and_rerun_replaces(spark, sf01):
+    import datetime as dt
+
+    from beaconflow.session import new_run_dir
+
+    whole = {r.table_name: r.rows for r in jobs.backfill_from_archive(spark, sf01).collect()}
+    out = new_run_dir(spark, "backfill_test")
+    cut = dt.datetime(2026, 11, 5)
+    jobs.backfill_from_archive(spark, sf01, t0=dt.datetime(2000, 1, 1), t1=cut, out_dir=out)
+    jobs.backfill_from_archive(spark, sf01, t0=cut, t1=dt.datetime(2100, 1, 1), out_dir=out)
+    again = jobs.backfill_from_archive(spark, sf01, t0=cut, t1=dt.datetime(2100, 1, 1), out_dir=out)
+    assert {r.table_name: r.rows for r in again.collect()} == whole
