@@ -26,6 +26,23 @@ CASES = {
     "hourly_app_counts": analytics.hourly_app_counts,
     "daily_active_devices": analytics.daily_active_devices,
     "playback_stats_by_content": analytics.playback_stats_by_content,
+    "enrich_geo": cleaning.enrich_geo,
+    "unmatched_ip_report": analytics.unmatched_ip_report,
+    "reject_summary": offsets.reject_summary,
+    "ingest_reconciliation": offsets.ingest_reconciliation,
+    "quarantine_rejects": cleaning.quarantine_rejects,
+    "touched_partitions": analytics.touched_partitions,
+    "late_arrivals": analytics.late_arrivals,
+    "geo_traffic_breakdown": analytics.geo_traffic_breakdown,
+    "heavy_hitter_devices": analytics.heavy_hitter_devices,
+    "top_content_daily": analytics.top_content_daily,
+    "payload_key_discovery": analytics.payload_key_discovery,
+    "time_parts": cleaning.time_parts,
+    "parse_params": cleaning.parse_params,
+    "match_appkeys": cleaning.match_appkeys,
+    "decode_plain": cleaning.decode_plain,
+    "decode_obfuscated": cleaning.decode_obfuscated,
+    "device_sessions": analytics.device_sessions,
 }
 
 
@@ -35,7 +52,8 @@ def test_query_matches_expected_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["classify_records", "ip_ranges_scan", "offset_ledger_audit", "hourly_app_counts",
-                                  "playback_stats_by_content"])
+                                  "playback_stats_by_content", "enrich_geo", "geo_traffic_breakdown",
+                                  "payload_key_discovery", "device_sessions", "decode_obfuscated"])
 def test_odd_rows_match_expected_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_rows(CASES[name](spark, odd), duck_rows(odd, expected_sql(name)))
