@@ -1,5 +1,8 @@
 """Queries compared with the SQL statements of their expected results, kept beside them, at sf0.01."""
 
+import json
+from collections import Counter
+
 import pytest
 
 from beaconflow.plans import analytics, cleaning, config, offsets
@@ -43,6 +46,10 @@ CASES = {
     "decode_plain": cleaning.decode_plain,
     "decode_obfuscated": cleaning.decode_obfuscated,
     "device_sessions": analytics.device_sessions,
+    "clean_logs": cleaning.clean_logs,
+    "project_fields": cleaning.project_fields,
+    "resolve_fields": cleaning.resolve_fields,
+    "missing_field_rate": analytics.missing_field_rate,
 }
 
 
@@ -53,7 +60,21 @@ def test_query_matches_expected_sql(spark, sf01, name):
 
 @pytest.mark.parametrize("name", ["classify_records", "ip_ranges_scan", "offset_ledger_audit", "hourly_app_counts",
                                   "playback_stats_by_content", "enrich_geo", "geo_traffic_breakdown",
-                                  "payload_key_discovery", "device_sessions", "decode_obfuscated"])
+                                  "payload_key_discovery", "device_sessions", "decode_obfuscated", "clean_logs"])
 def test_odd_rows_match_expected_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same_rows(CASES[name](spark, odd), duck_rows(odd, expected_sql(name)))
+
+
+def _json_or_text(text):
+    try:
+        return json.dumps(json.loads(text), sort_keys=True)
+    except ValueError:
+        return text
+
+
+def test_extract_value_matches_as_parsed_json(spark, sf01):
+    # JSON text may differ in escapes and spacing, so values are compared parsed.
+    got = Counter((r[0], r[1], r[2], _json_or_text(r[3])) for r in cleaning.extract_value(spark, sf01).collect())
+    want = Counter((r[0], r[1], r[2], _json_or_text(r[3])) for r in duck_rows(sf01, expected_sql("extract_value")))
+    assert got == want
