@@ -153,3 +153,86 @@ def test_backfill_slices_add_up_and_rerun_replaces(spark, sf01):
     jobs.backfill_from_archive(spark, sf01, t0=cut, t1=dt.datetime(2100, 1, 1), out_dir=out)
     again = jobs.backfill_from_archive(spark, sf01, t0=cut, t1=dt.datetime(2100, 1, 1), out_dir=out)
     assert {r.table_name: r.rows for r in again.collect()} == whole
+
+
+def test_identity_components_against_union_find(spark, sf01):
+    from beaconflow.operators.records import one_per_position, with_payload_fields
+
+    got = {(r.id_kind, r.id_value): (r.component, r.component_size)
+           for r in analytics.device_identity_graph(spark, sf01).collect()}
+    acc = classified_lines(spark, sf01).where(F.col("reason").isNull())
+    acc = with_payload_fields(acc, list(analytics.ID_KINDS))
+    rows = acc.select(*analytics.ID_KINDS).collect()
+    # Plain union-find over the same records.
+    import re
+
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in rows:
+        ids = [(k, r[k]) for k in analytics.ID_KINDS
+               if r[k] is not None and not re.fullmatch(r"[0:\-]*", r[k])]
+        for n in ids:
+            parent.setdefault(n, n)
+        for a, b in zip(ids, ids[1:]):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[ra] = rb
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    want = {}
+    for members in groups.values():
+        uuids = sorted(v.encode() for k, v in members if k == "uuid")
+        label = uuids[0].decode() if uuids else sorted(f"{k}:{v}".encode() for k, v in members)[0].decode()
+        for n in members:
+            want[n] = (label, len(members))
+    assert got == want
+
+
+def test_playtime_quantiles_within_rank_error(spark, sf01):
+    import math
+
+    got = {r.dt: r for r in analytics.approx_playtime_quantiles(spark, sf01).collect()}
+    vals = analytics._playback(spark, sf01, "box_rt").where(F.col("valid")).select("dt", "playtime").collect()
+    by = {}
+    for r in vals:
+        by.setdefault(r.dt, []).append(r.playtime)
+    assert set(got) == set(by)
+    for dt, xs in by.items():
+        xs.sort()
+        n = len(xs)
+        assert got[dt].n == n
+        for q, est in ((0.5, got[dt].p50), (0.9, got[dt].p90), (0.99, got[dt].p99)):
+            exact_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == est]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n, (dt, q)
+
+
+def test_heavy_hitter_ips_bounds(spark, sf01):
+    got = {r.ip: r.est_lines for r in analytics.approx_heavy_hitter_ips(spark, sf01).collect()}
+    req = cleaning.extract_requests(spark, sf01).where(F.col("matched"))
+    counts = {r.ip: r["count"] for r in req.groupBy("ip").count().collect()}
+    total = sum(counts.values())
+    for ip, c in counts.items():
+        if c >= 0.01 * total:
+            assert ip in got
+        if c < 0.005 * total:
+            assert ip not in got
+    for ip, est in got.items():
+        assert abs(est - counts[ip]) <= 0.005 * total
+
+
+def test_reload_keeps_rows_of_unchanged_specs(spark, sf01):
+    changed = {r.appkey for r in spark.read.parquet(f"{sf01}/field_changes.parquet")
+               .where(F.col("streaming_key") == "box_rt").select("appkey").distinct().collect()}
+    reloaded = jobs.reload_specs(spark, sf01).where(~F.col("appkey").isin(*changed))
+    batch = cleaning.clean_logs(spark, sf01).where(~F.col("appkey").isin(*changed))
+    from tests.helpers import as_multiset
+
+    assert as_multiset([tuple(r) for r in reloaded.collect()]) == as_multiset([tuple(r) for r in batch.collect()])
