@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from beaconflow.functions.sqltext import col, lit
 
 # The obfuscation swaps three groups of printable ASCII characters, position by
 # position, and leaves every other character (non-ASCII included) unchanged:
@@ -23,19 +24,31 @@ SUBSTITUTION_TO = "".join(b + a for a, b in SWAP_GROUPS)
 BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 
-def has_bad_escape(text: Column) -> Column:
+def has_bad_escape_sql(text: str) -> str:
     """True when ``text`` holds a '%' not followed by two hex digits."""
-    return text.rlike(BAD_ESCAPE)
+    return f"({text} RLIKE {lit(BAD_ESCAPE)})"
+
 
+def has_bad_escape(text: str) -> Column:
+    return col(has_bad_escape_sql(text))
 
-def url_decode(text: Column) -> Column:
+
+def url_decode_sql(text: str) -> str:
     """URL-decode as UTF-8: '+' is a space, '%XX' a byte; null on a bad escape.
 
     Invalid UTF-8 byte sequences decode to U+FFFD.
     """
-    return F.when(~has_bad_escape(text), F.try_url_decode(text))
+    return f"CASE WHEN NOT {has_bad_escape_sql(text)} THEN try_url_decode({text}) END"
+
 
+def url_decode(text: str) -> Column:
+    return col(url_decode_sql(text))
 
-def deobfuscate(text: Column) -> Column:
+
+def deobfuscate_sql(text: str) -> str:
     """Undo (or apply) the character substitution with one ``translate``."""
-    return F.translate(text, SUBSTITUTION_FROM, SUBSTITUTION_TO)
+    return f"translate({text}, {lit(SUBSTITUTION_FROM)}, {lit(SUBSTITUTION_TO)})"
+
+
+def deobfuscate(text: str) -> Column:
+    return col(deobfuscate_sql(text))

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
+
+from beaconflow.functions.sqltext import col, lit
 
 STRING_MAP = "map<string,string>"
-JSON_OPTIONS = {"allowUnquotedFieldNames": "true"}
 JSON_WHITESPACE = " \t\n\r"
 
 
-def dedupe_map_keys(m: Column) -> Column:
+def dedupe_map_keys_sql(m: str) -> str:
     """Keep only the last entry of every repeated key, as a JSON reader that lets
     the last duplicate win would. Maps without repeats pass through untouched."""
-    entries = F.map_entries(m)
-    last_only = F.map_from_entries(F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
-                               lambda x: x["key"] == e["key"]),
-    ))
-    has_repeat = F.size(F.array_distinct(F.map_keys(m))) < F.size(m)
-    return F.when(has_repeat, last_only).otherwise(m)
+    entries = f"map_entries({m})"
+    last_only = (f"map_from_entries(filter({entries}, (e, i) -> NOT exists("
+                 f"slice({entries}, i + 2, size({entries})), x -> x.key = e.key)))")
+    return f"CASE WHEN size(array_distinct(map_keys({m}))) < size({m}) THEN {last_only} ELSE {m} END"
+
+
+def dedupe_map_keys(m: str) -> Column:
+    return col(dedupe_map_keys_sql(m))
 
 
-def parse_json_object(text: Column) -> Column:
-    """Parse ``text`` as one JSON object into ``map<string,string>``; null otherwise.
+def parse_json_object_sql(text: str) -> str:
+    """``text`` parsed as one JSON object into ``map<string,string>``; null otherwise.
 
     Leaves become text: strings as they are; numbers, booleans, arrays and objects
     as JSON text; JSON null as a null value. Unquoted keys are accepted. Text
@@ -33,38 +33,46 @@ def parse_json_object(text: Column) -> Column:
     once per row (Catalyst does not share a subexpression that sits only
     inside conditional branches).
     """
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.from_json(text, STRING_MAP, JSON_OPTIONS))
+    trimmed = f"btrim({text}, {lit(JSON_WHITESPACE)})"
+    return (f"CASE WHEN startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') "
+            f"THEN from_json({text}, '{STRING_MAP}', map('allowUnquotedFieldNames', 'true')) END")
+
+
+def parse_json_object(text: str) -> Column:
+    return col(parse_json_object_sql(text))
 
 
-def with_json_object(df, name: str, text: Column):
-    """Add column ``name``: ``text`` parsed as a JSON object, repeated keys resolved last-wins."""
+def with_json_object(df: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column ``name``: SQL ``text`` parsed as a JSON object, repeated keys resolved last-wins."""
     raw = f"__{name}_raw"
-    return df.withColumn(raw, parse_json_object(text)).withColumn(
-        name, dedupe_map_keys(F.col(raw))).drop(raw)
+    return (df.withColumn(raw, col(parse_json_object_sql(text)))
+            .withColumn(name, col(dedupe_map_keys_sql(raw))).drop(raw))
 
 
-def resolve_field(top: Column, nested: Column, name: Column | str) -> Column:
-    """Look ``name`` up at top level, then inside the nested ``value`` object.
+def resolve_field_sql(top: str, nested: str, name_sql: str) -> str:
+    """Look a field up at top level, then inside the nested ``value`` object.
 
     JSON null falls through to the next level; an empty string or '-' does not.
-    Returns null when neither level holds a non-null value.
+    Null when neither level holds a non-null value. ``name_sql`` is SQL text.
     """
-    key = F.lit(name) if isinstance(name, str) else name
-    return F.coalesce(F.try_element_at(top, key), F.try_element_at(nested, key))
+    return f"coalesce(try_element_at({top}, {name_sql}), try_element_at({nested}, {name_sql}))"
 
 
-def time_parts(itime: Column) -> tuple[Column, Column, Column]:
-    """Split device time text into ``(dt, hour, mins)`` without parsing it.
+def resolve_field(top: str, nested: str, name: str) -> Column:
+    return col(resolve_field_sql(top, nested, lit(name)))
+
+
+def time_parts_sql(itime: str) -> tuple[str, str, str]:
+    """Device time text split into ``(dt, hour, mins)`` without parsing it.
 
     Trailing spaces are dropped; dt is the text before the first space (or all of
     it); the second space-separated piece, without trailing ':', gives hour and
     mins. A missing piece is '-'.
     """
-    pieces = F.split(F.rtrim(itime), " ", -1)
-    clock = F.split(F.regexp_replace(F.get(pieces, 1), r":+\z", ""), ":", -1)
-    dt = F.get(pieces, 0)
-    hour = F.coalesce(F.get(clock, 0), F.lit("-"))
-    mins = F.coalesce(F.get(clock, 1), F.lit("-"))
-    return dt, hour, mins
+    pieces = f"split(rtrim({itime}), ' ', -1)"
+    clock = f"split(regexp_replace(get({pieces}, 1), {lit(':+' + chr(92) + 'z')}, ''), ':', -1)"
+    return (f"get({pieces}, 0)", f"coalesce(get({clock}, 0), '-')", f"coalesce(get({clock}, 1), '-')")
+
+
+def time_parts(itime: str = "itime") -> tuple[Column, Column, Column]:
+    return tuple(col(s) for s in time_parts_sql(itime))

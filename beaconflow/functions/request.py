@@ -1,14 +1,25 @@
-"""Request-line parsing: client IP, query string and its parameters."""
+"""Request-line parsing: client IP, query string and its parameters.
+
+Each function takes its inputs as SQL expressions (column names or snippets) and
+returns a Column; the ``*_sql`` forms return the expression text for nesting.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from beaconflow.functions.sqltext import col, lit
 
 # The default collector endpoint; '.' is a regular-expression wildcard on purpose,
 # so 'logger.php' also accepts any single character between 'logger' and 'php'.
 DEFAULT_ENDPOINT = "logger.php"
 
+# A piece (text between '&'s) with no '=' at all, or one ending with '=': either
+# makes the parameter list invalid. An empty piece (from an inner '&&') has no '='.
+INVALID_PIECE = r"(?:\A|&)(?:[^&=]*|[^&]*=)(?:&|\z)"
+
 
 def request_pattern(endpoint: str = DEFAULT_ENDPOINT) -> str:
     """Whole-line pattern: leading dotted IP, then the endpoint, then the query up to ' HTTP'.
@@ -19,45 +30,58 @@ def request_pattern(endpoint: str = DEFAULT_ENDPOINT) -> str:
     return r"(?s)\A(\d+\.\d+\.\d+\.\d+).*?" + endpoint + r"\?(.*?) HTTP.*\z"
 
 
-def request_joined(line: Column, endpoint: str = DEFAULT_ENDPOINT) -> Column:
+def request_joined_sql(line: str, endpoint: str = DEFAULT_ENDPOINT) -> str:
     """The whole line replaced by ``ip + ' ' + query``; unchanged when it does not match."""
-    return F.regexp_replace(line, request_pattern(endpoint), "$1 $2")
+    return f"regexp_replace({line}, {lit(request_pattern(endpoint))}, '$1 $2')"
+
 
+def request_joined(line: str = "line", endpoint: str = DEFAULT_ENDPOINT) -> Column:
+    return col(request_joined_sql(line, endpoint))
 
-def request_split(line: Column, joined: Column) -> tuple[Column, Column, Column]:
-    """Return ``(matched, ip, query)`` from the raw line and ``request_joined`` of it.
+
+def request_split_sql(line: str, joined: str) -> tuple[str, str, str]:
+    """``(matched, ip, query)`` from the raw line and ``request_joined`` of it.
 
     A line that does not match comes back unchanged, and a matching line always
     shrinks (it loses at least the endpoint and ' HTTP'), so a change in byte
     length is exactly "matched". The IP is digits and dots only, so the first
     space separates the two parts.
     """
-    matched = F.coalesce(F.octet_length(joined) != F.octet_length(line), F.lit(False))
-    ip = F.when(matched, F.substring_index(joined, " ", 1))
-    query = F.when(matched, F.substr(joined, F.instr(joined, " ") + 1))
+    matched = f"coalesce(octet_length({joined}) != octet_length({line}), false)"
+    ip = f"CASE WHEN {matched} THEN substring_index({joined}, ' ', 1) END"
+    query = f"CASE WHEN {matched} THEN substr({joined}, instr({joined}, ' ') + 1) END"
     return matched, ip, query
 
 
-def strip_query(query: Column) -> Column:
+def request_split(line: str = "line", joined: str = "__joined") -> tuple[Column, Column, Column]:
+    return tuple(col(s) for s in request_split_sql(line, joined))
+
+
+def strip_query_sql(query: str) -> str:
     """The query without trailing '&' characters."""
-    return F.regexp_replace(query, r"&+\z", "")
+    return f"regexp_replace({query}, {lit(r'&+' + chr(92) + 'z')}, '')"
 
 
-# A piece (text between '&'s) with no '=' at all, or one ending with '=': either
-# makes the parameter list invalid. An empty piece (from an inner '&&') has no '='.
-INVALID_PIECE = r"(?:\A|&)(?:[^&=]*|[^&]*=)(?:&|\z)"
+def strip_query(query: str = "query") -> Column:
+    return col(strip_query_sql(query))
 
 
-def params_valid(stripped: Column) -> Column:
+def params_valid_sql(stripped: str) -> str:
     """True when the stripped query is non-empty and every '&'-separated piece
     contains '=' and does not end with '='; one regex pass over the text."""
-    return (stripped != "") & ~stripped.rlike(INVALID_PIECE)
+    return f"({stripped} != '' AND NOT ({stripped} RLIKE {lit(INVALID_PIECE)}))"
+
 
+def params_valid(stripped: str) -> Column:
+    return col(params_valid_sql(stripped))
 
-def param_value(stripped: Column, name: str) -> Column:
+
+def param_value_sql(stripped: str, name: str) -> str:
     """Value of parameter ``name``: text between the first and second '=' of its last
     piece, null when absent. Names are compared exactly (regex-escaped)."""
-    import re
-
     pattern = r"(?:\A|&)" + re.escape(name) + r"=([^&=]*)"
-    return F.try_element_at(F.regexp_extract_all(stripped, F.lit(pattern), 1), F.lit(-1))
+    return f"try_element_at(regexp_extract_all({stripped}, {lit(pattern)}, 1), -1)"
+
+
+def param_value(stripped: str, name: str) -> Column:
+    return col(param_value_sql(stripped, name))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconflow.functions import resolve_field, with_json_object
+from beaconflow.functions import col, lit, resolve_field_sql, with_json_object
 from beaconflow.operators.geo import LABELS, enrich_geo
 from beaconflow.operators.parse import POSITION, parse_lines, reason_column, with_time_parts
 
@@ -60,38 +60,39 @@ def spec_uses_location(spec: DataFrame) -> bool:
     return any(f["field"] in GEO_FIELDS for r in spec.select("fields").collect() for f in r["fields"])
 
 
-def with_field_context(accepted: DataFrame, ip_ranges: DataFrame | None) -> DataFrame:
+def with_field_context(accepted: DataFrame, ip_ranges) -> DataFrame:
     """Add what the reserved fields need: location, time parts, ``value`` text, nested map."""
     out = accepted
     if ip_ranges is not None:
         out = enrich_geo(out, ip_ranges)
     else:
         out = out.withColumns({c: F.lit(MISSING) for c in LABELS})
-    out = with_time_parts(out).withColumn(
-        "value_text", F.coalesce(F.col("top")["value"], F.lit(MISSING)))
-    return with_json_object(out, "nested", F.col("top")["value"])
+    out = with_time_parts(out).withColumn("value_text", col(f"coalesce(top['value'], '{MISSING}')"))
+    return with_json_object(out, "nested", "top['value']")
 
 
-def field_value(name: Column) -> Column:
-    """Output text of one configured field for the current row; never null."""
-    lookup = F.coalesce(resolve_field(F.col("top"), F.col("nested"), name), F.lit(MISSING))
-    expr = F.when(name == "appkey", F.col("appkey")).when(
-        name == "ltype", F.coalesce(F.col("ltype"), F.lit(MISSING)))
-    for c in GEO_FIELDS:
-        expr = expr.when(name == c, F.col(c))
-    expr = (expr.when(name == "value", F.col("value_text"))
-            .when(name == "dt", F.col("dt")).when(name == "hour", F.col("hour"))
-            .when(name == "mins", F.col("mins")))
-    return F.coalesce(expr.otherwise(lookup), F.lit(MISSING))
+# Reserved fields and the column that answers each; other names are payload lookups.
+RESERVED_SOURCES = (
+    ("appkey", "appkey"), ("ltype", f"coalesce(ltype, '{MISSING}')"),
+    ("country", "country"), ("province", "province"), ("city", "city"), ("isp", "isp"),
+    ("value", "value_text"), ("dt", "dt"), ("hour", "hour"), ("mins", "mins"),
+)
 
 
-def clean_lines(classified: DataFrame, ip_ranges: DataFrame | None) -> DataFrame:
+def field_value_sql(name: str) -> str:
+    """Output text of the configured field named by SQL expression ``name``; never null."""
+    branches = " ".join(f"WHEN {name} = {lit(field)} THEN {src}" for field, src in RESERVED_SOURCES)
+    lookup = resolve_field_sql("top", "nested", name)
+    return f"coalesce(CASE {branches} ELSE {lookup} END, '{MISSING}')"
+
+
+def clean_lines(classified: DataFrame, ip_ranges) -> DataFrame:
     """Accepted lines with ``names`` and ``values`` in turn order, plus context columns."""
     accepted = classified.where(F.col("reason").isNull())
     ctx = with_field_context(accepted, ip_ranges)
     return ctx.withColumns({
-        "names": F.transform("fields", lambda f: f["field"]),
-        "values": F.transform("fields", lambda f: field_value(f["field"])),
+        "names": col("transform(fields, f -> f.field)"),
+        "values": col(f"transform(fields, f -> {field_value_sql('f.field')})"),
     })
 
 

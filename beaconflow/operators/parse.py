@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconflow.functions import (
-    deobfuscate,
-    ip_octets_to_number,
-    param_value,
-    params_valid,
-    strip_query,
-    request_joined,
-    request_split,
-    time_parts,
-    url_decode,
+    col,
+    deobfuscate_sql,
+    ip_octets_to_number_sql,
+    param_value_sql,
+    params_valid_sql,
+    request_joined_sql,
+    request_split_sql,
+    strip_query_sql,
+    time_parts_sql,
+    url_decode_sql,
     with_json_object,
 )
 from beaconflow.functions.request import DEFAULT_ENDPOINT
@@ -38,32 +39,35 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _add(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add columns given as SQL expression text, in one projection."""
+    return df.withColumns({name: col(sql) for name, sql in columns.items()})
+
+
 def with_request(df: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """Add ``matched``, ``ip`` and ``query`` from the raw ``line``."""
-    out = df.withColumn("__joined", request_joined(F.col("line"), endpoint))
-    matched, ip, query = request_split(F.col("line"), F.col("__joined"))
-    return out.withColumns({"matched": matched, "ip": ip, "query": query}).drop("__joined")
+    out = _add(df, {"__joined": request_joined_sql("line", endpoint)})
+    matched, ip, query = request_split_sql("line", "__joined")
+    return _add(out, {"matched": matched, "ip": ip, "query": query}).drop("__joined")
 
 
 def with_params(df: DataFrame) -> DataFrame:
     """Add ``bad_param`` and the raw ``appkey``, ``ltype_raw``, ``enc``, ``log`` parameters."""
-    out = df.withColumn("__q", strip_query(F.col("query")))
-    out = out.withColumn("bad_param", F.col("matched") & ~F.coalesce(params_valid(F.col("__q")), F.lit(False)))
-    q = F.when(F.col("matched") & ~F.col("bad_param"), F.col("__q"))
-    out = out.withColumn("__q", q)
-    return out.withColumns({
-        "appkey": param_value(F.col("__q"), "appkey"),
-        "ltype_raw": param_value(F.col("__q"), "ltype"),
-        "enc": param_value(F.col("__q"), "enc"),
-        "log": param_value(F.col("__q"), "log"),
+    out = _add(df, {"__q": strip_query_sql("query")})
+    out = _add(out, {"bad_param": f"matched AND NOT coalesce({params_valid_sql('__q')}, false)"})
+    q = "CASE WHEN matched AND NOT bad_param THEN __q END"
+    return _add(out, {
+        "appkey": param_value_sql(q, "appkey"),
+        "ltype_raw": param_value_sql(q, "ltype"),
+        "enc": param_value_sql(q, "enc"),
+        "log": param_value_sql(q, "log"),
     }).drop("__q")
 
 
 def with_ip_number(df: DataFrame) -> DataFrame:
     """Add ``ip_num`` and ``bad_ip`` for matched lines."""
-    ip_num, bad_ip = ip_octets_to_number(F.col("ip"))
-    return df.withColumns({"ip_num": ip_num,
-                           "bad_ip": F.col("matched") & F.coalesce(bad_ip, F.lit(True))})
+    ip_num, bad_ip = ip_octets_to_number_sql("ip")
+    return _add(df, {"ip_num": ip_num, "bad_ip": f"matched AND coalesce({bad_ip}, true)"})
 
 
 def with_decoded(df: DataFrame) -> DataFrame:
@@ -73,24 +77,17 @@ def with_decoded(df: DataFrame) -> DataFrame:
     Any other ``enc`` URL-decodes both, then undoes the character substitution.
     Adds ``has_log``, ``plain``, ``payload``, ``ltype``, ``bad_encoding`` and ``missing_ltype``.
     """
-    plain = F.col("enc").isNull() | (F.col("enc") == "0")
-    has_log = F.col("matched") & ~F.col("bad_param") & F.col("log").isNotNull()
-    out = df.withColumns({
-        "has_log": has_log,
-        "plain": plain,
-        "dec_log": F.when(has_log, url_decode(F.col("log"))),
-        "dec_ltype": F.when(has_log & ~plain, url_decode(F.col("ltype_raw"))),
-    })
-    bad = has_log & (F.col("dec_log").isNull()
-                     | (~F.col("plain") & F.col("ltype_raw").isNotNull() & F.col("dec_ltype").isNull()))
-    out = out.withColumn("bad_encoding", bad)
-    good = has_log & ~F.col("bad_encoding")
-    return out.withColumns({
-        "payload": F.when(good, F.when(F.col("plain"), F.col("dec_log"))
-                          .otherwise(deobfuscate(F.col("dec_log")))),
-        "ltype": F.when(F.col("plain"), F.col("ltype_raw"))
-                  .otherwise(F.when(good, deobfuscate(F.col("dec_ltype")))),
-        "missing_ltype": good & ~F.col("plain") & F.col("ltype_raw").isNull(),
+    out = _add(df, {"has_log": "matched AND NOT bad_param AND log IS NOT NULL",
+                    "plain": "enc IS NULL OR enc = '0'"})
+    out = _add(out, {"dec_log": f"CASE WHEN has_log THEN {url_decode_sql('log')} END",
+                     "dec_ltype": f"CASE WHEN has_log AND NOT plain THEN {url_decode_sql('ltype_raw')} END"})
+    out = _add(out, {"bad_encoding": "has_log AND (dec_log IS NULL OR "
+                                     "(NOT plain AND ltype_raw IS NOT NULL AND dec_ltype IS NULL))"})
+    good = "has_log AND NOT bad_encoding"
+    return _add(out, {
+        "payload": f"CASE WHEN {good} THEN CASE WHEN plain THEN dec_log ELSE {deobfuscate_sql('dec_log')} END END",
+        "ltype": f"CASE WHEN plain THEN ltype_raw WHEN {good} THEN {deobfuscate_sql('dec_ltype')} END",
+        "missing_ltype": f"{good} AND NOT plain AND ltype_raw IS NULL",
     }).drop("dec_log", "dec_ltype")
 
 
@@ -100,12 +97,10 @@ def with_payload(df: DataFrame) -> DataFrame:
     Adds ``bad_json``, ``top``, ``itime`` and ``missing_itime``; only lines whose
     decoding succeeded are parsed.
     """
-    ready = F.col("payload").isNotNull() & ~F.col("missing_ltype")
-    out = with_json_object(df, "top", F.when(ready, F.col("payload")))
-    return out.withColumns({
-        "bad_json": ready & F.col("top").isNull(),
-        "itime": F.col("top")["itime"],
-    }).withColumn("missing_itime", ready & F.col("top").isNotNull() & F.col("itime").isNull())
+    ready = "payload IS NOT NULL AND NOT missing_ltype"
+    out = with_json_object(df, "top", f"CASE WHEN {ready} THEN payload END")
+    return _add(out, {"bad_json": f"{ready} AND top IS NULL", "itime": "top['itime']",
+                      "missing_itime": f"{ready} AND top IS NOT NULL AND top['itime'] IS NULL"})
 
 
 def parse_lines(lines: DataFrame, endpoint: str = DEFAULT_ENDPOINT, fenced: bool = True) -> DataFrame:
@@ -125,8 +120,23 @@ def parse_lines(lines: DataFrame, endpoint: str = DEFAULT_ENDPOINT, fenced: bool
 
 def with_time_parts(df: DataFrame) -> DataFrame:
     """Add ``dt``, ``hour`` and ``mins`` from ``itime``, as text."""
-    dt, hour, mins = time_parts(F.col("itime"))
-    return df.withColumns({"dt": dt, "hour": hour, "mins": mins})
+    dt, hour, mins = time_parts_sql("itime")
+    return _add(df, {"dt": dt, "hour": hour, "mins": mins})
+
+
+# The job's checks in order; a line's reason is the first that fails.
+REASON_CHECKS = (
+    ("no_match", "NOT matched"),
+    ("bad_param", "bad_param"),
+    ("bad_ip", "bad_ip"),
+    ("missing_log", "NOT has_log"),
+    ("bad_encoding", "bad_encoding"),
+    ("missing_ltype", "missing_ltype"),
+    ("bad_json", "bad_json"),
+    ("missing_itime", "missing_itime"),
+    ("missing_appkey", "appkey IS NULL OR appkey = '-'"),
+    ("unknown_appkey", "NOT coalesce(known, false)"),
+)
 
 
 def reason_column() -> F.Column:
@@ -134,14 +144,4 @@ def reason_column() -> F.Column:
 
     Needs the parse columns and ``known`` (the appkey has enabled fields in the spec).
     """
-    appkey = F.col("appkey")
-    return (F.when(~F.col("matched"), "no_match")
-            .when(F.col("bad_param"), "bad_param")
-            .when(F.col("bad_ip"), "bad_ip")
-            .when(~F.col("has_log"), "missing_log")
-            .when(F.col("bad_encoding"), "bad_encoding")
-            .when(F.col("missing_ltype"), "missing_ltype")
-            .when(F.col("bad_json"), "bad_json")
-            .when(F.col("missing_itime"), "missing_itime")
-            .when(appkey.isNull() | (appkey == "-"), "missing_appkey")
-            .when(~F.coalesce(F.col("known"), F.lit(False)), "unknown_appkey"))
+    return col("CASE " + " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in REASON_CHECKS) + " END")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconflow.functions import dedupe_map_keys, parse_json_object
+from beaconflow.functions import col, dedupe_map_keys_sql, lit, parse_json_object_sql
 from beaconflow.operators.parse import POSITION
 
 # Device time in the one strict form analyses accept.
@@ -19,16 +19,12 @@ def with_payload_fields(df: DataFrame, names: list[str], prefix: str = "") -> Da
     The nested ``value`` object is parsed only for rows where some requested
     name is missing at top level, so most rows never parse it.
     """
-    top = F.col("top")
-    missing = None
-    for n in names:
-        cond = F.try_element_at(top, F.lit(n)).isNull()
-        missing = cond if missing is None else (missing | cond)
-    out = df.withColumn("__nested_raw", F.when(missing, parse_json_object(top["value"])))
-    out = out.withColumn("__nested", dedupe_map_keys(F.col("__nested_raw")))
+    missing = " OR ".join(f"try_element_at(top, {lit(n)}) IS NULL" for n in names)
+    nested = parse_json_object_sql("top['value']")
+    out = df.withColumn("__nested_raw", col(f"CASE WHEN {missing} THEN {nested} END"))
+    out = out.withColumn("__nested", col(dedupe_map_keys_sql("__nested_raw")))
     out = out.withColumns({
-        prefix + n: F.coalesce(F.try_element_at(top, F.lit(n)),
-                               F.try_element_at(F.col("__nested"), F.lit(n)))
+        prefix + n: col(f"coalesce(try_element_at(top, {lit(n)}), try_element_at(__nested, {lit(n)}))")
         for n in names})
     return out.drop("__nested_raw", "__nested")
 

@@ -77,7 +77,7 @@ def payload_key_discovery(spark: SparkSession, data_dir: str, key: str = DEFAULT
                          .select(*POSITION, "appkey", "top"))
     from beaconflow.functions import with_json_object
 
-    p = with_json_object(p, "nested", F.col("top")["value"])
+    p = with_json_object(p, "nested", "top['value']")
     levels = F.array(
         F.struct(F.lit("top").alias("level"), F.map_keys("top").alias("keys")),
         F.struct(F.lit("value").alias("level"),

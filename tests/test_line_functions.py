@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from beaconflow.functions import (
     deobfuscate,
+    deobfuscate_sql,
     ip_octets_to_number,
     param_value,
     params_valid,
@@ -13,13 +14,14 @@ from beaconflow.functions import (
     resolve_field,
     time_parts,
     url_decode,
+    url_decode_sql,
     with_json_object,
 )
 
 
 def _one(spark, values, fn, schema="s string"):
     df = spark.createDataFrame([(v,) for v in values], schema)
-    return [r[0] for r in df.select(fn(F.col("s"))).collect()]
+    return [r[0] for r in df.select(fn("s")).collect()]
 
 
 def test_request_needs_leading_ip(spark):
@@ -31,8 +33,8 @@ def test_request_needs_leading_ip(spark):
         None,
     ]
     df = spark.createDataFrame([(v,) for v in lines], "line string")
-    df = df.withColumn("j", request_joined(F.col("line")))
-    m, ip, q = request_split(F.col("line"), F.col("j"))
+    df = df.withColumn("j", request_joined("line"))
+    m, ip, q = request_split("line", "j")
     got = [tuple(r) for r in df.select(m, ip, q).collect()]
     assert got == [(True, "1.2.3.4", "a=1"), (False, None, None), (True, "1.2.3.4", "q=2"),
                    (False, None, None), (False, None, None)]
@@ -43,8 +45,8 @@ def test_params_validity_and_last_wins(spark):
              "a": (False, None), "a=": (False, None), "a==": (False, None), "a=1&&b=2": (False, None),
              "": (False, None), "&&&": (False, None), "=x&a=3": (True, "3"), "xa=1&b=2": (True, None),
              "b=1&a=2&": (True, "2"), "a=1&b": (False, None), "a.b=1&a=4": (True, "4")}
-    df = spark.createDataFrame([(k,) for k in cases], "q string").withColumn("p", strip_query(F.col("q")))
-    rows = df.select("q", params_valid(F.col("p")).alias("ok"), param_value(F.col("p"), "a").alias("a")).collect()
+    df = spark.createDataFrame([(k,) for k in cases], "q string").withColumn("p", strip_query("q"))
+    rows = df.select("q", params_valid("p").alias("ok"), param_value("p", "a").alias("a")).collect()
     for r in rows:
         ok, a = cases[r["q"]]
         assert r["ok"] == ok, r
@@ -59,19 +61,19 @@ def test_url_decode_and_bad_escape(spark):
 def test_substitution_vectors(spark):
     got = _one(spark, ["DBDH-CC-BD%20BJLCGLBK", "%7B_cynl%22vq_L_-_%7D", "9vgr%20TVK", "%E4%B8%AD",
                        "DBCH-CB-EC%20CILBELBH", "%7B_hfre%22vq_L_-_%7D", "V%3DT%3D%205TI"],
-               lambda c: deobfuscate(url_decode(c)))
+               lambda c: deobfuscate(url_decode_sql(c)))
     assert got == ["2026-11-02 08:15:09", '{"play_id":"-"}', "Kite TV9", "中",
                    "2016-10-31 17:03:06", '{"user_id":"-"}', "VOTO GT7"]
 
 
 def test_substitution_is_its_own_inverse(spark):
     text = 'printable !"#$%&()*+,-./0123456789:;<=>?@AZ[\\]^_`az{|}~ 中文'
-    assert _one(spark, [text], lambda c: deobfuscate(deobfuscate(c))) == [text]
+    assert _one(spark, [text], lambda c: deobfuscate(deobfuscate_sql(c))) == [text]
 
 
 def test_json_object_map(spark):
     texts = ['{"a":"1","a":"2"}', "{bad", "[1]", ' {"x":1.50, n:3, "nul":null} ', '{"a":1} trailing', ""]
-    df = with_json_object(spark.createDataFrame([(t,) for t in texts], "s string"), "m", F.col("s"))
+    df = with_json_object(spark.createDataFrame([(t,) for t in texts], "s string"), "m", "s")
     got = [r["m"] for r in df.collect()]
     assert got[0] == {"a": "2"}
     assert got[1] is None and got[2] is None and got[4] is None and got[5] is None
@@ -82,16 +84,16 @@ def test_resolve_field_two_levels(spark):
     # Made-up payloads for the lookup rules.
     payloads = ['{"k":"-","value":{"k":"2"}}', '{"k":"","value":{"k":"2"}}', '{"k":null,"value":{"k":"2"}}',
                 '{"value":"{\\"k\\":\\"2\\"}"}', '{"value":"text"}', '{"K":"1"}']
-    df = with_json_object(spark.createDataFrame([(p,) for p in payloads], "s string"), "top", F.col("s"))
-    df = with_json_object(df, "nested", F.col("top")["value"])
-    got = [r[0] for r in df.select(F.coalesce(resolve_field(F.col("top"), F.col("nested"), "k"), F.lit("-"))).collect()]
+    df = with_json_object(spark.createDataFrame([(p,) for p in payloads], "s string"), "top", "s")
+    df = with_json_object(df, "nested", "top['value']")
+    got = [r[0] for r in df.select(F.coalesce(resolve_field("top", "nested", "k"), F.lit("-"))).collect()]
     assert got == ["-", "", "2", "2", "-", "-"]
 
 
 def test_time_parts(spark):
     df = spark.createDataFrame([("2018-09-16 03:04:36",), ("2018-09-16 13:",), ("2018-09-16T13:34:36",), ("",)],
                                "s string")
-    dt, h, m = time_parts(F.col("s"))
+    dt, h, m = time_parts("s")
     assert [tuple(r) for r in df.select(dt, h, m).collect()] == [
         ("2018-09-16", "03", "04"), ("2018-09-16", "13", "-"), ("2018-09-16T13:34:36", "-", "-"), ("", "-", "-")]
 
@@ -99,6 +101,6 @@ def test_time_parts(spark):
 def test_ip_to_number(spark):
     df = spark.createDataFrame([("123.126.114.194",), ("255.255.255.255",), ("1.1.1.256",),
                                 ("1.1.1.99999999999999999999",), ("100.64.3.7",)], "s string")
-    n, bad = ip_octets_to_number(F.col("s"))
+    n, bad = ip_octets_to_number("s")
     assert [tuple(r) for r in df.select(n, bad).collect()] == [
         (2071884482, False), (4294967295, False), (16843008, False), (None, True), (1681916679, False)]
