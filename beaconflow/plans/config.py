@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,7 @@ from beaconflow.plans.common import DEFAULT_KEY
 from beaconflow.sources import config as job_cfg
 from beaconflow.sources.tables import read_table
 
-# The moment the field-change history starts to matter by default: the end of the span.
-import datetime as _dt
-
+# The default moment at which specs are rebuilt from the change history: the end of the span.
 DEFAULT_SPEC_TIME = _dt.datetime(2026, 11, 9, 0, 0)
 
 

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from beaconflow.operators.geo import scan_ranges
 from beaconflow.sinks import tables as sinks
