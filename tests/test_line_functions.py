@@ -25,6 +25,7 @@ def _one(spark, values, fn, schema="s string"):
 
 
 def test_request_needs_leading_ip(spark):
+    # Made-up access-log lines for the test, some deliberately malformed.
     lines = [
         '1.2.3.4 - - [x] "GET /logger.php?a=1 HTTP/1.1" 200',
         'x 1.2.3.4 - - [x] "GET /logger.php?a=1 HTTP/1.1" 200',
@@ -41,6 +42,7 @@ def test_request_needs_leading_ip(spark):
 
 
 def test_params_validity_and_last_wins(spark):
+    # Made-up query strings, several deliberately malformed.
     cases = {"a=1&a=2": (True, "2"), "a=1=2": (True, "1"), "a==b": (True, ""), "a=1&&": (True, "1"),
              "a": (False, None), "a=": (False, None), "a==": (False, None), "a=1&&b=2": (False, None),
              "": (False, None), "&&&": (False, None), "=x&a=3": (True, "3"), "xa=1&b=2": (True, None),
@@ -55,6 +57,7 @@ def test_params_validity_and_last_wins(spark):
 
 
 def test_url_decode_and_bad_escape(spark):
+    # Made-up encoded text, including deliberately bad escapes.
     assert _one(spark, ["a+b%20c", "%zz", "%E4%B8%AD", "%+1", "%2"], url_decode) == ["a b c", None, "中", None, None]
 
 
@@ -72,6 +75,7 @@ def test_substitution_is_its_own_inverse(spark):
 
 
 def test_json_object_map(spark):
+    # Made-up payload texts, including deliberately broken JSON.
     texts = ['{"a":"1","a":"2"}', "{bad", "[1]", ' {"x":1.50, n:3, "nul":null} ', '{"a":1} trailing', ""]
     df = with_json_object(spark.createDataFrame([(t,) for t in texts], "s string"), "m", "s")
     got = [r["m"] for r in df.collect()]
@@ -99,6 +103,7 @@ def test_time_parts(spark):
 
 
 def test_ip_to_number(spark):
+    # Made-up addresses, one with a deliberately overflowing octet.
     df = spark.createDataFrame([("123.126.114.194",), ("255.255.255.255",), ("1.1.1.256",),
                                 ("1.1.1.99999999999999999999",), ("100.64.3.7",)], "s string")
     n, bad = ip_octets_to_number("s")

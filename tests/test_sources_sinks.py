@@ -15,6 +15,7 @@ from beaconflow.sources.ranges import read_ip_ranges_tsv
 def test_range_file(spark):
     folder = tempfile.mkdtemp(prefix="ranges-")
     path = os.path.join(folder, "ranges.tsv")
+    # A made-up range file with an empty line and a deliberately bad bound.
     with open(path, "w") as fh:
         fh.write('CN\t"Bei\tjing"\t-\tisp\t100\t200\n'.replace('"Bei\tjing"', '"Beijing"'))
         fh.write("\n")

@@ -14,6 +14,7 @@ RANGE_SCHEMA = "country string, province string, city string, isp string, ip_sta
 
 
 def test_range_join_bounds_and_ambiguity(spark):
+    # Made-up ranges for the test, with deliberate repeats, overlaps and malformed rows.
     ranges = spark.createDataFrame([
         ("c1", "p1", "x", None, 3546428672, 3546428679),
         ("c2", "p2", "y", "i2", 100, 200), ("c3", "p3", "z", "i3", 150, 300),
@@ -55,6 +56,7 @@ def test_field_spec_turns(spark):
 
 
 def test_job_config_rows(spark):
+    # Made-up job configuration rows, some deliberately faulty.
     cfg = spark.createDataFrame([
         ("one", " t2 , t2,t1,", "sdk_v3", "g", "db"), ("two", "t", "sdk_v3", "g", "db"),
         ("two", "t", "sdk_v3", "g", "db"), ("odd", "t", "nope", "g", None),
