@@ -48,7 +48,7 @@ def classify_lines(lines: DataFrame, spec: DataFrame, version_of=None) -> DataFr
     With ``version_of`` (a function of the arrival time column), ``spec`` holds
     several versions and each line uses the one in force when it arrived.
     """
-    parsed = parse_lines(lines, fenced=False)
+    parsed = parse_lines(lines, keep_payload=False)
     if version_of is None:
         return attach_spec(parsed, spec).withColumn("reason", reason_column())
     parsed = parsed.withColumn("spec_version", version_of(F.col("arrival_ts")))

@@ -103,19 +103,22 @@ def with_payload(df: DataFrame) -> DataFrame:
                       "missing_itime": f"{ready} AND top IS NOT NULL AND top['itime'] IS NULL"})
 
 
-def parse_lines(lines: DataFrame, endpoint: str = DEFAULT_ENDPOINT, fenced: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, endpoint: str = DEFAULT_ENDPOINT, keep_payload: bool = True) -> DataFrame:
     """All parsing stages of the job over ``lines`` (topic, partition, offset, arrival_ts, line).
 
-    The result keeps every input row and column. With ``fenced`` (the default)
-    it ends in a projection fence, for callers that filter the parsed columns
-    directly. Callers that first join the spec (classification) pass
-    ``fenced=False``: the filter on the reason then sits above the join and
-    Catalyst does not copy the parse into it, so the fence's copy is saved.
+    The result keeps every input row and ends in a projection fence, so filters
+    written later on parsed columns are never pushed into the parse (Catalyst
+    would copy each aliased expression into the predicate, multiplying the
+    parse and, over this many stages, the size of the plan itself). The decoded
+    ``payload`` text is carried through the fence only when ``keep_payload`` is
+    set; the parsed ``top`` map holds what later stages need.
     """
     staged = (lines.transform(with_request, endpoint).transform(with_params)
               .transform(with_ip_number).transform(with_decoded).transform(with_payload))
     staged = staged.drop("query", "log", "ltype_raw", "dec_log", "dec_ltype")
-    return fence(staged) if fenced else staged
+    if not keep_payload:
+        staged = staged.drop("payload")
+    return fence(staged)
 
 
 def with_time_parts(df: DataFrame) -> DataFrame:

@@ -244,3 +244,43 @@ def unmatched_ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.concat_ws(".", F.shiftright(low, 8).cast("string"), low.bitwiseAND(255).cast("string"),
                        F.lit("0"), F.lit("0/16"))
     return agg.select("prefix", text.alias("prefix_text"), "lines", "distinct_ips")
+
+
+def app_version_adoption(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
+    """Distinct devices per app, device date and reported app version (``ver``), with
+    each version's share of the app's devices that day, to follow a rollout.
+
+    A device reporting two versions on one day counts for both; ``ver`` missing is '-'.
+    """
+    acc = _accepted(spark, data_dir, key, fields=("uuid", "ver"), dedupe=False)
+    pairs = acc.select("appkey", "dt", F.coalesce("ver", F.lit("-")).alias("ver"),
+                       valid_id(F.col("uuid")).alias("uuid")).where(F.col("uuid").isNotNull())
+    per_ver = pairs.groupBy("appkey", "dt", "ver").agg(F.countDistinct("uuid").alias("devices"))
+    per_day = pairs.groupBy("appkey", "dt").agg(F.countDistinct("uuid").alias("day_devices"))
+    return per_ver.join(per_day, ["appkey", "dt"]).select(
+        "appkey", "dt", "ver", "devices", (F.col("devices") / F.col("day_devices")).alias("share"))
+
+
+# A device whose typical clock offset exceeds this many seconds is flagged.
+CLOCK_SUSPECT_S = 86_400
+
+
+def device_clock_skew(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Per device: how far its clock (strict ``itime``) is from the broker's arrival time.
+
+    ``offset_s`` is arrival minus device time in whole seconds (late uploads are
+    positive, clocks ahead negative). Minimum and maximum are exact; the median is
+    estimated (rank error 1/``accuracy``) so a flooding device never gathers all its
+    offsets in one place. ``clock_suspect`` flags a median beyond one day either way.
+    """
+    acc = _accepted(spark, data_dir, key)
+    ts = strict_time(F.col("itime"))
+    off = (F.unix_timestamp(F.col("arrival_ts").cast("timestamp")) - F.unix_timestamp(ts.cast("timestamp")))
+    rec = acc.select(valid_id(F.col("uuid")).alias("uuid"), off.cast("bigint").alias("offset_s")).where(
+        F.col("uuid").isNotNull() & F.col("offset_s").isNotNull())
+    agg = rec.groupBy("uuid").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("offset_s").alias("min_offset_s"),
+        F.max("offset_s").alias("max_offset_s"),
+        F.percentile_approx("offset_s", 0.5, accuracy).alias("median_offset_s"))
+    return agg.withColumn("clock_suspect", F.abs(F.col("median_offset_s")) > CLOCK_SUSPECT_S)

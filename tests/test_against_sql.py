@@ -53,6 +53,7 @@ CASES = {
     "device_dimension_upsert": analytics.device_dimension_upsert,
     "replay_offset_range": cleaning.replay_offset_range,
     "idempotent_batch_write": jobs.idempotent_batch_write,
+    "app_version_adoption": analytics.app_version_adoption,
 }
 
 

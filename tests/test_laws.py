@@ -236,3 +236,25 @@ def test_reload_keeps_rows_of_unchanged_specs(spark, sf01):
     from tests.helpers import as_multiset
 
     assert as_multiset([tuple(r) for r in reloaded.collect()]) == as_multiset([tuple(r) for r in batch.collect()])
+
+
+def test_device_clock_skew_against_exact(spark, sf01):
+    import math
+
+    from beaconflow.operators.records import one_per_position, strict_time, valid_id, with_payload_fields
+
+    got = {r.uuid: r for r in analytics.device_clock_skew(spark, sf01).collect()}
+    acc = one_per_position(with_payload_fields(classified_lines(spark, sf01).where(F.col("reason").isNull()), ["uuid"]))
+    rows = acc.select(valid_id(F.col("uuid")).alias("u"), strict_time(F.col("itime")).alias("t"), "arrival_ts").where(
+        F.col("u").isNotNull() & F.col("t").isNotNull()).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.u, []).append(math.floor(r.arrival_ts.timestamp()) - int(r.t.timestamp()))
+    assert set(got) == set(by)
+    for u, xs in by.items():
+        xs.sort()
+        g = got[u]
+        assert (g.n_records, g.min_offset_s, g.max_offset_s) == (len(xs), xs[0], xs[-1])
+        ranks = [i + 1 for i, x in enumerate(xs) if x == g.median_offset_s]
+        assert ranks and min(abs(k - math.ceil(0.5 * len(xs))) for k in ranks) <= max(1, 0.01 * len(xs))
+        assert g.clock_suspect == (abs(g.median_offset_s) > analytics.CLOCK_SUSPECT_S)

@@ -32,3 +32,14 @@ def test_analytics_parse_once(spark, sf01):
         text = _optimized_text(spark, fn(spark, sf01))
         assert text.count("from_json(") == 2, (fn.__name__, text.count("from_json("))
         assert text.count("UrlCodec") == 2, fn.__name__
+
+
+def test_filters_on_parsed_columns_stay_above_the_parse(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from beaconflow.plans.common import classified_lines
+
+    df = classified_lines(spark, sf01).where(F.col("top")["uuid"].isNotNull() & (F.col("itime") != ""))
+    text = _optimized_text(spark, df)
+    assert text.count("from_json(") == 1
+    assert df.count() >= 0
