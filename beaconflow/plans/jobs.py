@@ -468,46 +468,40 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
                                  interval_s: int = 180) -> DataFrame:
     """Stream cleaned rows under reloading specs into per-app tables whose columns grow.
 
-    Before a batch's rows are written, every field of the spec versions in force
-    is added to its app table (as an empty, schema-only write); columns are never
-    dropped, and rows of older specs read null in newer columns. Returns the
-    non-null count of every column of every table.
+    Each app table's columns are every field of the spec versions its rows used, in
+    order of first appearance and then by turn; columns are never dropped. Each
+    batch writes one file set per app with all columns known so far, taking every
+    value by name from the row's own spec, so columns outside a row's spec are
+    null and older files read null in newer columns (schemas merge on read).
+    Returns the non-null count of every column of every table.
     """
     spec, version_of = _versioned(spark, data_dir, key, interval_s)
     job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
     ranges = read_table(spark, data_dir, "ip_ranges")
     run = new_run_dir(spark, "evolve")
-    spec_rows = spec.collect()
+    names_of = {(r["appkey"], r["version"]): [f["field"] for f in r["fields"]] for r in spec.collect()}
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
         classified = classify_lines(spread(batch), spec, version_of)
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
-            present = cleaned.select("appkey", "spec_version").distinct().collect()
+            present = sorted(tuple(r) for r in cleaned.select("appkey", "spec_version").distinct().collect())
             writes = []
-            for appkey, version in sorted(present, key=lambda r: (r[0], r[1])):
-                names = next([f["field"] for f in r["fields"]] for r in spec_rows
-                             if r["appkey"] == appkey and r["version"] == version)
+            for appkey in sorted({a for a, _ in present}):
                 table = sinks.table_name(job.table_name, appkey)
                 known = columns.setdefault(table, [])
-                new = [n for n, _ in sinks.missing_columns(names, known)]
-                if new:
-                    known.extend(new)
-                    sinks.add_missing_columns(spark, f"{run}/tables/{table}/_schema", known)
-                writes.append((appkey, version, names, table))
-
-            def write(item):
-                appkey, version, names, table = item
-                rows = cleaned.where((F.col("appkey") == appkey) & (F.col("spec_version") == F.lit(version)))
-                rows = rows.select(*[F.col("values")[i].alias(n) for i, n in enumerate(names)])
-                sinks.write_batch(rows, f"{run}/tables/{table}/data/v={int(version.timestamp())}", batch_id)
-
-            # Columns are added first, in order; the row writes are independent jobs.
+                for _, version in (p for p in present if p[0] == appkey):
+                    known.extend(n for n, _ in sinks.missing_columns(names_of[(appkey, version)], known))
+                by_name = F.map_from_arrays("names", "values")
+                rows = cleaned.where(F.col("appkey") == appkey).select(
+                    *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in known])
+                writes.append((rows, f"{run}/tables/{table}"))
+
             from concurrent.futures import ThreadPoolExecutor
 
             with ThreadPoolExecutor(max_workers=8) as pool:
-                list(pool.map(write, writes))
+                list(pool.map(lambda w: sinks.write_batch(w[0], w[1], batch_id), writes))
         finally:
             cleaned.unpersist()
 
@@ -516,8 +510,7 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     q.awaitTermination()
     frames = []
     for table, cols in sorted(columns.items()):
-        df = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(
-            f"{run}/tables/{table}")
+        df = sinks.read_table_dir(spark, f"{run}/tables/{table}")
         frames.append(df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").isNotNull().cast("int").alias("v"))
             for c in cols])).alias("c")).groupBy("c.column_name").agg(F.sum("c.v").cast("bigint").alias("non_null"))

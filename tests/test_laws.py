@@ -258,3 +258,10 @@ def test_device_clock_skew_against_exact(spark, sf01):
         ranks = [i + 1 for i, x in enumerate(xs) if x == g.median_offset_s]
         assert ranks and min(abs(k - math.ceil(0.5 * len(xs))) for k in ranks) <= max(1, 0.01 * len(xs))
         assert g.clock_suspect == (abs(g.median_offset_s) > analytics.CLOCK_SUSPECT_S)
+
+
+def test_evolving_tables_hold_each_rows_own_fields(spark, sf01):
+    got = {(r.table_name, r.column_name): r.non_null for r in jobs.stream_with_schema_evolution(spark, sf01).collect()}
+    rows = jobs.reload_specs(spark, sf01).select("appkey", F.explode("names").alias("name"))
+    want = {(f"box_stat.{r.appkey}_stat", r.name): r["count"] for r in rows.groupBy("appkey", "name").count().collect()}
+    assert got == want
