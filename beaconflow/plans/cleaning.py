@@ -148,20 +148,40 @@ def replay_offset_range(spark: SparkSession, data_dir: str, topic: str = "devlog
     return accepted.unionByName(rejected)
 
 
-def reprocess_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, as_of=None) -> DataFrame:
-    """Rejected lines re-run under the spec as of ``as_of``: still rejected, or newly accepted."""
+def reprocess_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, as_of=None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Rejected lines re-run under the spec as of ``as_of``: still rejected, or newly accepted.
+
+    The outcome is written once; from it, newly accepted rows are appended to their
+    app tables and the rejects table is replaced by the rows still rejected (below
+    ``out_dir`` or a fresh run folder). Returns the written outcome.
+    """
     from beaconflow.operators.clean import classify_lines, clean_lines
     from beaconflow.operators.specs import spec_snapshot, valid_spec
     from beaconflow.plans.config import DEFAULT_SPEC_TIME, field_specs_as_of
+    from beaconflow.session import new_run_dir
+    from beaconflow.sinks import tables as sinks
+    from beaconflow.sources.config import load_job_config
 
+    db = load_job_config(read_table(spark, data_dir, "job_config"), key).table_name
+    run = out_dir or new_run_dir(spark, "reprocess")
     old = classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
     new_spec = spec_snapshot(valid_spec(field_specs_as_of(spark, data_dir, key, as_of or DEFAULT_SPEC_TIME)))
     lines = old.select(*POSITION, "arrival_ts", "line", F.col("reason").alias("old_reason"))
     again = classify_lines(lines, new_spec).withColumnRenamed("reason", "new_reason")
     ranges = read_table(spark, data_dir, "ip_ranges")
     accepted = clean_lines(again.withColumn("reason", F.col("new_reason")), ranges).select(
-        *POSITION, "appkey", "old_reason", "new_reason", "names", "values")
+        *POSITION, "appkey", "old_reason", "new_reason", "names", "values", "arrival_ts", "line")
     still = again.where(F.col("new_reason").isNotNull()).select(
         *POSITION, "appkey", "old_reason", "new_reason",
-        F.lit(None).cast("array<string>").alias("names"), F.lit(None).cast("array<string>").alias("values"))
-    return accepted.unionByName(still)
+        F.lit(None).cast("array<string>").alias("names"), F.lit(None).cast("array<string>").alias("values"),
+        "arrival_ts", "line")
+    outcome_path = f"{run}/outcome"
+    accepted.unionByName(still).write.mode("overwrite").parquet(outcome_path)
+    outcome = spark.read.parquet(outcome_path)
+    now_accepted = outcome.where(F.col("new_reason").isNull())
+    sinks.route_by_appkey(now_accepted, new_spec, f"{run}/tables", db, "reprocess")
+    rejects = outcome.where(F.col("new_reason").isNotNull()).select(
+        *POSITION, "arrival_ts", "line", F.col("new_reason").alias("reason"))
+    rejects.write.mode("overwrite").parquet(f"{run}/tables/{sinks.REJECTS_TABLE.format(db=db)}")
+    return outcome.select(*POSITION, "appkey", "old_reason", "new_reason", "names", "values")

@@ -444,15 +444,23 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     Returns the accepted rows written by the stream.
     """
     spec, version_of = _versioned(spark, data_dir, key, interval_s)
+    job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
     ranges = read_table(spark, data_dir, "ip_ranges")
     run = new_run_dir(spark, "reload")
     out = f"{run}/rows"
+    columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
         classified = classify_lines(spread(batch), spec, version_of).persist()
         try:
-            rows = clean_lines(classified, ranges).select(*POSITION, "appkey", "names", "values")
-            sinks.write_batch(rows, out, batch_id)
+            rows = clean_lines(classified, ranges).select(
+                *POSITION, "appkey", "spec_version", "names", "values").persist()
+            try:
+                sinks.write_batch(rows.drop("spec_version"), out, batch_id)
+                # New appkeys get new tables; existing tables gain the new fields.
+                sinks.write_apps_by_name(rows, f"{run}/tables", job.table_name, batch_id, columns)
+            finally:
+                rows.unpersist()
             rej = classified.where(F.col("reason").isNotNull()).select(*POSITION, "appkey", "reason")
             sinks.write_batch(rej, f"{run}/rejects", batch_id)
         finally:
@@ -479,29 +487,13 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
     ranges = read_table(spark, data_dir, "ip_ranges")
     run = new_run_dir(spark, "evolve")
-    names_of = {(r["appkey"], r["version"]): [f["field"] for f in r["fields"]] for r in spec.collect()}
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
         classified = classify_lines(spread(batch), spec, version_of)
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
-            present = sorted(tuple(r) for r in cleaned.select("appkey", "spec_version").distinct().collect())
-            writes = []
-            for appkey in sorted({a for a, _ in present}):
-                table = sinks.table_name(job.table_name, appkey)
-                known = columns.setdefault(table, [])
-                for _, version in (p for p in present if p[0] == appkey):
-                    known.extend(n for n, _ in sinks.missing_columns(names_of[(appkey, version)], known))
-                by_name = F.map_from_arrays("names", "values")
-                rows = cleaned.where(F.col("appkey") == appkey).select(
-                    *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in known])
-                writes.append((rows, f"{run}/tables/{table}"))
-
-            from concurrent.futures import ThreadPoolExecutor
-
-            with ThreadPoolExecutor(max_workers=8) as pool:
-                list(pool.map(lambda w: sinks.write_batch(w[0], w[1], batch_id), writes))
+            sinks.write_apps_by_name(cleaned, f"{run}/tables", job.table_name, batch_id, columns)
         finally:
             cleaned.unpersist()
 

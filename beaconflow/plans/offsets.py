@@ -17,6 +17,7 @@ from beaconflow.plans.common import (
     DEFAULT_MAX_AGE_S,
     classified_lines,
 )
+from beaconflow.session import new_run_dir
 from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table
 
 DEFAULT_RESUME_TOPICS = ("devlog_main", "devlog_media")
@@ -58,20 +59,31 @@ def resume_with_fallback(spark: SparkSession, data_dir: str, group: str = DEFAUL
                                read_table(spark, data_dir, "offset_ledger"), group, as_of, max_age_s)
 
 
+def _rewrite(spark: SparkSession, df: DataFrame, purpose: str, out_dir: str | None) -> DataFrame:
+    """Write ``df`` as the new version of a small state table and read it back."""
+    path = out_dir or f"{new_run_dir(spark, purpose)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def sync_offsets(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
-                 as_of=DEFAULT_AS_OF, max_age_s: int = DEFAULT_MAX_AGE_S) -> DataFrame:
-    """The durable ledger after copying the group's fresh cache offsets onto it."""
-    return off.sync_offsets(read_table(spark, data_dir, "offset_ledger"),
-                            read_table(spark, data_dir, "offset_cache"), group, as_of, max_age_s)
+                 as_of=DEFAULT_AS_OF, max_age_s: int = DEFAULT_MAX_AGE_S, out_dir: str | None = None) -> DataFrame:
+    """The durable ledger after copying the group's fresh cache offsets onto it,
+    written as the ledger's new version (below ``out_dir`` or a fresh run folder)."""
+    synced = off.sync_offsets(read_table(spark, data_dir, "offset_ledger"),
+                              read_table(spark, data_dir, "offset_cache"), group, as_of, max_age_s)
+    return _rewrite(spark, synced, "sync_offsets", out_dir)
 
 
 def expire_cached_offsets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                          max_age_s: int = DEFAULT_MAX_AGE_S) -> DataFrame:
-    """The fast cache without entries older than the maximum age."""
+                          max_age_s: int = DEFAULT_MAX_AGE_S, out_dir: str | None = None) -> DataFrame:
+    """The fast cache without entries older than the maximum age, written as the
+    cache's new version (below ``out_dir`` or a fresh run folder)."""
     cache = read_table(spark, data_dir, "offset_cache")
     cutoff = as_of - _dt.timedelta(seconds=max_age_s)
-    return cache.where(F.col("updated_at") >= F.lit(cutoff).cast("timestamp_ntz")).select(
+    kept = cache.where(F.col("updated_at") >= F.lit(cutoff).cast("timestamp_ntz")).select(
         *off.LEDGER_KEY, "offset", "updated_at")
+    return _rewrite(spark, kept, "expire_cache", out_dir)
 
 
 def partition_counts(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:

@@ -60,6 +60,39 @@ def route_by_appkey(cleaned: DataFrame, spec: DataFrame, out_dir: str, db: str,
     return [(name, names) for name, _, names in todo]
 
 
+def write_apps_by_name(cleaned: DataFrame, out_dir: str, db: str, batch_id, columns: dict[str, list[str]],
+                       template: str = DEFAULT_TEMPLATE, max_parallel: int = 8) -> list[str]:
+    """Write each appkey's rows of ``cleaned`` (``appkey, names, values``) to its table,
+    taking values by name, for rows whose specs differ (reloaded specs).
+
+    ``columns`` holds each table's columns so far and is extended in place: new
+    names are appended in first-seen order (by ``spec_version`` when the rows
+    carry it; each row's ``names`` keep turn order),
+    none are dropped, and a row's fields outside its own spec are null. Returns
+    the tables written.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    order = F.col("spec_version") if "spec_version" in cleaned.columns else F.lit(0)
+    seen = cleaned.select("appkey", "names", order.alias("__order")).distinct().collect()
+    by_app: dict[str, list[list[str]]] = {}
+    for r in sorted(seen, key=lambda r: (r["appkey"], r["__order"], r["names"])):
+        by_app.setdefault(r["appkey"], []).append(list(r["names"]))
+    writes = []
+    for appkey, name_lists in sorted(by_app.items()):
+        name = table_name(db, appkey, template)
+        known = columns.setdefault(name, [])
+        for names in name_lists:
+            known.extend(n for n, _ in missing_columns(names, known))
+        values = F.map_from_arrays("names", "values")
+        rows = cleaned.where(F.col("appkey") == appkey).select(
+            *[F.try_element_at(values, F.lit(c)).alias(c) for c in known])
+        writes.append((rows, f"{out_dir}/{name}", name))
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        list(pool.map(lambda w: write_batch(w[0], w[1], batch_id), writes))
+    return [w[2] for w in writes]
+
+
 def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
     """Read a written table, merging the schemas of batches written under older specs."""
     return spark.read.option("mergeSchema", "true").parquet(path)
