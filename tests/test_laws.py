@@ -265,3 +265,21 @@ def test_evolving_tables_hold_each_rows_own_fields(spark, sf01):
     rows = jobs.reload_specs(spark, sf01).select("appkey", F.explode("names").alias("name"))
     want = {(f"box_stat.{r.appkey}_stat", r.name): r["count"] for r in rows.groupBy("appkey", "name").count().collect()}
     assert got == want
+
+
+def test_reprocessed_rows_equal_cleaning_under_new_spec(spark, sf01):
+    from beaconflow.operators.clean import clean_logs as clean_table
+    from beaconflow.operators.specs import spec_snapshot, valid_spec
+    from beaconflow.plans.config import field_specs_as_of
+    from beaconflow.sources.tables import read_log_lines, read_table
+    from tests.helpers import as_multiset
+
+    out = cleaning.reprocess_rejects(spark, sf01)
+    assert out.where(F.col("old_reason") != "unknown_appkey").where(F.col("new_reason").isNull()).count() == 0
+    accepted = out.where(F.col("new_reason").isNull())
+    new_spec = spec_snapshot(valid_spec(field_specs_as_of(spark, sf01)))
+    batch = clean_table(read_log_lines(spark, sf01), read_table(spark, sf01, "ip_ranges"), new_spec)
+    keys = accepted.select(*["topic", "partition", "offset"]).distinct()
+    want = batch.join(keys, ["topic", "partition", "offset"]).select("topic", "partition", "offset", "appkey", "names", "values")
+    got = accepted.select("topic", "partition", "offset", "appkey", "names", "values")
+    assert as_multiset([tuple(r) for r in got.collect()]) == as_multiset([tuple(r) for r in want.collect()])
