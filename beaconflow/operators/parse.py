@@ -36,7 +36,7 @@ def fence(df: DataFrame) -> DataFrame:
     ``inline(array(struct(...)))`` is a generator; Catalyst cannot push a filter
     on its output below it, so expensive expressions above stay single.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def _add(df: DataFrame, columns: dict[str, str]) -> DataFrame:
