@@ -115,6 +115,18 @@ def ingest_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DE
                                sync_every_s: float = 180.0) -> DataFrame:
     """The ingest job resuming from the fast cache (else the durable ledger), updating
     the cache after each batch and copying it onto the durable ledger periodically."""
+    sink, _, _ = run_with_cached_offsets(spark, data_dir, key, as_of, max_age_s, sync_every_s)
+    return sinks.table_counts(spark, sink.out_dir, list(sink.written))
+
+
+def run_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
+                            as_of=DEFAULT_AS_OF, max_age_s: int = DEFAULT_MAX_AGE_S,
+                            sync_every_s: float = 180.0):
+    """Run the cached-offset ingest; returns ``(sink, run_dir, durable_versions_dir)``.
+
+    The cache's state is ``current_cache(sink.cache_dir, seed)``; every sync writes
+    the whole durable ledger as a new version below ``durable_versions_dir``.
+    """
     import time
 
     job, specs, ranges = prepare_job(spark, data_dir, key)
@@ -140,7 +152,7 @@ def ingest_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DE
     sink.on_batch_done = sync
     _run(spark, lines, specs, ranges, sink, run)
     sync(force=True)
-    return sinks.table_counts(spark, sink.out_dir, list(sink.written))
+    return sink, run, f"{run}/durable"
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,

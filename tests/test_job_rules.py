@@ -59,3 +59,34 @@ def test_resume_flag_zero_reads_everything(spark, sf01):
     assert sum(counts.values()) == lines.count()
     resumed = {r.table_name: r.rows for r in jobs.ingest_with_durable_offsets(spark, sf01).collect()}
     assert sum(resumed.values()) < sum(counts.values())
+
+
+def test_cached_offsets_end_state(spark, sf01):
+    import datetime as dt
+
+    from beaconflow.operators.offsets import fallback_starts, sync_offsets
+    from beaconflow.streaming.ingest import current_cache
+
+    sink, run, durable_dir = jobs.run_with_cached_offsets(spark, sf01)
+    seed = spark.read.parquet(f"{sf01}/offset_cache.parquet")
+    cache = {(r.topic_name, r.partition_num): r.offset
+             for r in current_cache(spark, sink.cache_dir, seed).where(F.col("group_name") == "cg_box_rt").collect()}
+    starts = {(r.topic_name, r.partition_num): r.offset for r in fallback_starts(
+        seed, spark.read.parquet(f"{sf01}/offset_ledger.parquet"), "cg_box_rt", dt.datetime(2026, 11, 9), 86400).collect()}
+    lines = spark.read.parquet(f"{sf01}/log_lines.parquet").where(F.col("topic").isin("devlog_main", "devlog_media"))
+    read = {}
+    for r in lines.select("topic", "partition", "offset").collect():
+        if r.offset >= starts.get((r.topic, r.partition), -1):
+            read[(r.topic, r.partition)] = max(read.get((r.topic, r.partition), -1), r.offset + 1)
+    for part, end in read.items():
+        assert cache[part] == end
+    # The last durable version equals the sync of the final cache onto the ledger.
+    versions = sorted(p.name for p in __import__("pathlib").Path(durable_dir.replace("file:", "")).iterdir()
+                      if p.name.startswith("v="))
+    final = spark.read.parquet(f"{durable_dir}/{versions[-1]}")
+    now = dt.datetime.now() + dt.timedelta(seconds=1)
+    want = sync_offsets(spark.read.parquet(f"{sf01}/offset_ledger.parquet"),
+                        current_cache(spark, sink.cache_dir, seed), "cg_box_rt", now, 86400)
+    from tests.helpers import as_multiset
+
+    assert as_multiset([tuple(r) for r in final.collect()]) == as_multiset([tuple(r) for r in want.collect()])
