@@ -99,6 +99,13 @@ def ingest_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = D
                                 resume: int = 1) -> DataFrame:
     """The ingest job starting from the durable ledger (or the beginning), committing
     each batch's end offsets after its data writes."""
+    sink = run_with_durable_offsets(spark, data_dir, key, resume)
+    return sinks.table_counts(spark, sink.out_dir, list(sink.written))
+
+
+def run_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
+                             resume: int = 1) -> IngestSink:
+    """Run the durable-offset ingest and return its sink (tables and ledger folders)."""
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = new_run_dir(spark, "ingest_durable")
     lines = read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
@@ -107,7 +114,7 @@ def ingest_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = D
         lines = off.replay_from(lines, starts)
     sink = _ledger_sink(spark, data_dir, job, run)
     _run(spark, lines, specs, ranges, sink, run)
-    return sinks.table_counts(spark, sink.out_dir, list(sink.written))
+    return sink
 
 
 def ingest_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,

@@ -90,3 +90,17 @@ def test_cached_offsets_end_state(spark, sf01):
     from tests.helpers import as_multiset
 
     assert as_multiset([tuple(r) for r in final.collect()]) == as_multiset([tuple(r) for r in want.collect()])
+
+
+def test_durable_offsets_ledger_state(spark, sf01):
+    from beaconflow.operators.offsets import ledger_current_state
+    from beaconflow.plans.offsets import resume_from_offsets
+
+    sink = jobs.run_with_durable_offsets(spark, sf01)
+    state = {(r.topic_name, r.partition_num): r.offset
+             for r in ledger_current_state(spark.read.parquet(sink.ledger_dir)).collect()}
+    read = resume_from_offsets(spark, sf01).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("e"))
+    assert state == {(r.topic, r.partition): r.e for r in read.collect()}
+    next_seq = spark.read.parquet(f"{sf01}/offset_commits.parquet").where(F.col("group_name") == "cg_box_rt").agg(
+        F.max("commit_seq")).collect()[0][0] + 1
+    assert spark.read.parquet(sink.ledger_dir).agg(F.min("commit_seq")).collect()[0][0] == next_seq
