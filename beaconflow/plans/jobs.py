@@ -16,7 +16,7 @@ from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
 from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
-from beaconflow.operators.specs import field_specs, spec_snapshot, valid_spec
+from beaconflow.operators.specs import SPEC_MAX_APPKEYS, SPEC_SCHEMA, field_specs
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
 from beaconflow.session import new_run_dir
 from beaconflow.sinks import tables as sinks
@@ -57,9 +57,13 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
     config = read_table(spark, data_dir, "field_config")
 
     def loader():
-        specs = field_specs(config, key)
-        ok = specs.where(F.col("problem").isNotNull()).limit(1).count() == 0
-        return spec_snapshot(valid_spec(specs)), ok
+        # One pass over the configuration gives both the problem check and the snapshot.
+        rows = field_specs(config, key).limit(SPEC_MAX_APPKEYS + 1).collect()
+        if len(rows) > SPEC_MAX_APPKEYS:
+            raise JobRefused(f"field spec of {key!r} has more than {SPEC_MAX_APPKEYS} appkeys")
+        ok = all(r["problem"] is None for r in rows)
+        valid = [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]]) for r in rows if r["problem"] is None]
+        return spark.createDataFrame(valid, SPEC_SCHEMA), ok
 
     try:
         specs = SpecSource(loader)
