@@ -83,7 +83,8 @@ def _recipes(docs: DataFrame, digest) -> DataFrame:
 
 def _clashing_digests(docs: DataFrame, digest) -> DataFrame:
     """Digests that stand for more than one chunk."""
-    distinct = _recipes(docs, digest).select(F.inline("chunks")).distinct()
+    # The outer form spares a filter that would cut and hash every text a second time.
+    distinct = _recipes(docs, digest).select(F.inline_outer("chunks")).distinct()
     return distinct.groupBy("digest").count().where("count > 1").select("digest")
 
 
@@ -114,7 +115,7 @@ def exact_copies(docs: DataFrame, digest=md5_digest) -> DataFrame:
 
 def _recipes_without_clashes(recipes: DataFrame, clashes: DataFrame) -> DataFrame:
     rows = recipes.withColumn("__row", F.monotonically_increasing_id())
-    chunks = materialize(rows.select("__row", "doc_id", "text_sha256", F.posexplode("chunks").alias("n", "c"))
+    chunks = materialize(rows.select("__row", "doc_id", "text_sha256", F.posexplode_outer("chunks").alias("n", "c"))
                          .select("__row", "doc_id", "text_sha256", "n", "c.*"))
     named = chunks.join(clashes.withColumn("__clash", F.lit(True)), "digest", "left")
     name = F.when(F.col("__clash"), F.concat(F.lit(b"="), "bytes")).otherwise(F.concat(F.lit(b"#"), "digest"))

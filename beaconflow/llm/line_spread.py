@@ -22,7 +22,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """``site, doc_id, n, line`` of every line with a word, known by a 128-bit hash."""
     line = F.trim("line")
     key = lambda c: F.struct(F.xxhash64(c, F.lit(0)).alias("x"), F.xxhash64(c, F.lit(1)).alias("y"))
-    return (docs.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("n", "line"))
+    return (docs.select("doc_id", "site", F.posexplode_outer(F.split("text", "\n")).alias("n", "line"))
             .select("doc_id", "site", "n", key(line).alias("line"), line.alias("__words")).where("__words <> ''")
             .drop("__words"))
 

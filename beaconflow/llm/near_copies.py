@@ -120,7 +120,7 @@ def _branches(path: Column, tokens: Column) -> Column:
 def small_nodes(sets: DataFrame) -> DataFrame:
     """``path, doc_id`` of all nodes with 2 to ``NODE`` of the ``sets`` (``doc_id, tokens``)."""
     roots = F.flatten(F.array(*[_branches(F.lit(tree).cast("long"), F.col("tokens")) for tree in range(TREES)]))
-    entries, small = sets.select("doc_id", F.explode(roots).alias("path")), None
+    entries, small = sets.select("doc_id", F.explode_outer(roots).alias("path")), None
     for level in range(LEVELS):
         sizes = entries.groupBy("path").count().where("count > 1")
         entries = materialize(entries.join(sizes, "path"))
@@ -130,7 +130,7 @@ def small_nodes(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             return small
         if level + 1 < LEVELS:
-            entries = large.join(sets, "doc_id").select("doc_id", F.explode(_branches(F.col("path"), F.col("tokens"))).alias("path"))
+            entries = large.join(sets, "doc_id").select("doc_id", F.explode_outer(_branches(F.col("path"), F.col("tokens"))).alias("path"))
     return small.unionByName(_tight_nodes(large.select("path", "doc_id"), sets))
 
 
