@@ -31,8 +31,8 @@ PERCENT = 85
 SHINGLE = 3
 TREES = 12
 TOKENS = 64
-NODE = 512
-LEVELS = 16
+NODE = 2048
+LEVELS = 8
 # A pair is compared in full if this share of its minwise tokens agrees: four standard errors below PERCENT.
 SKETCH_SHARE = 0.67
 _RANDOM = np.random.default_rng(7)
@@ -202,21 +202,28 @@ def similar_sets(hashes: np.ndarray, ends: np.ndarray, percent: int = PERCENT) -
     count = len(ends)
     sizes = np.diff(ends, prepend=0)
     owner = np.repeat(np.arange(count), sizes)
-    _, column, shared = np.unique(hashes, return_inverse=True, return_counts=True)
-    common = shared[column] > 1
-    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
-    both = np.zeros((count, count), np.float32)
+    column = np.unique(hashes, return_inverse=True)[1]
+    # A set with too many shingles of its own is similar to none; without it, others may be so too.
+    able = sizes > 0
+    while True:
+        there = able[owner]
+        there &= np.bincount(column[there], minlength=len(column))[column] > 1
+        left = able & (100 * np.bincount(owner[there], minlength=count) >= percent * sizes)
+        if (left == able).all():
+            break
+        able = left
+    member = np.flatnonzero(able)
+    row, column = np.searchsorted(member, owner[there]), np.unique(column[there], return_inverse=True)[1]
+    both = np.zeros((len(member), len(member)), np.float32)
     columns = int(column.max(initial=-1)) + 1
     width = min(4096, columns)
     for first in range(0, columns, 4096):
         part = (column >= first) & (column < first + width)
-        block = np.zeros((count, width), np.float32)
-        block[owner[part], column[part] - first] = 1
+        block = np.zeros((len(member), width), np.float32)
+        block[row[part], column[part] - first] = 1
         both += block @ block.T
-    both = np.rint(both).astype(np.int64)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    linked &= (sizes[:, None] > 0) & (sizes[None, :] > 0)
-    return np.argwhere(np.triu(linked, 1))
+    own = sizes[member]
+    return member[np.argwhere(np.triu(100 * both >= percent * (own[:, None] + own[None, :] - both), 1))]
 
 
 def confirmed_links(groups: DataFrame, docs: DataFrame) -> DataFrame:
