@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ SEQUENCE = 2048
 END_ID = 0
 # Words kept with their ids in each Python worker.
 CACHED_WORDS = 1 << 19
+# Documents tokenised at once; more of them share more words, and take more memory.
+ROWS = 4000
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long")
 
 
@@ -83,53 +86,61 @@ def pack_lengths(available: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-class WordTokenizer:
-    """Ids of texts under a vocabulary whose tokens never span white space.
+class WordIds(dict):
+    """Numbers words as they are first asked for, and keeps the token ids of each.
 
-    Each distinct word is tokenised once and remembered. Words of plain letters, which are
-    most, go straight to the vocabulary's model; the rest takes the full path.
+    The vocabulary's tokens never span white space, so each distinct word is tokenised once.
+    Words of plain letters with marks behind them, which are most, go to the vocabulary's model
+    part by part; any other word takes the tokenizer's full path.
     """
 
     PLAIN = re.compile("([a-zß-öø-ÿ]*)([.,;:!?|%&$*#]*)")
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[str, list[int]] = {}
-        self.model = self.tokenizer.model
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.ids, self.ends = array("I", [END_ID]), array("q", [0, 1])  # number 0 ends a document
 
-    def _run(self, run: str) -> list[int]:
-        ids = self.cache.get(run)
-        if ids is None:
-            # The vocabulary spells bytes above ASCII as characters of its own.
-            spelled = run if run.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(run)[0][0]
-            ids = self.cache[run] = [t.id for t in self.model.tokenize(spelled)]
-        return ids
+    def of(self, number: int) -> array:
+        return self.ids[self.ends[number]:self.ends[number + 1]]
 
-    def word(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> int:
         plain = self.PLAIN.fullmatch(word.lower())
-        if plain:
-            letters, marks = plain.groups()
-            return (self._run(letters) if letters else []) + (self._run(marks) if marks else [])
-        if word not in self.cache:
-            self.cache[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return self.cache[word]
+        if not plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif word in plain.groups():
+            # The vocabulary spells bytes above ASCII as characters of its own.
+            spelled = word if word.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(word)[0][0]
+            ids = [t.id for t in self.model.tokenize(spelled)]
+        else:
+            ids = [i for part in plain.groups() if part for i in self.of(self[part])]
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        self[word] = len(self.ends) - 2
+        return self[word]
+
+
+class WordTokenizer:
+    """Token ids of many texts at once; remembers up to ``CACHED_WORDS`` words between calls."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words = WordIds(self.tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``END_ID``, and where each text's ids end."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        words = pc.ascii_split_whitespace(texts)
-        coded = pc.list_flatten(words).dictionary_encode()
-        ids = [self.word(w) for w in coded.dictionary.to_pylist()] + [[END_ID]]
-        flat = np.array([i for own in ids for i in own], np.uint32)
-        size = np.array([len(own) for own in ids])
-        first = np.cumsum(size) - size
-        order = coded.indices.to_numpy(zero_copy_only=False)
-        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        order = np.insert(order, ends, len(ids) - 1)
-        size = size[order]
+        if len(self.words) > CACHED_WORDS:
+            self.words = WordIds(self.tokenizer)
+        split = pc.ascii_split_whitespace(texts)
+        coded = pc.list_flatten(split).dictionary_encode()
+        known = np.fromiter(map(self.words.__getitem__, coded.dictionary.to_pylist()), np.int32, len(coded.dictionary))
+        flat, bounds = np.array(self.words.ids), np.array(self.words.ends)
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        order = np.insert(known[coded.indices.to_numpy(zero_copy_only=False)], ends, 0)
+        size = np.diff(bounds)[order]
         stops = np.cumsum(size)
-        where = np.repeat(first[order] - (stops - size), size) + np.arange(stops[-1] if len(stops) else 0)
+        where = np.repeat(bounds[order] - (stops - size), size)
+        where += np.arange(len(where))
         return flat[where], stops[ends + np.arange(len(ends))]
 
 
@@ -141,8 +152,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = WordTokenizer(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), ROWS):
+                batch = whole.slice(start, ROWS)
                 ids, ends = words.encode(batch["text"])
                 begins = np.r_[0, ends[:-1]]
                 pieces = -(-(ends - begins) // capacity)
