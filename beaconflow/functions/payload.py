@@ -28,14 +28,16 @@ def parse_json_object_sql(text: str) -> str:
 
     Leaves become text: strings as they are; numbers, booleans, arrays and objects
     as JSON text; JSON null as a null value. Unquoted keys are accepted. Text
-    after the closing brace is rejected. Repeated keys are all kept; pass the
+    after the object is rejected: the parser would ignore it, so the object is parsed
+    inside an outer one, where anything behind it is an error. Repeated keys are all kept; pass the
     result through ``dedupe_map_keys`` in a later projection, so the parse runs
     once per row (Catalyst does not share a subexpression that sits only
     inside conditional branches).
     """
     trimmed = f"btrim({text}, {lit(JSON_WHITESPACE)})"
     return (f"CASE WHEN startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') "
-            f"THEN from_json({text}, '{STRING_MAP}', map('allowUnquotedFieldNames', 'true')) END")
+            f"THEN get(from_json(concat('[{{\"o\":', {text}, '}}]'), 'array<struct<o:{STRING_MAP}>>', "
+            f"map('allowUnquotedFieldNames', 'true')), 0).o END")
 
 
 def parse_json_object(text: str) -> Column:

@@ -25,15 +25,16 @@ MISSING = "-"
 def attach_spec(parsed: DataFrame, spec: DataFrame, version_col: str | None = None) -> DataFrame:
     """Left-join each line to its appkey's spec; adds ``fields`` and ``known``.
 
-    ``spec`` is a ``spec_snapshot`` (a local relation of known, bounded size), so
-    it is broadcast. Appkeys are compared exactly (case-sensitive, untrimmed).
+    ``spec`` is a ``spec_snapshot``, which is broadcast if it is of known, bounded
+    size. Appkeys are compared exactly (case-sensitive, untrimmed).
     With ``version_col``, ``spec`` also has a ``version`` column and each line is
     matched to the spec version named by its ``version_col``.
     """
     cols = [F.col("appkey").alias("__spec_appkey"), "fields"]
     if version_col:
         cols.append(F.col("version").alias("__spec_version"))
-    sp = F.broadcast(spec.select(*cols))
+        spec = F.broadcast(spec)  # a local relation: one row per appkey and change
+    sp = spec.select(*cols)
     cond = parsed["appkey"] == sp["__spec_appkey"]
     if version_col:
         cond = cond & (parsed[version_col] == sp["__spec_version"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconflow.operators.components import component_roots
 from beaconflow.operators.records import materialize
 
 SPLIT_SECONDS = 3600
@@ -41,23 +42,13 @@ def device_sessions(records: DataFrame, gap_s: int = 1800) -> DataFrame:
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest ``label`` of its connected component.
 
-    ``nodes``: ``node, label``; ``edges``: ``a, b`` (undirected). Labels propagate
-    to neighbours until no node changes; each round is two joins over distinct
-    edges, and the labels are written out every round so lineage stays short.
+    ``nodes``: ``node, label``; ``edges``: ``a, b`` (undirected).
     """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = materialize(und.where(F.col("a") != F.col("b")).distinct())
-    labels = materialize(nodes.select("node", "label"))
-    while True:
-        incoming = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nb")))
-        updated = (labels.join(incoming, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nb", "label")).alias("label"),
-                           (F.col("nb") < F.col("label")).alias("changed")))
-        updated = materialize(updated)
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
+    roots = nodes.join(component_roots(edges), "node", "left").select(
+        "node", "label", F.coalesce("root", "node").alias("root"))
+    roots = materialize(roots)
+    least = roots.groupBy("root").agg(F.min("label").alias("label"))
+    return roots.select("node", "root").join(least, "root").select("node", "label")
 
 
 def merge_device_day(state: DataFrame | None, day: DataFrame) -> DataFrame:

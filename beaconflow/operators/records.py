@@ -37,7 +37,7 @@ def valid_id(c: Column) -> Column:
 def strict_time(itime: Column) -> Column:
     """``itime`` as a UTC ``timestamp_ntz`` when it is exactly 'yyyy-MM-dd HH:mm:ss', else null."""
     return F.when(itime.rlike(STRICT_TIME),
-                  F.try_to_timestamp(itime, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+                  itime.try_cast("timestamp_ntz"))
 
 
 def one_per_position(df: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconflow.operators.records import materialize
+
 # A usable output column name: a letter or '_' followed by letters, digits or '_'.
 FIELD_NAME_PATTERN = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
 SPEC_COLUMNS = ["appkey", "fields", "problem"]
@@ -69,23 +71,25 @@ def conflicting_changes(field_changes: DataFrame, as_of) -> DataFrame:
 
 
 # A job's spec is configuration: one row per appkey. Specs larger than this are
-# refused rather than shipped to every task.
+# kept as a written table instead of a local copy.
 SPEC_MAX_APPKEYS = 100_000
 SPEC_SCHEMA = "appkey string, fields array<struct<turn:int,field:string>>"
 
 
-def spec_snapshot(spec: DataFrame) -> DataFrame:
-    """Freeze a spec (``appkey, fields``) into a local relation of known size.
+def spec_snapshot(spec: DataFrame, *more: str) -> DataFrame:
+    """Freeze a spec (``appkey, fields`` and string columns ``more``), usually into a local relation.
 
     The job takes one snapshot at start and one per refresh, as a driver-side
     copy of the configuration, so every batch of a run uses the same columns
     and the broadcast side of the spec join has an exact, checked size.
     """
-    rows = spec.select("appkey", "fields").limit(SPEC_MAX_APPKEYS + 1).collect()
+    spec = spec.select("appkey", "fields", *more)
+    rows = spec.limit(SPEC_MAX_APPKEYS + 1).collect()
     if len(rows) > SPEC_MAX_APPKEYS:
-        raise ValueError(f"field spec has more than {SPEC_MAX_APPKEYS} appkeys")
-    return spec.sparkSession.createDataFrame(
-        [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]]) for r in rows], SPEC_SCHEMA)
+        return materialize(spec)
+    return F.broadcast(spec.sparkSession.createDataFrame(
+        [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]], *(r[c] for c in more)) for r in rows],
+        ", ".join([SPEC_SCHEMA, *(f"{c} string" for c in more)])))
 
 
 def spec_versions(field_config: DataFrame, field_changes: DataFrame, key: str, start) -> DataFrame:

@@ -229,9 +229,8 @@ DEFAULT_WINDOW = (_dt.datetime(2026, 11, 8), _dt.datetime(2026, 11, 9))
 def touched_partitions(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
                        t0=DEFAULT_WINDOW[0], t1=DEFAULT_WINDOW[1]) -> DataFrame:
     """Output partitions (appkey, dt, hour) written by records arriving in ``[t0, t1)``."""
-    c = classified_lines(spark, data_dir, key)
-    acc = with_time_parts(c.where(F.col("reason").isNull() & (F.col("arrival_ts") >= F.lit(t0))
-                                  & (F.col("arrival_ts") < F.lit(t1))))
+    lines = read_log_lines(spark, data_dir).where((F.col("arrival_ts") >= F.lit(t0)) & (F.col("arrival_ts") < F.lit(t1)))
+    acc = with_time_parts(classify_lines(lines, load_spec(spark, data_dir, key)).where(F.col("reason").isNull()))
     return acc.groupBy("appkey", "dt", "hour").agg(F.count(F.lit(1)).alias("rows"))
 
 

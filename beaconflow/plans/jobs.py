@@ -10,19 +10,22 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
 from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
-from beaconflow.operators.specs import SPEC_MAX_APPKEYS, SPEC_SCHEMA, field_specs
+from beaconflow.operators.specs import field_specs, spec_snapshot
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
 from beaconflow.session import new_run_dir
 from beaconflow.sinks import tables as sinks
 from beaconflow.sources import config as job_cfg
-from beaconflow.sources.log_stream import read_archive_stream, read_log_table_stream, stage_archive
+from beaconflow.sources.log_stream import SLICE_FILES, read_archive_stream, read_log_table_stream, stage_archive
 from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table, spread
+from beaconflow.sinks.tables import write_batch
+from beaconflow.streaming.dedupe import unseen_records
 from beaconflow.streaming.ingest import (
     IngestSink,
     SpecSource,
@@ -58,12 +61,8 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
 
     def loader():
         # One pass over the configuration gives both the problem check and the snapshot.
-        rows = field_specs(config, key).limit(SPEC_MAX_APPKEYS + 1).collect()
-        if len(rows) > SPEC_MAX_APPKEYS:
-            raise JobRefused(f"field spec of {key!r} has more than {SPEC_MAX_APPKEYS} appkeys")
-        ok = all(r["problem"] is None for r in rows)
-        valid = [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]]) for r in rows if r["problem"] is None]
-        return spark.createDataFrame(valid, SPEC_SCHEMA), ok
+        specs = spec_snapshot(field_specs(config, key), "problem")
+        return specs.where("problem IS NULL").drop("problem"), specs.where("problem IS NOT NULL").isEmpty()
 
     try:
         specs = SpecSource(loader)
@@ -204,24 +203,25 @@ def _run_with_one_stop(spark, data_dir, key, purpose, slices, stop_after_batch,
     archive = f"{run}/archive"
     stage_archive(read_log_lines(spark, data_dir).where(F.col("topic").isin(*job.topics)), archive, slices)
     sink = _ledger_sink(spark, data_dir, job, run)
-    state = {"stopped": False}
+    stop, state = _Stop(f"planned stop of {run} at batch {stop_after_batch}"), {"stopped": False}
 
     def stop_once(batch_id):
         if batch_id == stop_after_batch and not state["stopped"]:
             state["stopped"] = True
-            raise _Stop(f"stopped at batch {batch_id}")
+            raise stop
 
     if stop_before_commit:
         sink.after_data = stop_once
     else:
         sink.on_batch_done = stop_once
     for _ in range(2):
-        lines = read_archive_stream(spark, archive, files_per_trigger=1)
+        lines = read_archive_stream(spark, archive, files_per_trigger=SLICE_FILES)
         try:
             _run(spark, lines, specs, ranges, sink, run)
             break
-        except Exception:
-            continue
+        except StreamingQueryException as stopped:
+            if str(stop) not in str(stopped):
+                raise
     return sink, run
 
 
@@ -367,21 +367,17 @@ def union_streams(spark: SparkSession, data_dir: str, topic_lists=(("devlog_main
     return _stream_to_table(spark, merged, new_run_dir(spark, "union"))
 
 
-def with_event_time(lines: DataFrame) -> DataFrame:
-    """Add ``__event_ts``: the arrival time as a zoned timestamp, as watermarks require."""
-    return lines.withColumn("__event_ts", F.col("arrival_ts").cast("timestamp"))
+def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record position passed once as the log streams, however late it comes."""
+    run = new_run_dir(spark, "dedupe")
 
+    def handle(batch, batch_id):
+        write_batch(unseen_records(batch, batch_id, f"{run}/seen"), f"{run}/out", batch_id)
 
-def stream_dedupe(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
-    """Each record position passed once as the log streams.
-
-    Copies of a record share its broker ``arrival_ts``, so de-duplication keyed on
-    the position plus that time can use a watermark: state is kept for ``delay``
-    of arrival time instead of forever.
-    """
-    lines = with_event_time(read_log_table_stream(spark, data_dir)).withWatermark("__event_ts", delay)
-    deduped = lines.dropDuplicates(POSITION + ["__event_ts"]).select(*LOG_COLUMNS)
-    return _stream_to_table(spark, deduped, new_run_dir(spark, "dedupe"))
+    q = (read_log_table_stream(spark, data_dir).writeStream.foreachBatch(handle)
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/out").select(*LOG_COLUMNS)
 
 
 def _complete_to_table(spark, agg: DataFrame, run: str) -> DataFrame:
@@ -408,12 +404,11 @@ def stream_reject_rate(spark: SparkSession, data_dir: str, key: str = DEFAULT_KE
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                         delay: str = "1 day", slices: int | None = None) -> DataFrame:
+                         slices: int | None = None) -> DataFrame:
     """Per-app hourly record and device counts kept current as the log streams.
 
     Late records still update their (device) hour, and repeated deliveries count
-    once: positions are de-duplicated in the stream (state bounded by ``delay``
-    of arrival time), then each batch is merged into stored record counts and
+    once: positions seen in earlier batches are left out, then each batch is merged into stored record counts and
     distinct device pairs (``streaming.counts``), and the counts table is
     rewritten after every batch. With ``slices`` the log is replayed as that many
     arrival-ordered micro-batches.
@@ -426,20 +421,19 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     run = new_run_dir(spark, "hourly")
     if slices:
         stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
-        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=1)
+        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=SLICE_FILES)
     else:
         source = read_log_table_stream(spark, data_dir)
-    lines = with_event_time(source).withWatermark("__event_ts", delay)
-    once = lines.dropDuplicates(POSITION + ["__event_ts"]).drop("__event_ts")
 
     def handle(batch, batch_id):
-        acc = classify_lines(spread(batch), spec).where(F.col("reason").isNull())
+        new = unseen_records(batch, batch_id, f"{run}/seen")
+        acc = classify_lines(spread(new), spec).where(F.col("reason").isNull())
         acc = with_payload_fields(with_time_parts(acc), ["uuid"])
         merge_hourly_batch(acc.select("appkey", "dt", "hour", valid_id(F.col("uuid")).alias("uuid")),
                            batch_id, f"{run}/state")
         current_counts(spark, f"{run}/state").write.mode("overwrite").parquet(f"{run}/counts")
 
-    q = (once.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
+    q = (source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{run}/counts")

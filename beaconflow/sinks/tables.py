@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "_batch"
 DEFAULT_TEMPLATE = "{db}.{appkey}_stat"
@@ -98,15 +97,18 @@ def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether anything but markers was written to ``path``; a table of empty batches may have no files."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(s.getPath().getName()[0] != "_" or s.isDirectory() for s in fs.listStatus(folder))
+
+
 def table_counts(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """``table_name, rows`` for tables written below ``out_dir``."""
-    frames = []
-    for n in sorted(set(names)):
-        try:
-            frames.append(spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit(n).alias("table_name"), "rows"))
-        except AnalysisException:
-            continue
+    frames = [spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows") for n in sorted(set(names)) if has_table(spark, f"{out_dir}/{n}")]
     if not frames:
         return spark.createDataFrame([], "table_name string, rows bigint")
     out = frames[0]

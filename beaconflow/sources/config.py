@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Names under which the line formatter of this package is registered.
 KNOWN_FORMATTERS = ("sdk_v3", "sdk_legacy")
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 JOB_COLUMNS = ["streaming_key", "app_name", "driver_cores", "formator", "topics",
                "group_id", "table_name", "broker_list"]
 
@@ -19,7 +20,7 @@ class ConfigError(RuntimeError):
 
 def normalise_topics(topics: Column) -> Column:
     """Comma-separated topic text to a sorted array of distinct, trimmed, non-empty names."""
-    items = F.transform(F.split(topics, ",", -1), lambda t: F.trim(t))
+    items = F.transform(F.split(topics, ",", -1), lambda t: F.trim(t, F.lit(WHITE_SPACE)))
     return F.array_sort(F.array_distinct(F.filter(items, lambda t: t != "")))
 
 

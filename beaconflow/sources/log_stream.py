@@ -23,8 +23,9 @@ def kafka_options(brokers: str, topics: list[str] | tuple[str, ...],
     Without stored positions the topics are subscribed from the earliest offset.
     With positions the partitions are *assigned*, so partitions left out (for
     example disabled ones) are never read, and each starts at its stored offset.
+    A stream whose offsets are gone from the bus fails rather than skip records.
     """
-    opts = {"kafka.bootstrap.servers": brokers, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": brokers}
     if not starts:
         opts.update({"subscribe": ",".join(sorted(set(topics))), "startingOffsets": "earliest"})
         return opts
@@ -44,28 +45,33 @@ def read_kafka_stream(spark: SparkSession, brokers: str, topics, starts=None) ->
                       F.col("value").cast("string").alias("line"))
 
 
-def read_archive_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
-                        glob: str | None = None) -> DataFrame:
+def read_archive_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A folder of archived log records (Parquet) as a stream, oldest files first."""
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.load(path).select(*LOG_COLUMNS)
 
 
 def read_log_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``log_lines`` table of ``data_dir`` replayed as a stream."""
+    """The ``log_lines`` table of ``data_dir`` replayed as a stream.
+
+    The table may be one file or a folder of files. A file stream takes a single file
+    only where a pattern finds it, so the path ends in one that matches just itself.
+    """
     path = table_path(data_dir, "log_lines")
-    return read_archive_stream(spark, path.rsplit("/", 1)[0], glob=path.rsplit("/", 1)[1])
+    return read_archive_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
+# Files of each slice of a staged archive; a stream that takes as many per batch reads slice by slice.
+SLICE_FILES = 8
 
 
 def stage_archive(lines: DataFrame, path: str, slices: int) -> list[str]:
     """Write ``lines`` as ``slices`` arrival-ordered folders under ``path``.
 
     Each slice is written after the previous one, so a file stream over the
-    folders with one slice per trigger replays the log batch by batch in
+    folders with ``SLICE_FILES`` files per trigger replays the log batch by batch in
     arrival order. Returns the slice folders.
     """
     bounds = lines.agg(F.min("arrival_ts"), F.max("arrival_ts")).collect()[0]
@@ -79,6 +85,6 @@ def stage_archive(lines: DataFrame, path: str, slices: int) -> list[str]:
     out = []
     for i in range(slices):
         folder = f"{path}/slice={i:05d}"
-        sliced.where(F.col("__slice") == i).drop("__slice").coalesce(1).write.mode("errorifexists").parquet(folder)
+        sliced.where(F.col("__slice") == i).drop("__slice").repartition(SLICE_FILES).write.mode("errorifexists").parquet(folder)
         out.append(folder)
     return out

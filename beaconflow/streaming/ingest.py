@@ -28,6 +28,7 @@ from beaconflow.sources.tables import spread
 from beaconflow.sinks.tables import (
     DEFAULT_TEMPLATE,
     REJECTS_TABLE,
+    has_table,
     route_by_appkey,
     write_batch,
 )
@@ -134,10 +135,8 @@ def current_cache(spark: SparkSession, cache_dir: str, seed: DataFrame | None =
     parts = []
     if seed is not None:
         parts.append(seed.select(*off.LEDGER_KEY, "offset", "updated_at", F.lit(-1).alias("_batch")))
-    try:
+    if has_table(spark, cache_dir):
         parts.append(spark.read.parquet(cache_dir).select(*off.LEDGER_KEY, "offset", "updated_at", "_batch"))
-    except Exception:
-        pass
     if not parts:
         return spark.createDataFrame([], "group_name string, topic_name string, partition_num int, "
                                          "offset bigint, updated_at timestamp_ntz")
