@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconflow.operators.records import materialize
@@ -92,62 +94,46 @@ def spec_snapshot(spec: DataFrame, *more: str) -> DataFrame:
         ", ".join([SPEC_SCHEMA, *(f"{c} string" for c in more)])))
 
 
-def spec_versions(field_config: DataFrame, field_changes: DataFrame, key: str, start) -> DataFrame:
-    """Specs of ``key`` at ``start`` and after every change time: ``version, appkey, fields, problem``.
+def spec_versions(field_config: DataFrame, field_changes: DataFrame, key: str, epoch: datetime,
+                  interval_s: int) -> tuple[list[datetime], DataFrame]:
+    """The refreshes that find a new configuration, and the specs of ``key`` they load.
 
-    Each version applies all changes up to its time to the starting configuration.
-    Versions and changes are configuration-sized; their inequality join is small.
+    Specs are refreshed at ``epoch`` plus multiples of ``interval_s``, so a change counts from the
+    first refresh at or after it, and of several changes of a field between two refreshes only
+    the last. The specs are ``version, appkey, fields, problem``, with the refresh as version;
+    a refresh that finds every field disabled has no rows.
     """
-    changes = field_changes.where(F.col("streaming_key") == key)
-    spark = field_config.sparkSession
-    times = sorted({r[0] for r in changes.select("changed_at").distinct().collect()} | {start})
-    versions = spark.createDataFrame([(t,) for t in times], "version timestamp_ntz")
-    key_cols = ["streaming_key", "appkey", "field"]
-    applied = changes.join(F.broadcast(versions), F.col("changed_at") <= F.col("version"))
-    latest = applied.groupBy("version", *key_cols).agg(F.max("changed_at").alias("changed_at"))
-    winners = (applied.join(latest, ["version", *key_cols, "changed_at"])
-               .select("version", *key_cols, "turn", "enabled").distinct())
-    base = field_config.where(F.col("streaming_key") == key).select(*key_cols, "turn", "enabled")
-    untouched = (base.join(F.broadcast(versions), F.lit(True))
-                 .join(latest.select("version", *key_cols), ["version", *key_cols], "left_anti"))
-    return specs_by_key(untouched.unionByName(winners), ("version",)).drop("streaming_key")
-
-
-def versioned_spec_snapshot(versions: DataFrame, epoch, interval_s: int):
+    field = ["streaming_key", "appkey", "field"]
+    start = F.lit(epoch.isoformat()).cast("timestamp_ntz")
+    late = (F.col("changed_at") - start).cast("interval second").cast("decimal(20,6)")
+    steps = F.greatest(F.ceil(late / interval_s), F.lit(0))
+    changes = (field_changes.where(F.col("streaming_key") == key)
+               .withColumn("version", start + F.make_dt_interval(secs=(steps * interval_s).cast("decimal(18,6)")))
+               .groupBy(*field, "version").agg(F.max_by(F.struct("turn", "enabled"), "changed_at").alias("now"))
+               .withColumn("until", F.lead("version").over(Window.partitionBy(*field).orderBy("version"))))
+    times = sorted({r[0] for r in changes.select("version").distinct().collect()} | {epoch})
+    first = changes.groupBy(*field).agg(F.min("version").alias("until"))
+    base = (field_config.where(F.col("streaming_key") == key).join(first, field, "left")
+            .select(*field, "turn", "enabled", start.alias("since"), "until"))
+    states = base.unionByName(changes.select(*field, "now.turn", "now.enabled", F.col("version").alias("since"), "until"))
+    in_force = F.filter(_instants(times), lambda t: (t >= F.col("since")) & (F.col("until").isNull() | (t < F.col("until"))))
+    return times, specs_by_key(states.withColumn("version", F.explode(in_force)), ("version",)).drop("streaming_key")
+
+
+def _instants(times: list[datetime]) -> Column:
+    return F.array(*[F.lit(t.isoformat()) for t in times]).cast("array<timestamp_ntz>")
+
+
+def versioned_spec_snapshot(times: list[datetime], versions: DataFrame):
     """Freeze spec versions into ``(spec, version_of)``.
 
-    ``spec`` is a local relation ``version, appkey, fields`` holding only valid
-    versions; ``version_of(ts)`` maps a record time to the version in force at the
-    last refresh (``epoch`` plus a multiple of ``interval_s``) at or before it,
-    falling back to the last valid version when a newer one has problems.
+    ``spec`` is a local relation ``version, appkey, fields`` of the versions without a problem;
+    ``version_of(ts)`` is the last of them that was loaded at or before a record's time.
     """
-    import datetime as _dt
-
     rows = versions.collect()
     bad = {r["version"] for r in rows if r["problem"] is not None}
-    all_versions = sorted({r["version"] for r in rows})
-    effective, last_good = {}, None
-    for v in all_versions:
-        if v not in bad:
-            last_good = v
-        effective[v] = last_good
-    good_rows = [(r["version"], r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]])
-                 for r in rows if r["version"] not in bad]
-    spark = versions.sparkSession
-    spec = spark.createDataFrame(good_rows, "version timestamp_ntz, " + SPEC_SCHEMA)
-    ep = F.lit(epoch).cast("timestamp_ntz")
-
-    def version_of(ts):
-        secs = F.unix_seconds(ts.cast("timestamp")) - F.unix_seconds(ep.cast("timestamp"))
-        refresh = F.timestamp_seconds(F.unix_seconds(ep.cast("timestamp"))
-                                      + F.floor(secs / interval_s) * interval_s).cast("timestamp_ntz")
-        expr = None
-        for v in all_versions:
-            if effective[v] is None:
-                continue
-            target = F.lit(effective[v]).cast("timestamp_ntz")
-            expr = F.when(refresh >= F.lit(v).cast("timestamp_ntz"), target) if expr is None else \
-                F.when(refresh >= F.lit(v).cast("timestamp_ntz"), target).otherwise(expr)
-        return expr if expr is not None else F.lit(None).cast("timestamp_ntz")
-
-    return spec, version_of
+    good = [(r["version"], r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]])
+            for r in rows if r["version"] not in bad]
+    loaded = _instants([t for t in times if t not in bad])
+    spec = versions.sparkSession.createDataFrame(good, "version timestamp_ntz, " + SPEC_SCHEMA)
+    return spec, lambda ts: F.array_max(F.filter(loaded, lambda t: t <= ts))

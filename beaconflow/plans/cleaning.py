@@ -126,8 +126,7 @@ def custom_formatter(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY)
     from beaconflow.sources.config import load_job_config
 
     job = load_job_config(read_table(spark, data_dir, "job_config"), key)
-    resolve_formatter(job.formator)
-    return clean_logs(spark, data_dir, key)
+    return resolve_formatter(job.formator)(spark, data_dir, key)
 
 
 def replay_offset_range(spark: SparkSession, data_dir: str, topic: str = "devlog_main", partition: int = 0,
@@ -154,7 +153,8 @@ def reprocess_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY
 
     The outcome is written once; from it, newly accepted rows are appended to their
     app tables and the rejects table is replaced by the rows still rejected (below
-    ``out_dir`` or a fresh run folder). Returns the written outcome.
+    ``out_dir`` or a fresh run folder). A further run with the same ``out_dir`` takes up what the
+    last one left rejected; one that was cut off is done again. Returns the written outcome.
     """
     from beaconflow.operators.clean import classify_lines, clean_lines
     from beaconflow.operators.specs import spec_snapshot, valid_spec
@@ -165,7 +165,12 @@ def reprocess_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY
 
     db = load_job_config(read_table(spark, data_dir, "job_config"), key).table_name
     run = out_dir or new_run_dir(spark, "reprocess")
-    old = classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
+    number = len(sinks.listed_tables(spark, f"{run}/done"))
+    if number:
+        old = (spark.read.parquet(f"{run}/outcome/{number - 1}").where("new_reason IS NOT NULL")
+               .withColumn("reason", F.col("new_reason")))
+    else:
+        old = classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
     new_spec = spec_snapshot(valid_spec(field_specs_as_of(spark, data_dir, key, as_of or DEFAULT_SPEC_TIME)))
     lines = old.select(*POSITION, "arrival_ts", "line", F.col("reason").alias("old_reason"))
     again = classify_lines(lines, new_spec).withColumnRenamed("reason", "new_reason")
@@ -176,12 +181,13 @@ def reprocess_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY
         *POSITION, "appkey", "old_reason", "new_reason",
         F.lit(None).cast("array<string>").alias("names"), F.lit(None).cast("array<string>").alias("values"),
         "arrival_ts", "line")
-    outcome_path = f"{run}/outcome"
+    outcome_path = f"{run}/outcome/{number}"
     accepted.unionByName(still).write.mode("overwrite").parquet(outcome_path)
     outcome = spark.read.parquet(outcome_path)
     now_accepted = outcome.where(F.col("new_reason").isNull())
-    sinks.route_by_appkey(now_accepted, new_spec, f"{run}/tables", db, "reprocess")
+    sinks.route_by_appkey(now_accepted, new_spec, f"{run}/tables", db, number)
     rejects = outcome.where(F.col("new_reason").isNotNull()).select(
         *POSITION, "arrival_ts", "line", F.col("new_reason").alias("reason"))
-    rejects.write.mode("overwrite").parquet(f"{run}/tables/{sinks.REJECTS_TABLE.format(db=db)}")
+    rejects.write.mode("overwrite").parquet(sinks.table_dir(f"{run}/tables", sinks.REJECTS_TABLE.format(db=db)))
+    sinks.write_batch(spark.range(1), f"{run}/done", number)
     return outcome.select(*POSITION, "appkey", "old_reason", "new_reason", "names", "values")

@@ -8,6 +8,7 @@ returns a small DataFrame describing what it wrote.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,9 @@ from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
 from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
-from beaconflow.operators.specs import field_specs, spec_snapshot
+from beaconflow.operators.specs import (conflicting_changes, field_specs, spec_snapshot, spec_versions,
+                                        versioned_spec_snapshot)
+from beaconflow.plans.cleaning import clean_logs
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
 from beaconflow.session import new_run_dir
 from beaconflow.sinks import tables as sinks
@@ -34,21 +37,28 @@ from beaconflow.streaming.ingest import (
     start_ingest,
 )
 
-# The line formatter registry: job configs name their formatter; one ships.
-FORMATTERS = {name: "access_log_v3" for name in job_cfg.KNOWN_FORMATTERS}
+# The line formatters by the names that job configs use: functions of (spark, data_dir, key). One ships.
+FORMATTERS = {name: clean_logs for name in job_cfg.KNOWN_FORMATTERS}
 
 
 class JobRefused(RuntimeError):
     """The job's configuration does not allow it to start."""
 
 
-def resolve_formatter(name: str | None) -> str:
+def resolve_formatter(name: str | None) -> Callable[[SparkSession, str, str], DataFrame]:
     """The formatter registered under ``name``; an unknown or missing name refuses the job."""
     if name not in FORMATTERS:
         raise JobRefused(f"unknown line formatter {name!r}")
     return FORMATTERS[name]
 
 
+def _spec_source(loader, **options) -> SpecSource:
+    try:
+        return SpecSource(loader, **options)
+    except RuntimeError as exc:
+        raise JobRefused(str(exc)) from exc
+
+
 def prepare_job(spark: SparkSession, data_dir: str, key: str):
     """Load and check everything a job needs before it reads any data.
 
@@ -64,10 +74,7 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
         specs = spec_snapshot(field_specs(config, key), "problem")
         return specs.where("problem IS NULL").drop("problem"), specs.where("problem IS NOT NULL").isEmpty()
 
-    try:
-        specs = SpecSource(loader)
-    except RuntimeError as exc:
-        raise JobRefused(str(exc)) from exc
+    specs = _spec_source(loader)
     ranges = None
     if spec_uses_location(specs.spec):
         ranges = prepare_lookup(read_table(spark, data_dir, "ip_ranges"), materialize=True)
@@ -75,19 +82,26 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
 
 
 def _run(spark, lines, specs, ranges, sink, run_dir, trigger=None):
+    specs.folder = f"{run_dir}/specs"
     q = start_ingest(lines, specs, ranges, sink, f"{run_dir}/checkpoint", trigger)
     q.awaitTermination()
     return q
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Stream the job's topics through the cleaning job into per-app tables and rejects."""
+def stream_ingest(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, run_dir: str | None = None,
+                  trigger: dict | None = None) -> DataFrame:
+    """Stream the job's topics through the cleaning job into per-app tables and rejects.
+
+    ``run_dir`` holds the tables and the stream's progress; a call with the folder of an earlier run
+    reads only what came since. ``trigger`` goes to Spark: by default the job reads what is
+    there and ends, with ``{"processingTime": "5 seconds"}`` it runs until it is stopped.
+    """
     job, specs, ranges = prepare_job(spark, data_dir, key)
-    run = new_run_dir(spark, "stream_ingest")
+    run = run_dir or new_run_dir(spark, "stream_ingest")
     lines = read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
     sink = IngestSink(out_dir=f"{run}/tables", db=job.table_name)
-    _run(spark, lines, specs, ranges, sink, run)
-    return sinks.table_counts(spark, sink.out_dir, list(sink.written))
+    _run(spark, lines, specs, ranges, sink, run, trigger)
+    return sinks.table_counts(spark, sink.out_dir, sinks.listed_tables(spark, sink.out_dir))
 
 
 def _ledger_sink(spark, data_dir, job, run, cache=False):
@@ -107,16 +121,19 @@ def ingest_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = D
 
 
 def run_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                             resume: int = 1) -> IngestSink:
-    """Run the durable-offset ingest and return its sink (tables and ledger folders)."""
+                             resume: int = 1, run_dir: str | None = None, trigger: dict | None = None) -> IngestSink:
+    """Run the durable-offset ingest and return its sink (tables and ledger folders).
+
+    With the ``run_dir`` of an earlier run, it goes on from there and appends to its ledger.
+    """
     job, specs, ranges = prepare_job(spark, data_dir, key)
-    run = new_run_dir(spark, "ingest_durable")
+    run = run_dir or new_run_dir(spark, "ingest_durable")
     lines = read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
     if resume:
         starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id)
         lines = off.replay_from(lines, starts)
     sink = _ledger_sink(spark, data_dir, job, run)
-    _run(spark, lines, specs, ranges, sink, run)
+    _run(spark, lines, specs, ranges, sink, run, trigger)
     return sink
 
 
@@ -290,21 +307,22 @@ def jdbc_append(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, appk
         sinks.append_by_name(rows, target_cols, sinks.jdbc_writer(jdbc_url, jdbc_table))
     else:
         path = f"{new_run_dir(spark, 'append')}/{table}"
-        target_cols = ["loaded_note"] + list(reversed(names))
+        target_cols = ["loaded_note"] + list(reversed(rows.columns))
         seed = spark.createDataFrame([tuple(["earlier row"] + ["-"] * len(names))],
                                      ", ".join(f"`{c}` string" for c in target_cols))
         seed.write.parquet(path)
         sinks.append_by_name(rows, target_cols, lambda d: d.write.mode("append").parquet(path))
     return rows.select(F.lit(table).alias("table_name"),
                        F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
-                                         F.array(*[F.col(n) for n in names])).alias("row"))
+                                         F.array(*[F.col(n) for n in rows.columns])).alias("row"))
 
 
 def evolve_schema(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                  existing: dict[str, list[str]] | None = None) -> DataFrame:
-    """Spec fields each app table lacks, to add as nullable text columns.
+                  existing: dict[str, list[str]] | None = None, tables_dir: str | None = None) -> DataFrame:
+    """Give each app table the spec fields it lacks as nullable text columns, and return these.
 
-    ``existing`` maps table name to its current columns (missing: a new table).
+    ``existing`` maps table name to its current columns (missing: a new table). The tables lie
+    below ``tables_dir``, by default a fresh folder.
     """
     job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
     spec = load_spec(spark, data_dir, key)
@@ -313,7 +331,14 @@ def evolve_schema(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
         F.col("f.field").alias("column_name"), F.col("position").cast("int"))
     have = spark.createDataFrame([(t, c) for t, cols in (existing or {}).items() for c in cols],
                                  "table_name string, column_name string")
-    return fields.join(have, ["table_name", "column_name"], "left_anti")
+    added = fields.join(have, ["table_name", "column_name"], "left_anti")
+    tables_dir = tables_dir or new_run_dir(spark, "columns")
+    new: dict[str, list[str]] = {}
+    for row in added.orderBy("table_name", "position").collect():  # configuration: at most one row per field
+        new.setdefault(row["table_name"], []).append(row["column_name"])
+    for table, names in new.items():
+        sinks.add_missing_columns(spark, sinks.table_dir(tables_dir, table), (existing or {}).get(table, []) + names)
+    return added
 
 
 def idempotent_batch_write(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
@@ -444,13 +469,17 @@ REFRESH_EPOCH = _dt.datetime(2026, 11, 2, 0, 0)
 
 
 def _versioned(spark, data_dir, key, interval_s):
-    from beaconflow.operators.specs import conflicting_changes, spec_versions, versioned_spec_snapshot
+    """Specs for a stream whose configuration is edited while it runs, read anew for every batch.
+
+    Edits that disagree at the same instant refuse the start; later on, the last good specs stay.
+    """
+    def loader():
+        changes = read_table(spark, data_dir, "field_changes").where(F.col("streaming_key") == key)
+        config = read_table(spark, data_dir, "field_config")
+        agree = conflicting_changes(changes, _dt.datetime.max).isEmpty()
+        return versioned_spec_snapshot(*spec_versions(config, changes, key, REFRESH_EPOCH, interval_s)), agree
 
-    changes = read_table(spark, data_dir, "field_changes").where(F.col("streaming_key") == key)
-    if conflicting_changes(changes, _dt.datetime.max).limit(1).count():
-        raise JobRefused(f"field changes for {key!r} disagree at the same instant")
-    versions = spec_versions(read_table(spark, data_dir, "field_config"), changes, key, REFRESH_EPOCH)
-    return versioned_spec_snapshot(versions, REFRESH_EPOCH, interval_s)
+    return _spec_source(loader, interval_s=0)
 
 
 def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, interval_s: int = 180) -> DataFrame:
@@ -460,7 +489,7 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     arrival; a refresh whose spec has problems keeps the previous valid one.
     Returns the accepted rows written by the stream.
     """
-    spec, version_of = _versioned(spark, data_dir, key, interval_s)
+    specs = _versioned(spark, data_dir, key, interval_s)
     job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
     ranges = read_table(spark, data_dir, "ip_ranges")
     run = new_run_dir(spark, "reload")
@@ -468,7 +497,7 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(spread(batch), spec, version_of).persist()
+        classified = classify_lines(spread(batch), *specs.for_batch(batch_id)).persist()
         try:
             rows = clean_lines(classified, ranges).select(
                 *POSITION, "appkey", "spec_version", "names", "values").persist()
@@ -500,14 +529,14 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     null and older files read null in newer columns (schemas merge on read).
     Returns the non-null count of every column of every table.
     """
-    spec, version_of = _versioned(spark, data_dir, key, interval_s)
+    specs = _versioned(spark, data_dir, key, interval_s)
     job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
     ranges = read_table(spark, data_dir, "ip_ranges")
     run = new_run_dir(spark, "evolve")
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(spread(batch), spec, version_of)
+        classified = classify_lines(spread(batch), *specs.for_batch(batch_id))
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
             sinks.write_apps_by_name(cleaned, f"{run}/tables", job.table_name, batch_id, columns)
@@ -519,10 +548,10 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     q.awaitTermination()
     frames = []
     for table, cols in sorted(columns.items()):
-        df = sinks.read_table_dir(spark, f"{run}/tables/{table}")
+        df = sinks.read_table_dir(spark, sinks.table_dir(f"{run}/tables", table))
         frames.append(df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").isNotNull().cast("int").alias("v"))
-            for c in cols])).alias("c")).groupBy("c.column_name").agg(F.sum("c.v").cast("bigint").alias("non_null"))
+            F.struct(F.lit(c).alias("column_name"), F.col(f"`{stored}`").isNotNull().cast("int").alias("v"))
+            for c, stored in zip(cols, sinks.stored_names(cols))])).alias("c")).groupBy("c.column_name").agg(F.sum("c.v").cast("bigint").alias("non_null"))
             .select(F.lit(table).alias("table_name"), "column_name", "non_null"))
     out = frames[0]
     for f in frames[1:]:

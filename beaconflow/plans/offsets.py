@@ -18,6 +18,7 @@ from beaconflow.plans.common import (
     classified_lines,
 )
 from beaconflow.session import new_run_dir
+from beaconflow.sinks.tables import BATCH_COLUMN, has_table, write_batch
 from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table
 
 DEFAULT_RESUME_TOPICS = ("devlog_main", "devlog_media")
@@ -32,11 +33,24 @@ def offset_ranges(spark: SparkSession, data_dir: str, t0=None, t1=None) -> DataF
 
 
 def commit_offsets(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
-                   t0=DEFAULT_BATCH_START, t1=DEFAULT_BATCH_END, committed_at=DEFAULT_BATCH_END) -> DataFrame:
-    """The ledger rows one batch appends: its end offsets under the group's next commit number."""
-    commits = read_table(spark, data_dir, "offset_commits")
-    ranges = off.offset_ranges(read_log_lines(spark, data_dir), t0, t1)
-    return off.commit_rows(ranges, group, off.next_commit_seq(commits, group), committed_at)
+                   t0=DEFAULT_BATCH_START, t1=DEFAULT_BATCH_END, committed_at=DEFAULT_BATCH_END,
+                   run_dir: str | None = None) -> DataFrame:
+    """Write one batch's lines, then append its end offsets to the ledger, and return the appended rows.
+
+    They carry the group's next commit number. Lines and ledger lie below ``run_dir``, by
+    default a fresh folder; commits made there earlier count too.
+    """
+    run = run_dir or new_run_dir(spark, "commit")
+    commits = read_table(spark, data_dir, "offset_commits").select("group_name", "commit_seq")
+    if has_table(spark, f"{run}/ledger"):
+        commits = commits.unionByName(spark.read.parquet(f"{run}/ledger").select("group_name", "commit_seq"))
+    number = off.next_commit_seq(commits, group)
+    batch = read_log_lines(spark, data_dir).where((F.col("arrival_ts") >= F.lit(t0)) & (F.col("arrival_ts") < F.lit(t1)))
+    data = f"{run}/lines/{group}"
+    write_batch(batch, data, number)
+    ranges = off.offset_ranges(spark.read.parquet(f"{data}/{BATCH_COLUMN}={number}"))
+    off.commit_rows(ranges, group, number, committed_at).write.mode("append").parquet(f"{run}/ledger")
+    return spark.read.parquet(f"{run}/ledger").where((F.col("group_name") == group) & (F.col("commit_seq") == number))
 
 
 def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Table writers for cleaned rows.
 
 Every write here is keyed by a batch id and overwrites only that batch's
-partition (dynamic partition overwrite), so a retried or replayed batch
-replaces its earlier rows instead of adding them twice.
+partition, so a retried or replayed batch replaces its earlier rows instead of
+adding them twice.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,50 @@ def table_name(db: str, appkey: str, template: str = DEFAULT_TEMPLATE) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table at ``path``, replacing that batch only."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path))
+    """Write ``df`` as batch ``batch_id`` of the table at ``path``, replacing that batch only.
+
+    A batch without rows replaces its earlier rows too.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+
+def table_dir(out_dir: str, name: str) -> str:
+    """The folder of table ``name``; appkeys may hold characters that paths give a meaning."""
+    return f"{out_dir}/{quote(name, safe='')}"
+
+
+def stored_names(names: list[str]) -> list[str]:
+    """Column names under which a table keeps the fields ``names``.
+
+    Field names are case-sensitive, columns mostly aren't. A name that an earlier one takes
+    up to its case gets a number behind it.
+    """
+    taken, stored = {BATCH_COLUMN}, []
+    for name in names:
+        column, n = name, 1
+        while column.lower() in taken:
+            n += 1
+            column = f"{name}_{n}"
+        taken.add(column.lower())
+        stored.append(column)
+    return stored
+
+
+def clear_batch(spark: SparkSession, out_dir: str, batch_id, written: set[str]) -> None:
+    """Empty batch ``batch_id`` in all tables below ``out_dir`` but those just ``written``.
+
+    A batch that is written again under another spec may have no rows left for some tables.
+    """
+    for name in set(listed_tables(spark, out_dir)) - written:
+        old = f"{table_dir(out_dir, name)}/{BATCH_COLUMN}={batch_id}"
+        if has_table(spark, old):
+            write_batch(spark.createDataFrame([], spark.read.parquet(old).schema), table_dir(out_dir, name), batch_id)
 
 
 def app_rows(cleaned: DataFrame, appkey: str, names: list[str]) -> DataFrame:
-    """One app's cleaned rows as a table with its own columns, in turn order."""
+    """One app's cleaned rows as a table with its own columns (``stored_names``), in turn order."""
     return cleaned.where(F.col("appkey") == appkey).select(
-        *[F.col("values")[i].alias(n) for i, n in enumerate(names)])
+        *[F.col("values")[i].alias(n) for i, n in enumerate(stored_names(names))])
 
 
 def route_by_appkey(cleaned: DataFrame, spec: DataFrame, out_dir: str, db: str, batch_id,
@@ -52,7 +89,7 @@ def route_by_appkey(cleaned: DataFrame, spec: DataFrame, out_dir: str, db: str,
 
     def write(item):
         name, appkey, names = item
-        write_batch(app_rows(cleaned, appkey, names), f"{out_dir}/{name}", batch_id)
+        write_batch(app_rows(cleaned, appkey, names), table_dir(out_dir, name), batch_id)
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(todo)))) as pool:
         list(pool.map(write, todo))
@@ -85,8 +122,8 @@ def write_apps_by_name(cleaned: DataFrame, out_dir: str, db: str, batch_id, colu
             known.extend(n for n, _ in missing_columns(names, known))
         values = F.map_from_arrays("names", "values")
         rows = cleaned.where(F.col("appkey") == appkey).select(
-            *[F.try_element_at(values, F.lit(c)).alias(c) for c in known])
-        writes.append((rows, f"{out_dir}/{name}", name))
+            *[F.try_element_at(values, F.lit(c)).alias(stored) for c, stored in zip(known, stored_names(known))])
+        writes.append((rows, table_dir(out_dir, name), name))
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
         list(pool.map(lambda w: write_batch(w[0], w[1], batch_id), writes))
     return [w[2] for w in writes]
@@ -105,10 +142,16 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder) and any(s.getPath().getName()[0] != "_" or s.isDirectory() for s in fs.listStatus(folder))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def table_counts(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """``table_name, rows`` for tables written below ``out_dir``."""
-    frames = [spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(n).alias("table_name"), "rows") for n in sorted(set(names)) if has_table(spark, f"{out_dir}/{n}")]
+    frames = [spark.read.parquet(table_dir(out_dir, n)).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows") for n in sorted(set(names)) if has_table(spark, table_dir(out_dir, n))]
     if not frames:
         return spark.createDataFrame([], "table_name string, rows bigint")
     out = frames[0]
@@ -158,11 +201,11 @@ def missing_columns(spec_fields: list[str], existing: list[str]) -> list[tuple[s
 def add_missing_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
     """Give a Parquet table all of ``columns`` as nullable text, never dropping any.
 
-    An empty file with the full column list is added to the table; readers that
+    Batch -1 of the table has no rows, only the full column list; readers that
     merge schemas then see the new columns, and older rows read NULL there.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    schema = ", ".join(f"`{c}` string" for c in stored_names(columns))
+    write_batch(spark.createDataFrame([], schema), path, -1)
 
 
 def listed_tables(spark: SparkSession, out_dir: str) -> list[str]:
@@ -173,7 +216,7 @@ def listed_tables(spark: SparkSession, out_dir: str) -> list[str]:
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    return sorted(unquote(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
 
 
 def add_columns_sql(table: str, columns: list[str]) -> str:

@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines
 from beaconflow.operators.parse import POSITION
+from beaconflow.operators.specs import spec_snapshot
 from beaconflow.sources.tables import spread
 from beaconflow.sinks.tables import (
     DEFAULT_TEMPLATE,
     REJECTS_TABLE,
+    clear_batch,
     has_table,
+    is_complete,
     route_by_appkey,
     write_batch,
 )
@@ -40,9 +43,13 @@ class SpecSource:
     """Hands out the spec snapshot for each batch; reloads after ``interval_s``.
 
     ``loader`` returns ``(spec, ok)``. A failed or invalid reload keeps the last
-    good snapshot, which is swapped whole, never field by field.
+    good snapshot, which is swapped whole, never field by field. With a ``folder`` the
+    snapshot of every batch is saved there, so that a batch which a restarted job
+    repeats keeps its spec.
     """
 
+    folder: str | None = None
+
     def __init__(self, loader: Callable[[], tuple[DataFrame, bool]], interval_s: float = REFRESH_SECONDS,
                  clock: Callable[[], float] = time.monotonic):
         self.loader, self.interval_s, self.clock = loader, interval_s, clock
@@ -55,6 +62,10 @@ class SpecSource:
     def for_batch(self, batch_id: int) -> DataFrame:
         if batch_id in self.by_batch:
             return self.by_batch[batch_id]
+        saved = f"{self.folder}/{batch_id}"
+        if self.folder and is_complete(self.spec.sparkSession, saved):
+            self.by_batch[batch_id] = spec_snapshot(self.spec.sparkSession.read.parquet(saved))
+            return self.by_batch[batch_id]
         if self.clock() - self.loaded_at >= self.interval_s:
             try:
                 spec, ok = self.loader()
@@ -63,6 +74,8 @@ class SpecSource:
             except Exception:
                 pass
             self.loaded_at = self.clock()
+        if self.folder:
+            self.spec.coalesce(1).write.mode("overwrite").parquet(saved)
         self.by_batch[batch_id] = self.spec
         return self.spec
 
@@ -97,8 +110,9 @@ def process_batch(batch: DataFrame, batch_id: int, specs: SpecSource, ranges: Da
         sink.written.add(rejects_name)
         cleaned = clean_lines(classified, ranges).select(*POSITION, "appkey", "values").persist()
         try:
-            for name, _ in route_by_appkey(cleaned, spec, sink.out_dir, sink.db, batch_id, sink.template):
-                sink.written.add(name)
+            apps = {name for name, _ in route_by_appkey(cleaned, spec, sink.out_dir, sink.db, batch_id, sink.template)}
+            sink.written |= apps
+            clear_batch(spark, sink.out_dir, batch_id, apps | {rejects_name})
         finally:
             cleaned.unpersist()
         if sink.after_data:
