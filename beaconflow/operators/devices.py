@@ -72,9 +72,10 @@ def merge_device_day(state: DataFrame | None, day: DataFrame) -> DataFrame:
                                    F.coalesce(F.col("d.apps"), F.array().cast("array<string>")))).alias("apps"))
 
 
-def device_day_aggregate(records: DataFrame) -> DataFrame:
-    """Per-device aggregate of some records: ``uuid, ts(arrival), topic, partition, offset, ver, appkey``."""
-    return records.groupBy("uuid").agg(
+def device_day_aggregate(records: DataFrame, *by: str) -> DataFrame:
+    """Aggregate per device, and per value of the columns ``by``, of some records:
+    ``uuid, arrival_ts, topic, partition, offset, ver, appkey``."""
+    return records.groupBy("uuid", *by).agg(
         F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"),
         F.max(F.struct("arrival_ts", "topic", "partition", "offset", "ver")).alias("last"),
         F.count(F.lit(1)).alias("n_records"),

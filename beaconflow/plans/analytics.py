@@ -37,7 +37,9 @@ def _accepted(spark, data_dir, key, fields=("uuid",), dedupe=True) -> DataFrame:
 
 def hourly_app_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Accepted records and distinct devices per app, device date and hour."""
-    acc = _accepted(spark, data_dir, key).select("appkey", "dt", "hour", valid_id(F.col("uuid")).alias("uuid"))
+    # Copies of a record have the same line, so whole rows can be compared, which needs no sort.
+    acc = _accepted(spark, data_dir, key, dedupe=False).select(
+        *POSITION, "appkey", "dt", "hour", valid_id(F.col("uuid")).alias("uuid")).distinct()
     return acc.groupBy("appkey", "dt", "hour").agg(
         F.count(F.lit(1)).alias("n_records"), F.countDistinct("uuid").alias("n_devices"))
 
@@ -65,9 +67,9 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str, key: str = D
 
 def geo_traffic_breakdown(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Records and devices per app, device date, country and ISP."""
-    acc = _accepted(spark, data_dir, key)
-    located = enrich_geo(acc.select("appkey", "dt", "ip_num", valid_id(F.col("uuid")).alias("uuid")),
-                         read_table(spark, data_dir, "ip_ranges"))
+    acc = _accepted(spark, data_dir, key, dedupe=False).select(
+        *POSITION, "appkey", "dt", "ip_num", valid_id(F.col("uuid")).alias("uuid")).distinct()
+    located = enrich_geo(acc.drop(*POSITION), read_table(spark, data_dir, "ip_ranges"))
     return located.groupBy("appkey", "dt", "country", "isp").agg(
         F.count(F.lit(1)).alias("n_records"), F.countDistinct("uuid").alias("n_devices"))
 
@@ -200,16 +202,18 @@ def device_identity_graph(spark: SparkSession, data_dir: str, key: str = DEFAULT
 def device_dimension_upsert(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """The device table after merging each arrival day's records into it in turn."""
     acc = _accepted(spark, data_dir, key, fields=("uuid", "ver"))
-    rec = materialize(acc.select(valid_id(F.col("uuid")).alias("uuid"), F.coalesce("ver", F.lit("-")).alias("ver"),
-                                 "appkey", "arrival_ts", *POSITION)
-                      .where(F.col("uuid").isNotNull())
-                      .withColumn("__day", F.to_date("arrival_ts")))
-    days = sorted(r[0] for r in rec.select("__day").distinct().collect())
+    rec = (acc.select(valid_id(F.col("uuid")).alias("uuid"), F.coalesce("ver", F.lit("-")).alias("ver"),
+                      "appkey", "arrival_ts", *POSITION)
+           .where(F.col("uuid").isNotNull())
+           .withColumn("__day", F.to_date("arrival_ts")))
+    # One pass over the records; the merges read a row per device and day.
+    daily = materialize(dev.device_day_aggregate(rec, "__day"))
+    days = sorted(r[0] for r in daily.select("__day").distinct().collect())
     state = None
     for day in days:
-        state = materialize(dev.merge_device_day(state, dev.device_day_aggregate(rec.where(F.col("__day") == day))))
+        state = materialize(dev.merge_device_day(state, daily.where(F.col("__day") == day).drop("__day")))
     if state is None:
-        state = dev.device_day_aggregate(rec)
+        state = daily
     return state.select("uuid", "first_seen", "last_seen", F.col("last.ver").alias("last_ver"),
                         "n_records", "apps")
 
@@ -256,10 +260,12 @@ def app_version_adoption(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     acc = _accepted(spark, data_dir, key, fields=("uuid", "ver"), dedupe=False)
     pairs = acc.select("appkey", "dt", F.coalesce("ver", F.lit("-")).alias("ver"),
                        valid_id(F.col("uuid")).alias("uuid")).where(F.col("uuid").isNotNull())
-    per_ver = pairs.groupBy("appkey", "dt", "ver").agg(F.countDistinct("uuid").alias("devices"))
-    per_day = pairs.groupBy("appkey", "dt").agg(F.countDistinct("uuid").alias("day_devices"))
-    return per_ver.join(per_day, ["appkey", "dt"]).select(
-        "appkey", "dt", "ver", "devices", (F.col("devices") / F.col("day_devices")).alias("share"))
+    devices = pairs.groupBy("appkey", "dt", "uuid").agg(F.collect_set("ver").alias("vers"))
+    # Each device's first version stands for the device in the day's total.
+    per_ver = devices.select("appkey", "dt", F.posexplode("vers").alias("n", "ver")).groupBy("appkey", "dt", "ver").agg(
+        F.count("*").alias("devices"), F.count_if(F.col("n") == 0).alias("firsts"))
+    day_devices = F.sum("firsts").over(Window.partitionBy("appkey", "dt"))
+    return per_ver.select("appkey", "dt", "ver", "devices", (F.col("devices") / day_devices).alias("share"))
 
 
 # A device whose typical clock offset exceeds this many seconds is flagged.

@@ -25,7 +25,8 @@ from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_
 from beaconflow.session import new_run_dir
 from beaconflow.sinks import tables as sinks
 from beaconflow.sources import config as job_cfg
-from beaconflow.sources.log_stream import SLICE_FILES, read_archive_stream, read_log_table_stream, stage_archive
+from beaconflow.sources.log_stream import (SLICE_FILES, read_archive_stream, read_kafka_stream, read_log_table_stream,
+                                           stage_archive)
 from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table, spread
 from beaconflow.sinks.tables import write_batch
 from beaconflow.streaming.dedupe import unseen_records
@@ -81,6 +82,15 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
     return job, specs, ranges
 
 
+def _job_lines(spark, data_dir, job, live=False) -> DataFrame:
+    """The lines of the job's topics: from its brokers if ``live``, else replayed from the log table."""
+    if live:
+        if not job.broker_list:
+            raise JobRefused(f"job {job.streaming_key!r} names no brokers")
+        return read_kafka_stream(spark, job.broker_list, job.topics)
+    return read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
+
+
 def _run(spark, lines, specs, ranges, sink, run_dir, trigger=None):
     specs.folder = f"{run_dir}/specs"
     q = start_ingest(lines, specs, ranges, sink, f"{run_dir}/checkpoint", trigger)
@@ -89,16 +99,17 @@ def _run(spark, lines, specs, ranges, sink, run_dir, trigger=None):
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, run_dir: str | None = None,
-                  trigger: dict | None = None) -> DataFrame:
+                  trigger: dict | None = None, live: bool = False) -> DataFrame:
     """Stream the job's topics through the cleaning job into per-app tables and rejects.
 
     ``run_dir`` holds the tables and the stream's progress; a call with the folder of an earlier run
     reads only what came since. ``trigger`` goes to Spark: by default the job reads what is
     there and ends, with ``{"processingTime": "5 seconds"}`` it runs until it is stopped.
+    With ``live`` it reads the brokers that the job's configuration names instead of the log table.
     """
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = run_dir or new_run_dir(spark, "stream_ingest")
-    lines = read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
+    lines = _job_lines(spark, data_dir, job, live)
     sink = IngestSink(out_dir=f"{run}/tables", db=job.table_name)
     _run(spark, lines, specs, ranges, sink, run, trigger)
     return sinks.table_counts(spark, sink.out_dir, sinks.listed_tables(spark, sink.out_dir))
@@ -121,14 +132,15 @@ def ingest_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = D
 
 
 def run_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                             resume: int = 1, run_dir: str | None = None, trigger: dict | None = None) -> IngestSink:
+                             resume: int = 1, run_dir: str | None = None, trigger: dict | None = None,
+                             live: bool = False) -> IngestSink:
     """Run the durable-offset ingest and return its sink (tables and ledger folders).
 
     With the ``run_dir`` of an earlier run, it goes on from there and appends to its ledger.
     """
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = run_dir or new_run_dir(spark, "ingest_durable")
-    lines = read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
+    lines = _job_lines(spark, data_dir, job, live)
     if resume:
         starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id)
         lines = off.replay_from(lines, starts)
@@ -148,36 +160,38 @@ def ingest_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DE
 
 def run_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
                             as_of=DEFAULT_AS_OF, max_age_s: int = DEFAULT_MAX_AGE_S,
-                            sync_every_s: float = 180.0):
+                            sync_every_s: float = 180.0, run_dir: str | None = None,
+                            trigger: dict | None = None, live: bool = False):
     """Run the cached-offset ingest; returns ``(sink, run_dir, durable_versions_dir)``.
 
+    With the ``run_dir`` of an earlier run, it goes on from there and keeps its cache current.
+
     The cache's state is ``current_cache(sink.cache_dir, seed)``; every sync writes
     the whole durable ledger as a new version below ``durable_versions_dir``.
     """
     import time
 
     job, specs, ranges = prepare_job(spark, data_dir, key)
-    run = new_run_dir(spark, "ingest_cached")
+    run = run_dir or new_run_dir(spark, "ingest_cached")
     cache_seed = read_table(spark, data_dir, "offset_cache")
     durable = read_table(spark, data_dir, "offset_ledger")
     starts = off.fallback_starts(cache_seed, durable, job.group_id, as_of, max_age_s).select(
         "topic_name", "partition_num", F.col("offset").alias("start"), F.lit(0).alias("excluded"))
-    lines = off.replay_from(read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics)),
-                            starts)
+    lines = off.replay_from(_job_lines(spark, data_dir, job, live), starts)
     sink = _ledger_sink(spark, data_dir, job, run, cache=True)
-    state = {"last_sync": time.monotonic(), "version": 0}
+    state = {"last_sync": time.monotonic()}
 
     def sync(_batch_id=None, force=False):
         if force or time.monotonic() - state["last_sync"] >= sync_every_s:
             now = spark.sql("select localtimestamp()").collect()[0][0]
             cache = current_cache(spark, sink.cache_dir, cache_seed)
             synced = off.sync_offsets(durable, cache, job.group_id, now, max_age_s)
-            state["version"] += 1
-            synced.write.mode("errorifexists").parquet(f"{run}/durable/v={state['version']:06d}")
+            # Named by time, so that the versions of later runs follow those of earlier ones.
+            synced.write.mode("errorifexists").parquet(f"{run}/durable/v={time.time_ns() // 1000}")
             state["last_sync"] = time.monotonic()
 
     sink.on_batch_done = sync
-    _run(spark, lines, specs, ranges, sink, run)
+    _run(spark, lines, specs, ranges, sink, run, trigger)
     sync(force=True)
     return sink, run, f"{run}/durable"
 

@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from beaconflow.sources.tables import LOG_COLUMNS, table_path
 
+# Kafka's name for the first offset that a partition still has.
+EARLIEST = -2
 LOG_SCHEMA = "topic string, partition int, offset bigint, arrival_ts timestamp_ntz, line string"
 
 
 def kafka_options(brokers: str, topics: list[str] | tuple[str, ...],
-                  starts: dict[tuple[str, int], int] | None = None) -> dict[str, str]:
+                  starts: dict[tuple[str, int], int] | None = None,
+                  partitions: dict[str, int] | None = None) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``.
 
     Without stored positions the topics are subscribed from the earliest offset.
     With positions the partitions are *assigned*, so partitions left out (for
     example disabled ones) are never read, and each starts at its stored offset.
+    ``partitions`` holds the number of partitions of each topic: those without a
+    position are then read from their beginning, and those whose position is None
+    are left out.
     A stream whose offsets are gone from the bus fails rather than skip records.
     """
     opts = {"kafka.bootstrap.servers": brokers}
@@ -30,7 +36,8 @@ def kafka_options(brokers: str, topics: list[str] | tuple[str, ...],
         opts.update({"subscribe": ",".join(sorted(set(topics))), "startingOffsets": "earliest"})
         return opts
     by_topic: dict[str, dict[str, int]] = {}
-    for (topic, partition), offset in sorted(starts.items()):
+    known = {(t, p): EARLIEST for t in topics for p in range((partitions or {}).get(t, 0))} | starts
+    for (topic, partition), offset in sorted((at, n) for at, n in known.items() if n is not None):
         by_topic.setdefault(topic, {})[str(partition)] = int(offset)
     opts["assign"] = json.dumps({t: sorted(int(p) for p in ps) for t, ps in by_topic.items()})
     opts["startingOffsets"] = json.dumps(by_topic)

@@ -9,7 +9,7 @@ from beaconflow.operators.specs import spec_versions, versioned_spec_snapshot
 from beaconflow.plans import cleaning, jobs
 from beaconflow.plans.offsets import commit_offsets
 from beaconflow.sinks import tables as sinks
-from beaconflow.streaming.ingest import IngestSink, SpecSource, process_batch
+from beaconflow.streaming.ingest import IngestSink, SpecSource, current_cache, process_batch
 from tests.helpers import as_multiset
 
 SPEC = "appkey string, fields array<struct<turn:int,field:string>>"
@@ -83,6 +83,27 @@ def test_a_second_ingest_call_reads_only_new_records(spark, data_root, tmp_path)
     assert _rows(both) == _rows(jobs.stream_ingest(spark, source))
 
 
+def test_a_live_job_reads_the_topics_from_its_brokers(spark, data_root, tmp_path, monkeypatch):
+    source, asked = f"{data_root}/sf0.001", []
+
+    def bus(session, brokers, topics):
+        asked.append((brokers, sorted(topics)))
+        return jobs.read_log_table_stream(session, source).where(F.col("topic").isin(*topics))
+
+    monkeypatch.setattr(jobs, "read_kafka_stream", bus)
+    job = spark.read.parquet(f"{source}/job_config.parquet").where("streaming_key = 'box_rt'").first()
+    run = f"{tmp_path}/run"
+    sink, _, versions = jobs.run_with_cached_offsets(spark, source, run_dir=run, live=True)
+    assert asked == [(job.broker_list, ["devlog_main", "devlog_media"])]
+    # A second call with the same folder finds nothing new and keeps the tables and the cache.
+    state = lambda: (_rows(sinks.table_counts(spark, sink.out_dir, sinks.listed_tables(spark, sink.out_dir))),
+                     _rows(current_cache(spark, sink.cache_dir)))
+    before = state()
+    jobs.run_with_cached_offsets(spark, source, run_dir=run, live=True)
+    assert before == state() and before[0] and before[1]
+    assert len([v for v in os.listdir(versions) if v.startswith("v=")]) == 2
+
+
 def test_a_repeated_batch_keeps_its_spec_after_a_restart(spark, tmp_path):
     for field in ("x", "y"):
         specs = SpecSource(lambda: (spark.createDataFrame([("a", [(0, field)])], SPEC), True))

@@ -32,6 +32,10 @@ def test_kafka_options():
     opts = kafka_options("b:9092", ["t1"], {("t1", 0): 5, ("t1", 2): 0})
     assert json.loads(opts["assign"]) == {"t1": [0, 2]}
     assert json.loads(opts["startingOffsets"]) == {"t1": {"0": 5, "2": 0}}
+    # Partition 1 has no position and starts from the beginning; partition 2 is left out.
+    opts = kafka_options("b:9092", ["t1", "t2"], {("t1", 0): 5, ("t1", 2): None}, {"t1": 3, "t2": 1})
+    assert json.loads(opts["assign"]) == {"t1": [0, 1], "t2": [0]}
+    assert json.loads(opts["startingOffsets"]) == {"t1": {"0": 5, "1": -2}, "t2": {"0": -2}}
 
 
 def test_append_by_name_keeps_earlier_rows(spark):
