@@ -5,7 +5,8 @@ branch by minwise tokens: at a node, all documents choose the same hash function
 whose smallest token under it agrees go on together. Similar documents mostly stay together,
 others part. A node that is small enough is compared exhaustively, a larger one branches
 again. Enough trees find practically every similar pair, and all links are confirmed on the
-full sets.
+full sets. Large groups of documents that are nearly the same don't fall apart. They are linked
+through a few of their own documents, and only what this leaves unconnected is compared further.
 
 Equal sets are one member from the start, so a group of copies of any size costs as much as one
 document. No task ever holds more than a small node.
@@ -117,8 +118,11 @@ def _branches(path: Column, tokens: Column) -> Column:
     return F.when(second, F.array_distinct(F.array(below(0), below(1)))).otherwise(F.array(below(0)))
 
 
-def small_nodes(sets: DataFrame) -> DataFrame:
-    """``path, doc_id`` of all nodes with 2 to ``NODE`` of the ``sets`` (``doc_id, tokens``)."""
+def small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``path, doc_id`` of all nodes with 2 to ``NODE`` of the ``sets`` (``doc_id, tokens``), and of tight ones.
+
+    Tight nodes are larger still after ``LEVELS`` levels, as most of their documents are alike.
+    """
     roots = F.flatten(F.array(*[_branches(F.lit(tree).cast("long"), F.col("tokens")) for tree in range(TREES)]))
     entries, small = sets.select("doc_id", F.explode_outer(roots).alias("path")), None
     for level in range(LEVELS):
@@ -128,26 +132,51 @@ def small_nodes(sets: DataFrame) -> DataFrame:
         small = ready if small is None else small.unionByName(ready)
         large = entries.where(F.col("count") > NODE)
         if large.isEmpty():
-            return small
+            return small, None
         if level + 1 < LEVELS:
             entries = large.join(sets, "doc_id").select("doc_id", F.explode_outer(_branches(F.col("path"), F.col("tokens"))).alias("path"))
-    return small.unionByName(_tight_nodes(large.select("path", "doc_id"), sets))
+    return small, large.select("path", "doc_id", F.col("count").alias("n"))
+
+
+def _shares(count: Column) -> Column:
+    """How many shares of about half a node ``count`` documents make."""
+    return F.ceil(count * 2 / NODE).cast("long")
+
+
+def dealt_nodes(tight: DataFrame) -> DataFrame:
+    """Small nodes that link most documents of the ``tight`` ones (``path, doc_id, n``).
+
+    Each document is dealt to one share of one of its nodes. Some documents of a node, its hubs,
+    are in all of its shares and connect them. Nodes have mostly the same hubs, which connect the nodes.
+    """
+    homes = tight.groupBy("doc_id").agg(F.min("path").alias("home"))
+    shares = _shares(F.col("n"))
+    hub = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 33) * F.col("n") < NODE // 16 * 2**31
+    own = F.when(F.col("path") == F.col("home"), F.array(F.pmod(F.xxhash64("doc_id"), shares)))
+    return (tight.join(homes, "doc_id")
+            .select("path", "doc_id", F.explode(F.when(hub, F.sequence(F.lit(0).cast("long"), shares - 1)).otherwise(own)).alias("share"))
+            .select(F.xxhash64("path", "share").alias("path"), "doc_id"))
 
 
-def _tight_nodes(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Small nodes from nodes that don't fall apart, as nearly all their documents are alike.
+def open_nodes(tight: DataFrame, roots: DataFrame) -> DataFrame:
+    """Small nodes with all pairs of the ``tight`` ones that may still connect something.
 
-    Those with exactly the tokens of the node's first document are dealt out to small nodes,
-    each with that document, which links them. The others, few by now, go to every one of these nodes.
+    ``roots`` has ``doc_id, root``: what is connected so far. Documents with a node's most common
+    root need no comparison among themselves. The others meet each other and all of those,
+    share by share, so no pair is left out and no small node holds more than two shares.
     """
-    first = entries.groupBy("path").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    known = entries.join(sets, "doc_id").join(first, "path").join(
-        sets.select(F.col("doc_id").alias("first"), F.col("tokens").alias("__first")), "first")
-    shares = F.ceil(F.col("n") * 2 / NODE).cast("long")
-    one = F.array(F.pmod(F.xxhash64("doc_id"), shares))
-    alike = (F.col("tokens") == F.col("__first")) & (F.col("doc_id") != F.col("first"))
-    return known.select(F.explode(F.when(alike, one).otherwise(F.sequence(F.lit(0), shares - 1))).alias("share"),
-                        "path", "doc_id").select(F.xxhash64("path", "share").alias("path"), "doc_id")
+    known = materialize(tight.join(roots, "doc_id"))
+    main = (known.groupBy("path", "root").count().groupBy("path")
+            .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("__in"), F.sum("count").alias("__all"))
+            .select("path", "main", _shares(F.col("__all") - F.col("__in")).alias("out"), _shares(F.col("__in")).alias("in"))
+            .where("out > 0"))
+    inside = F.col("root") == F.col("main")
+    number = F.xxhash64("doc_id", F.lit(4))
+    share = F.when(inside, F.col("out") + F.pmod(number, F.col("in"))).otherwise(F.pmod(number, F.col("out")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("out")).otherwise(F.col("out") + F.col("in")) - 1)
+    return (known.join(main, "path").withColumn("share", share)
+            .select("path", "doc_id", "share", F.explode(others).alias("other")).where("share <> other")
+            .select(F.xxhash64("path", F.least("share", "other"), F.greatest("share", "other")).alias("path"), "doc_id"))
 
 
 def _joined(size: int, pairs: np.ndarray) -> np.ndarray:
@@ -167,12 +196,13 @@ def _joined(size: int, pairs: np.ndarray) -> np.ndarray:
 def candidate_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """``group_key, doc_id``: documents of one node that are connected by similar sketches.
 
-    Every pair of a node is looked at. Most nodes of different trees lead to the same
-    groups, which are returned once.
+    Every pair of a node is looked at, but for those that have the same ``root`` in ``sets``
+    (``doc_id, tokens, root``) already. Most nodes of different trees lead to the same groups,
+    which are returned once.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "path"):
-            path, ids = frame["path"].to_numpy(), frame["doc_id"].to_numpy()
+            path, ids, root = (frame[c].to_numpy() for c in ("path", "doc_id", "root"))
             sketch = np.stack(frame["tokens"].to_list()).astype(np.uint8)
             stops = np.append(np.flatnonzero(path[1:] != path[:-1]) + 1, len(path))
             stop = stops[np.searchsorted(stops, np.arange(len(path)), side="right")]
@@ -181,8 +211,9 @@ def candidate_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
                 at = at[at + step < stop[at]]
                 if not len(at):
                     break
-                alike = (sketch[at] == sketch[at + step]).sum(1) >= SKETCH_SHARE * TOKENS
-                found.append(np.c_[at[alike], at[alike] + step])
+                apart = at[root[at] != root[at + step]]
+                alike = apart[(sketch[apart] == sketch[apart + step]).sum(1) >= SKETCH_SHARE * TOKENS]
+                found.append(np.c_[alike, alike + step])
             pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
             label = _joined(len(path), pairs)
             member = np.unique(pairs)
@@ -192,7 +223,7 @@ def candidate_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
             keys = [xxhash.xxh3_64_intdigest(own[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
             yield pd.DataFrame({"group_key": np.repeat(np.array(keys, np.uint64), np.diff(cuts)).view(np.int64), "doc_id": own})
 
-    rows = nodes.join(sets, "doc_id").select("path", "doc_id", "tokens")
+    rows = nodes.join(sets, "doc_id").select("path", "doc_id", "tokens", "root")
     return (rows.repartition("path").sortWithinPartitions("path").mapInPandas(run, "group_key long, doc_id long")
             .distinct())
 
@@ -260,8 +291,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     firsts = materialize(firsts)
     sets = materialize(described.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
                        .select("doc_id", "tokens"))
-    groups = materialize(candidate_groups(small_nodes(sets), sets))
-    roots = component_roots(confirmed_links(groups, docs))
+    small, tight = small_nodes(sets)
+    nodes = small if tight is None else small.unionByName(dealt_nodes(tight))
+    groups = materialize(candidate_groups(nodes, sets.withColumn("root", F.col("doc_id"))))
+    links = confirmed_links(groups, docs)
+    if tight is not None:
+        links = materialize(links)
+        connected = sets.join(component_roots(links), F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "tokens", F.coalesce("root", "doc_id").alias("root"))
+        connected = materialize(connected)
+        groups = materialize(candidate_groups(open_nodes(tight, connected.select("doc_id", "root")), connected))
+        links = links.unionByName(confirmed_links(groups, docs))
+    roots = component_roots(links)
     merged = (firsts.join(roots, F.col("first") == F.col("node"), "left")
               .select("set_key", F.coalesce("root", "first").alias("root")))
     component = F.coalesce("root", "doc_id")

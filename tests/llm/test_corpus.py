@@ -81,6 +81,28 @@ def test_large_nodes_branch_and_tight_ones_are_dealt_out(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_large_groups_of_distinct_near_copies_stay_in_small_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE", 64)
+    monkeypatch.setattr(near_copies, "LEVELS", 2)
+    sizes, compare = [], near_copies.candidate_groups
+
+    def watched(nodes, sets):
+        sizes.append(nodes.groupBy("path").count().agg(F.max("count")).first()[0] or 0)
+        return compare(nodes, sets)
+
+    monkeypatch.setattr(near_copies, "candidate_groups", watched)
+    base = prose(5, 300).split()
+    edit = lambda words, at, name: words[:at] + [name] + words[at + 1:]
+    texts = [edit(edit(base, k * 7 % 300, f"v{k}"), k * 11 % 300, f"w{k}") for k in range(500)]
+    far = base  # a chain that leaves the group step by step: only neighbours are alike
+    for k in range(24):
+        far = edit(edit(edit(edit(far, k * 12, f"a{k}"), k * 12 + 3, f"b{k}"), k * 12 + 6, f"c{k}"), k * 12 + 9, f"d{k}")
+        texts.append(far)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_copies.near_copies(docs).collect()} == {0}
+    assert max(sizes) <= 2 * near_copies.NODE
+
+
 def test_rules_measure_whole_texts(docs, rows):
     found = collected(host_rules.judge_documents(docs))
     for i, text, *_ in rows:
