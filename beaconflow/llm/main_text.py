@@ -27,6 +27,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be missing: the next block ends them.
 LOOSE = frozenset("p li dt dd tr td th option".split())
+# Of the elements that MARKUP doesn't take as a whole, those a head may hold. Others and text end it.
+IN_HEAD = frozenset("base head link meta".split())
 # Parts of a page that are never article text, by element and by words in class, id or role.
 ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
 ASIDE_WORDS = frozenset(
@@ -73,10 +75,15 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool]]:
         if text:
             blocks.append((text, aside > 0, article > 0))
 
+    def end_head(text: str, tag: str = "head") -> None:
+        if opened and opened[-1][0] == "head" and (tag not in IN_HEAD or text.strip()):
+            close()
+
     for m in MARKUP.finditer(page):
+        tag = (m[3] or "").lower()
+        end_head(page[at:m.start()], "head" if m[2] or not tag else tag)
         parts.append(page[at:m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
         if tag == "br":
             parts.append(" ")
         if not tag or tag in INLINE:
@@ -92,6 +99,7 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool]]:
             opened.append((tag, stands_aside(tag, m[4], article > 0)))
             aside += opened[-1][1]
             article += tag in ARTICLE
+    end_head(page[at:])
     parts.append(page[at:])
     end_block()
     return blocks

@@ -201,6 +201,13 @@ def test_articles_lose_what_stands_around_them():
     assert main_text.main_text("") == main_text.main_text("<p>") == main_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>", "<b>Bold</b>", "Plain"])
+def test_a_head_may_lack_its_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><link href=x>{start}<article><p>First.</p><p>Second.</p></article>"
+    assert main_text.main_text(page) == "First.\n\nSecond."
+    assert main_text.main_text(f"<head><title>T</title>{start}<p>{'word ' * 40}").endswith("word")
+
+
 def test_archives_round_trip(spark, tmp_path):
     payloads = [None, b"", b"\r\n\r\n", b"a" * 1000, b"a" * 1000, b"b" * 999, b"b" * 999] + [prose(k, 300).encode() for k in range(40)]
     pages = spark.createDataFrame([(i, bytearray(p or b""), f"http://a.org/{i}") for i, p in enumerate(payloads)],
