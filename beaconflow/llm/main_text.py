@@ -1,9 +1,9 @@
 """The main text of web pages, by the distribution of text over their blocks.
 
-Markup is stripped to a sequence of blocks with their text lengths. Summed over a sliding
-window, the lengths surge where the article starts and dive where it ends; the text between
-stays. Blocks of parts that are never article text (menus, forms, notices and the like)
-count as empty, and where a page marks its article, only that part is measured.
+Markup is stripped to a sequence of blocks with their text lengths. Parts that are never article
+text (menus, forms, notices and the like) are left out. Where a page marks its article, that part
+stays. Elsewhere the article starts with the run of blocks in which the text first surges. Lists of
+links part runs before the surge; behind it everything stays, as an article may go on after a list.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+# So many blocks in a row without text of their own part two runs, and so many characters are a surge.
 WINDOW = 3
 SURGE = 80
 MARKUP = re.compile(
@@ -37,6 +37,8 @@ ASIDE_WORDS = frozenset(
     "promo promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HREF = re.compile(r"\bhref\s*=", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -55,25 +57,39 @@ def stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def text_blocks(page: str) -> list[tuple[str, bool, bool]]:
-    """The blocks of a page in order: text, whether it stands aside, whether it is in a marked article."""
-    blocks: list[tuple[str, bool, bool]] = []
+def text_blocks(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """The blocks of a page in order.
+
+    Each has its text, whether it stands aside, whether it is in a marked article, and whether
+    it has words of its own: it is a heading, or not all of its words are in links.
+    """
+    blocks: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
     opened: list[tuple[str, bool]] = []
     aside = article = at = 0
+    link, own = -1, False  # how many elements are open around the current link
 
     def close() -> str:
-        nonlocal aside, article
+        nonlocal aside, article, link
         tag, off = opened.pop()
+        if len(opened) < link:
+            link = -1
         aside -= off
         article -= tag in ARTICLE
         return tag
 
+    def add(text: str) -> None:
+        nonlocal own
+        parts.append(text)
+        own = own or link < 0 and any(map(str.isalnum, html.unescape(text)))
+
     def end_block() -> None:
+        nonlocal own
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append((text, aside > 0, article > 0))
+            blocks.append((text, aside > 0, article > 0, own or any(tag in HEADINGS for tag, _ in opened)))
+        own = False
 
     def end_head(text: str, tag: str = "head") -> None:
         if opened and opened[-1][0] == "head" and (tag not in IN_HEAD or text.strip()):
@@ -82,10 +98,12 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool]]:
     for m in MARKUP.finditer(page):
         tag = (m[3] or "").lower()
         end_head(page[at:m.start()], "head" if m[2] or not tag else tag)
-        parts.append(page[at:m.start()])
+        add(page[at:m.start()])
         at = m.end()
         if tag == "br":
             parts.append(" ")
+        elif tag == "a":
+            link = len(opened) if not m[2] and HREF.search(m[4]) else -1
         if not tag or tag in INLINE:
             continue
         end_block()
@@ -100,40 +118,46 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool]]:
             aside += opened[-1][1]
             article += tag in ARTICLE
     end_head(page[at:])
-    parts.append(page[at:])
+    add(page[at:])
     end_block()
     return blocks
 
 
-def between_surge_and_dive(lengths: list[int], surge: int, window: int) -> tuple[int, int]:
-    """The first and the end position of the run of blocks that holds most text.
+def surge_start(lengths: list[int], surge: int = SURGE, window: int = WINDOW) -> int:
+    """Where the first run of blocks starts whose lengths sum up to ``surge``; without one, the end.
 
-    A run surges where the lengths of ``window`` coming blocks sum up to ``surge`` and dives
-    where they sum up to nothing. Without a surge the run is empty; of equal runs the first counts.
+    ``window`` lengths of 0 in a row end a run.
     """
-    summed = list(accumulate(lengths, initial=0))
-    best, start = (0, 0, 0), None
-    for i in range(len(lengths) + 1):
-        ahead = summed[min(i + window, len(lengths))] - summed[i]
-        if start is None and ahead >= surge and i < len(lengths) and lengths[i]:
-            start = i
-        elif start is not None and not ahead:
-            best = max(best, (summed[i] - summed[start], -start, i))
-            start = None
-    return -best[1], best[2]
+    start = total = empty = 0
+    for i, n in enumerate(lengths):
+        if not n:
+            empty += 1
+            continue
+        if not total or empty >= window:
+            start, total = i, 0
+        total, empty = total + n, 0
+        if total >= surge:
+            return start
+    return len(lengths)
 
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks joined by empty lines, or an empty text.
 
-    In a marked article any text is a surge, and it dives only at the article's end, so that
-    headings, short paragraphs and text behind an advert stay.
+    A marked article stays whole. Elsewhere, headings and short blocks before the first long
+    one belong to its run. Without a surge a short article starts with its first words, and on a
+    page that has text in links only, they count as text.
     """
-    blocks = text_blocks(page)
-    marked = any(inside and not aside for _, aside, inside in blocks)
-    lengths = [0 if aside or marked and not inside else len(text) for text, aside, inside in blocks]
-    start, end = between_surge_and_dive(lengths, *((1, len(blocks)) if marked else (SURGE, WINDOW)))
-    return "\n\n".join(text for (text, _, _), n in zip(blocks[start:end], lengths[start:end]) if n)
+    blocks = [block for block in text_blocks(page) if not block[1]]
+    marked = [text for text, _, inside, _ in blocks if inside]
+    if marked:
+        return "\n\n".join(marked)
+    texts = [text for text, *_ in blocks]
+    own = [len(text) if has_own else 0 for text, _, _, has_own in blocks]
+    start = surge_start(own) if any(own) else surge_start(list(map(len, texts)))
+    if start == len(texts):
+        start = surge_start(own, 1)
+    return "\n\n".join(texts[start:])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -201,6 +201,19 @@ def test_articles_lose_what_stands_around_them():
     assert main_text.main_text("") == main_text.main_text("<p>") == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_articles_without_a_mark_stay_whole():
+    links = "".join(f"<li><a href=/{k}>Link {k}</a></li>" for k in range(5))
+    related = "<div class=related>" + "<p>Read this too</p>" * 4 + "</div>"
+    long, body = "word " * 40, ["<h1><a href=/x>Title</a></h1>", "<p>Jane</p>", "<p>May 1</p>"]
+    page = f"<body><div>Site</div><ul>{links}</ul>{''.join(body)}<p>{long}</p>{related}<p>{long}</p><ul>{links}</ul><p>The end.</p>"
+    found = main_text.main_text(page).split("\n\n")
+    assert found[:5] == ["Title", "Jane", "May 1", long.strip(), long.strip()] and found[-1] == "The end."
+    verse = [f"A short line {k}" for k in range(12)]
+    assert main_text.main_text("".join(f"<p>{v}</p>" for v in verse)).split("\n\n") == verse
+    assert main_text.main_text("<nav>x</nav><h1>News</h1><p>Short.</p>") == "News\n\nShort."
+    assert main_text.main_text(f"<p><a href=/>Back<p>{long}<p>{long}").count("word") == 80  # the link lacks its end tag
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<div>", "<b>Bold</b>", "Plain"])
 def test_a_head_may_lack_its_end_tag(start):
     page = f"<html><head><meta charset=utf-8><title>T</title><link href=x>{start}<article><p>First.</p><p>Second.</p></article>"
