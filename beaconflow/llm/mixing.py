@@ -126,14 +126,14 @@ def mix(docs: DataFrame, schedule=ramp_schedule) -> DataFrame:
                        .alias("positions"))
 
 
-def training_order(docs: DataFrame, schedule=ramp_schedule) -> DataFrame:
+def training_order(docs: DataFrame, schedule=ramp_schedule, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, sorted by their place in training.
 
-    Needs a unique ``doc_id`` besides ``source`` and ``text``; all columns are returned as they are.
+    Needs a unique column ``key`` besides ``source`` and ``text``; all columns are returned as they are.
     Documents without a word have no place in the mix.
     """
-    places = mix(docs, schedule).select(F.col("doc_id").alias("__doc"), F.explode("positions").alias("__position"))
-    return (docs.join(places, F.col("doc_id") == F.col("__doc"))
+    places = mix(docs.withColumn("doc_id", F.col(key)), schedule).select(F.col("doc_id").alias("__doc"), F.explode("positions").alias("__position"))
+    return (docs.join(places, F.col(key) == F.col("__doc"))
             .repartitionByRange("__position", "__doc").sortWithinPartitions("__position", "__doc").drop("__position", "__doc"))
 
 

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from beaconflow.llm import (exact_copies, host_rules, line_spread, main_text, mixing, near_copies, packing,
                             quality_model, url_lists, warc)
 
@@ -103,6 +104,19 @@ def test_large_groups_of_distinct_near_copies_stay_in_small_nodes(spark, monkeyp
     assert max(sizes) <= 2 * near_copies.NODE
 
 
+def test_rows_without_an_id_or_with_the_same_one_are_told_apart(spark, tmp_path):
+    rows = [(k, prose(k), "a") for k in range(40)] + [(None, prose(k), "a") for k in range(40, 44)]
+    rows += [(7, prose(7), "a")] * 3 + [(None, prose(41), "a"), (8, prose(50), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, "").write.parquet(path := f"{tmp_path.as_uri()}/{number}")
+        docs = spark.read.parquet(path)
+        if name == "near dedup":
+            distinct = sorted({(i is None, i or 0, t) for i, t, _ in rows})
+            assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in docs.collect()) == distinct
+    assert max(Counter(r.text for r in docs.collect()).values()) <= mixing.MOST_REPEATS
+
+
 def test_rules_measure_whole_texts(docs, rows):
     found = collected(host_rules.judge_documents(docs))
     for i, text, *_ in rows:
