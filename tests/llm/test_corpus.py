@@ -205,6 +205,14 @@ def test_lines_of_many_sites_stay_once(spark):
     assert found[7].text == "own 7\n" and found[7].n_removed == 2  # ten sites carry either line
 
 
+def test_long_passages_are_common_from_two_sites_on(spark):
+    long, short = prose(1, 51), prose(2, 50)
+    rows = [(k, f"{long}\n{short}\nown {k}", f"s{k % 2}") for k in range(6)] + [(k, prose(3, 51), "s1") for k in (6, 7)]
+    found = collected(line_spread.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert found[0].text == rows[0][1] and found[6].text == found[7].text == prose(3, 51)  # one site only
+    assert all(found[k].text == f"{short}\nown {k}" for k in range(1, 6))
+
+
 def test_articles_lose_what_stands_around_them():
     page = """<html><head><title>T</title><script>var t="</p><p>no";</script></head><body class="with-sidebar"><header>Site</header>
       <nav><a>Home</a></nav><div class="cookie-notice">Accept</div><article><h1>Head &amp; tail</h1><p>First <b>bold</b>
