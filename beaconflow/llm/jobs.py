@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.llm import (exact_copies, host_rules, line_spread, main_text, mixing, near_copies, packing,
-                            quality_model, warc)
+                            quality_model, sharding, token_alignment, warc)
 from beaconflow.operators.records import materialize
 from beaconflow.session import new_run_dir
 from beaconflow.sources.tables import read_table, spread
@@ -18,6 +18,7 @@ from beaconflow.sources.tables import read_table, spread
 ARCHIVE_DATE = "2026-11-02T00:00:00Z"
 RECORD_ID = "urn:page:"
 KEEP_SCORE = 0.7
+SHARDS = 8
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,29 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens laid out in training sequences."""
     return packing.pack(spread(read_table(spark, data_dir, "documents")))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document, and how common its links are in all documents."""
+    groups = F.transform("groups", lambda g: F.concat_ws("|", *(F.array_join(g[side].cast("array<string>"), ",") for side in "ab")))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.array_join(groups, ";"), 256)).otherwise("")
+    folder = new_run_dir(spark, "alignment")
+    (token_alignment.align(spread(read_table(spark, data_dir, "documents")))
+     .select(F.monotonically_increasing_id().alias("row"), "*", digest.alias("groups_sha256")).drop("groups")
+     .write.parquet(f"{folder}/aligned"))
+    aligned = spark.read.parquet(f"{folder}/aligned")
+    token_alignment.link_counts(aligned).write.parquet(f"{folder}/links")
+    support = token_alignment.link_support(aligned, spark.read.parquet(f"{folder}/links"), "row")
+    return aligned.join(support, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")),
+        "groups_sha256")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents into shards, and say where each lies and where it would with one more shard."""
+    folder = f"{new_run_dir(spark, 'shards')}/documents"
+    sharding.write_shards(spread(read_table(spark, data_dir, "documents")), folder, SHARDS)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.read_shards(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
