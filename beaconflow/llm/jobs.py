@@ -82,8 +82,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens meet in every document, and how common its links are in all documents."""
-    groups = F.transform("groups", lambda g: F.concat_ws("|", *(F.array_join(g[side].cast("array<string>"), ",") for side in "ab")))
-    digest = F.when(F.col("n_a") > 0, F.sha2(F.array_join(groups, ";"), 256)).otherwise("")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     folder = new_run_dir(spark, "alignment")
     (token_alignment.align(spread(read_table(spark, data_dir, "documents")))
      .select(F.monotonically_increasing_id().alias("row"), "*", digest.alias("groups_sha256")).drop("groups")

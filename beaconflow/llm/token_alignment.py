@@ -13,6 +13,8 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 # Neither vocabulary has a token that goes on behind a word with a single space, so texts are tokenised word by word.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 # Tokens kept in each Python worker for words met before, and characters aligned at once.
-CACHED_TOKENS, CHARACTERS = 1 << 22, 1 << 22
+CACHED_TOKENS, CHARACTERS = 1 << 21, 1 << 21
 # Links that at least one in so many of all link counts fall on; there are never more than this.
 FREQUENT = 1 << 18
 LINKS = "array<struct<a int, b int, times int>>"
-GROUPS = "array<struct<a array<int>, b array<int>>>"
 
 
 def byte_values() -> dict[str, int]:
@@ -66,15 +67,19 @@ class Words(dict):
 
     def learn(self, words: list[str]) -> None:
         new = list({w for w in words if w not in self})
-        encoded = self.first.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)
-        for word, one, two in zip(new, encoded, self.second.encode(new, num_threads=1)):
-            text = f" {word}".encode()
-            for ids, store, ends in zip((one.ids, two), self.ids, self.ends):
-                store.extend(ids)
-                ends.append(len(store))
-            self.exact.append(all(b"".join(map(spelled.__getitem__, ids)) == text
-                                  for ids, spelled in zip((one.ids, two), self.spelled)))
-            self[word] = len(self)
+        if not new:
+            return
+        encoded = [e.ids for e in self.first.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)]
+        texts, exact = [f" {w}".encode() for w in new], np.ones(len(new), bool)
+        for ids, store, ends, spelled in zip((encoded, self.second.encode(new, num_threads=1)), self.ids, self.ends, self.spelled):
+            before, flat = len(store), list(chain.from_iterable(ids))
+            store.extend(flat)
+            stops = np.cumsum([len(i) for i in ids])
+            ends.extend((stops + before).tolist())
+            if b"".join(map(spelled.__getitem__, flat)) != b"".join(texts):
+                exact &= [b"".join(map(spelled.__getitem__, i)) == t for i, t in zip(ids, texts)]
+        self.exact.extend(exact.tobytes())
+        self.update(zip(new, range(len(self), len(self) + len(new))))
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both lists of ids for each text; empty ones if either tokenizer changes the text."""
@@ -106,11 +111,12 @@ def gallop(shorter: list[int], longer: list[int]) -> list[int]:
     places, at, last = [], 0, len(longer) - 1
     for number in shorter:
         if longer[at] < number:
-            step = 1
-            while at + step < last and longer[at + step] < number:
-                at += step
+            step, at = 1, at + 1
+            while longer[at] < number:
                 step *= 2
-            at = bisect_left(longer, number, at + 1, min(at + step, last))
+                at = min(at + step, last)
+            if step > 1:
+                at = bisect_left(longer, number, max(0, at - step), at)
         places.append(at)
     return places
 
@@ -135,29 +141,43 @@ def align_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
     return np.flatnonzero(common), rank[common], link_a, link_b
 
 
-def _lists(parts: list[np.ndarray], stops: list[np.ndarray] | None = None) -> pa.ListArray:
-    """One list for each part, or, with ``stops``, for each stretch of a part that ends at one of its stops."""
-    sizes = [len(p) for p in parts]
-    if stops is not None:
-        sizes = np.concatenate([np.diff(s, prepend=0) for s in stops])
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
+class Notation:
+    """Groups as text: ids in decimal, those of A, a bar and those of B, with semicolons between groups."""
 
+    def __init__(self, tokens_a: int, tokens_b: int):
+        numbers = [str(i) for i in range(max(tokens_a, tokens_b))]
+        self.inside, self.bar, self.end = (np.array([n + mark for n in numbers], object) for mark in ",|;")
 
-def _aligned(words: Words, texts: list[str]) -> list[pa.Array]:
-    ids, cuts, links, counts = [], [], [], []
+    def write(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """``last_a[i]`` and ``last_b[i]`` are the last tokens of group i."""
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        out = np.empty(len(a) + len(b), object)
+        place_a = np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)
+        place_b = np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)
+        out[place_a], out[place_b] = self.inside[a], self.inside[b]
+        out[place_a[last_a]], out[place_b[last_b]] = self.bar[a[last_a]], self.end[b[last_b]]
+        return "".join(out.tolist())[:-1]
+
+
+@cache
+def _tokenizers(byte_level: str, pieces: str) -> tuple[Words, Notation]:
+    """Kept by a Python worker from task to task, with the words it has met."""
+    words = Words(byte_level, pieces)
+    return words, Notation(*map(len, words.spelled))
+
+
+def _aligned(words: Words, notation: Notation, texts: list[str]) -> list[pa.Array]:
+    groups, links, counts = [], [], []
     for a, b in words.encode(texts):
         group_a, group_b, link_a, link_b = align_tokens(np.cumsum(words.sizes[0][a]), np.cumsum(words.sizes[1][b]))
         pair, times = np.unique(a[link_a].astype(np.int64) << 32 | b[link_b], return_counts=True)
-        ids.append((a, b))
-        cuts.append((group_a + 1, group_b + 1))
+        groups.append(notation.write(a, b, group_a, group_b))
         links.append((pair >> 32, pair & 0xFFFFFFFF, times))
         counts.append((len(a), len(b), len(group_a), len(link_a)))
-    sides = [_lists(list(i), list(c)) for i, c in zip(zip(*ids), zip(*cuts))]
-    nested = lambda sizes, columns, names: pa.ListArray.from_arrays(
-        pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.StructArray.from_arrays(columns, names))
-    flat = [pa.array(np.concatenate(c), pa.int32()) for c in zip(*links)]
-    return [*(pa.array(c, pa.int64()) for c in zip(*counts)), nested([c[2] for c in counts], sides, ["a", "b"]),
-            nested([len(p[0]) for p in links], flat, ["a", "b", "times"])]
+    flat = pa.StructArray.from_arrays([pa.array(np.concatenate(c), pa.int32()) for c in zip(*links)], ["a", "b", "times"])
+    stops = np.cumsum([0, *(len(p[0]) for p in links)])
+    return [*(pa.array(c, pa.int64()) for c in zip(*counts)), pa.array(groups, pa.string()),
+            pa.ListArray.from_arrays(pa.array(stops, pa.int32()), flat)]
 
 
 def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -166,7 +186,7 @@ def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = N
     ``docs`` has ``doc_id, text``; other columns are ignored. Tokenizer A is a byte-level vocabulary, B a
     sentencepiece model with byte fallback, by default ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder
     ``$TOKENIZER_DIR``. Both read the text with a space before it, and special tokens' names as plain text.
-    ``groups`` has the ids of each group in text order; ``links`` every pair of ids whose tokens overlap, and how
+    ``groups`` spells the ids of all groups in text order, as in ``5,7|81;9|3,4``; ``links`` every pair of ids whose tokens overlap, and how
     often they do. A null or empty text has no tokens, nor has one that a tokenizer can't spell back byte by byte.
     Repeated rows are aligned one by one.
     """
@@ -174,7 +194,7 @@ def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = N
     pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, names = Words(byte_level, pieces), ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
+        (words, notation), names = _tokenizers(byte_level, pieces), ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
         for batch in batches:
             texts = batch["text"].to_pylist()
             part = np.cumsum([len(t) for t in texts]) // CHARACTERS
@@ -182,11 +202,11 @@ def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = N
             for start, stop in zip(bounds, bounds[1:]):
                 if start < stop:
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].slice(start, stop - start), *_aligned(words, texts[start:stop])], names)
+                        [batch["doc_id"].slice(start, stop - start), *_aligned(words, notation, texts[start:stop])], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        run, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups {GROUPS}, links {LINKS}")
+        run, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, links {LINKS}")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
