@@ -46,8 +46,8 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the training mix takes of every document, and when."""
-    return mixing.mix(read_table(spark, data_dir, "documents"))
+    """How much the training mix takes of every document, in the order of training; what it leaves out comes first."""
+    return mixing.mix(read_table(spark, data_dir, "documents")).orderBy(F.get("positions", F.lit(0)), "doc_id")
 
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

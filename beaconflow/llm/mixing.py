@@ -22,6 +22,8 @@ MOST_REPEATS = 2
 LARGE_SHARE = 0.01
 # A source's queue is summed in 2**12 blocks of random order.
 BLOCK_BITS = 12
+# Documents of each source whose repeats are chosen together in the end, so that their sum meets the target.
+CHOSEN = 8
 
 
 def word_count(text: Column) -> Column:
@@ -86,6 +88,32 @@ def _taken(goal: Column, total: Column) -> Column:
     return F.when(total > 0, F.col("size") * F.greatest(F.lit(0), rounds)).otherwise(0).cast("long")
 
 
+def _meet_targets(rows: DataFrame) -> DataFrame:
+    """Correct ``taken`` so that each source's sum comes as near its target as a few of its documents can bring it.
+
+    Whole documents next to the point where a source's queue was cut leave a rest, which is large where documents are
+    few. For the ``CHOSEN`` ones nearest to it, all sums of taking each of them never, once or twice
+    are compared. A source of no more documents than that gets the best mix there is.
+    """
+    order = Window.partitionBy("source").orderBy("__gap", "size", "doc_id", "__row")
+    near = rows.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= CHOSEN)
+    near = near.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("__n", "__row", "size", "taken"))).alias("docs"))
+    sums = rows.groupBy(F.col("source").alias("__source")).agg(F.sum("taken").alias("all"), F.first("target").alias("goal"))
+    near = near.join(sums, F.col("source").eqNullSafe(F.col("__source")))
+    add = lambda total, n: F.transform(total, lambda t: t + n)
+    none = F.array(F.lit(0).cast("long"))
+    totals = F.aggregate("docs", none, lambda total, d: F.flatten(
+        F.array(*[add(total, d["size"] * n) for n in range(MOST_REPEATS + 1)])))
+    own = F.aggregate("docs", F.lit(0).cast("long"), lambda total, d: total + d["taken"])
+    near = near.select("docs", (F.col("goal") - F.col("all") + own).alias("goal"), totals.alias("totals"))
+    best = F.array_min(F.transform("totals", lambda t, i: F.struct(F.abs(F.col("goal") - t), i.alias("i"))))["i"]
+    times = lambda n: F.floor(F.col("best") / F.pow(F.lit(MOST_REPEATS + 1), n - 1)) % (MOST_REPEATS + 1)
+    chosen = near.select("docs", best.alias("best")).select("best", F.inline("docs")).select(
+        F.col("__row").alias("__chosen"), (times(F.col("__n")) * F.col("size")).cast("long").alias("__taken"))
+    return (rows.join(chosen, F.col("__row") == F.col("__chosen"), "left")
+            .withColumn("taken", F.coalesce("__taken", "taken")).drop("__taken"))
+
+
 def mix(docs: DataFrame, schedule=ramp_schedule) -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, taken, positions``.
 
@@ -96,7 +124,8 @@ def mix(docs: DataFrame, schedule=ramp_schedule) -> DataFrame:
     a source is random but fixed by ``doc_id``, so reruns agree; repeated rows are taken alike
     or side by side. An empty table gives an empty result.
     """
-    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                                    F.monotonically_increasing_id().alias("__row")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = schedule(totals.select("source")).withColumnRenamed("source", "__s")
     targets = source_targets(totals.join(plan, F.col("source").eqNullSafe(F.col("__s"))).drop("__s"))
@@ -117,10 +146,15 @@ def mix(docs: DataFrame, schedule=ramp_schedule) -> DataFrame:
     small = F.col("source_size") - F.col("__large")
     rest = F.greatest(F.lit(0), F.least(F.col("target") - F.col("__done"), MOST_REPEATS * small))
     rows = rows.withColumn("taken", F.coalesce("__first", _taken(rest, small)))
-
     stratum = F.when(F.col("large"), F.col("__large")).otherwise(small)
+    cut = F.when(stratum > 0, F.pmod(F.when(F.col("large"), goal).otherwise(rest), stratum)).otherwise(0)
+    rows = _meet_targets(materialize(rows.withColumn("__gap", F.abs(F.col("before") + F.col("size") / 2 - cut))))
+
     copies = F.when(F.col("taken") > 0, F.sequence(F.lit(0), (F.col("taken") / F.col("size")).cast("int") - 1))
-    place = lambda k: (k + (F.col("before") + F.col("size") / 2) / stratum) * F.col("source_size") / F.col("target")
+    part = (F.col("before") + F.col("size") / 2) / stratum
+    # Documents chosen to meet the target are spread evenly, as their repeats don't follow the queue.
+    place = lambda k: (k + part) * F.when(F.col("__chosen").isNotNull(), F.col("size") / F.col("taken")).otherwise(
+        F.col("source_size") / F.col("target"))
     return rows.select("doc_id", "source", "size", "source_size", "target", "taken",
                        F.transform(F.coalesce(copies, F.array().cast("array<int>")), lambda k: time_of(place(k)))
                        .alias("positions"))

@@ -158,6 +158,28 @@ def test_mix_meets_its_targets(spark):
     assert order.columns == docs.columns and order.count() == sum(len(r.positions) for r in found)
 
 
+def test_targets_follow_the_weights_and_small_sources_meet_them(spark):
+    r = random.Random(8)
+    rows = [(i, "w " * r.randrange(40, 900), source) for i, source in enumerate("a" * 10 + "b" * 12 + "c" * 14 + "d" * 12)]
+    rows.append((99, "w " * 500, None))
+    size = Counter()
+    for _, text, source in rows:
+        size[source] += len(text) // 2
+    weight, goal, left = {"a": 5, "b": 2, "c": 1, "d": 5, None: 2}, {}, 1.5 * sum(size.values())
+    while weight:  # sources above their limit get just that, and the rest is dealt again
+        level = left / sum(weight.values())
+        over = [s for s in weight if weight[s] * level > 2 * size[s]]
+        for s in over or list(weight):
+            goal[s] = 2.0 * size[s] if over else weight.pop(s) * level
+            left -= goal[s]
+            weight.pop(s, None)
+    taken = Counter()
+    for row in mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[row["source"]] += row["taken"]
+        assert row["target"] == pytest.approx(goal[row["source"]]) and row["taken"] in (0, row["size"], 2 * row["size"])
+    assert all(abs(taken[s] - goal[s]) < 0.01 * goal[s] for s in "abcd")
+
+
 @pytest.mark.parametrize("weight, slope", [(5.0, -5.0), (2.0, 2.0), (1.0, 0.0)])
 def test_times_invert_the_integral_of_the_weight(spark, weight, slope):
     shares = spark.createDataFrame([(k / 20, weight, slope) for k in range(21)], "share double, weight double, slope double")
