@@ -27,17 +27,20 @@ def parse_json_object_sql(text: str) -> str:
     """``text`` parsed as one JSON object into ``map<string,string>``; null otherwise.
 
     Leaves become text: strings as they are; numbers, booleans, arrays and objects
-    as JSON text; JSON null as a null value. Unquoted keys are accepted. Text
-    after the object is rejected: the parser would ignore it, so the object is parsed
-    inside an outer one, where anything behind it is an error. Repeated keys are all kept; pass the
+    as JSON text; JSON null as a null value. Unquoted keys are accepted. The parser would
+    ignore what follows the object, so it reads an array of the text and an end mark: the mark
+    is its second and last element only if the text is one object. A checksum of the text as
+    its value keeps texts from bringing a mark of their own. Repeated keys are all kept; pass the
     result through ``dedupe_map_keys`` in a later projection, so the parse runs
     once per row (Catalyst does not share a subexpression that sits only
     inside conditional branches).
     """
     trimmed = f"btrim({text}, {lit(JSON_WHITESPACE)})"
+    parsed = (f"from_json(concat('[', {text}, ',{{\"end\":', xxhash64({text}), '}}]'), 'array<{STRING_MAP}>', "
+              f"map('allowUnquotedFieldNames', 'true'))")
+    single = f"size(p) = 2 AND try_element_at(p[1], 'end') = string(xxhash64({text}))"
     return (f"CASE WHEN startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') "
-            f"THEN get(from_json(concat('[{{\"o\":', {text}, '}}]'), 'array<struct<o:{STRING_MAP}>>', "
-            f"map('allowUnquotedFieldNames', 'true')), 0).o END")
+            f"THEN get(transform(array({parsed}), p -> CASE WHEN {single} THEN p[0] END), 0) END")
 
 
 def parse_json_object(text: str) -> Column:

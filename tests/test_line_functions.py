@@ -1,5 +1,8 @@
 """Literal cases for the per-line stages: request, parameters, decoding, JSON, time, address."""
 
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from beaconflow.functions import (
@@ -84,6 +87,24 @@ def test_json_object_map(spark):
     assert got[3] == {"x": "1.5", "n": "3", "nul": None}
 
 
+def test_only_one_json_object_is_accepted(spark):
+    # Made-up texts put together from pieces of JSON, most of them broken on purpose.
+    r, pieces = random.Random(4), ['{"itime":"x"}', '{"b":1}', ",", "}", "{", "]", "[", '"p":', '{"end":7}', " ", "1"]
+    texts = ['{"itime":"x"},"p":{"b":1}', '{"itime":"x"}},{"o":{"b":1}', '{"a":1}],[{"b":2}']
+    texts += ['{"itime":"x"}' + "".join(r.choices(pieces, k=r.randrange(6))) for _ in range(600)]
+    texts += ['{"value":' + "".join(r.choices(pieces, k=3)) + "}" for _ in range(600)]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    df = with_json_object(spark.createDataFrame([(t,) for t in texts], "s string"), "m", "s")
+    wrong = [row["s"] for row in df.collect() if (row["m"] is not None) != is_object(row["s"])]
+    assert not wrong and 0 < sum(map(is_object, texts)) < len(texts)
+
+
 def test_resolve_field_two_levels(spark):
     # Made-up payloads for the lookup rules.
     payloads = ['{"k":"-","value":{"k":"2"}}', '{"k":"","value":{"k":"2"}}', '{"k":null,"value":{"k":"2"}}',
