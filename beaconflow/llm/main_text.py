@@ -1,27 +1,29 @@
 """The main text of web pages, by the distribution of text over their blocks.
 
-Markup is stripped to a sequence of blocks with their text lengths. Parts that are never article
-text (menus, forms, notices and the like) are left out. Where a page marks its article, that part
-stays. Elsewhere the article starts with the run of blocks in which the text first surges. Lists of
-links part runs before the surge; behind it everything stays, as an article may go on after a list.
+Markup is stripped to a sequence of blocks. The lengths of their texts, links not counted, are summed
+over a sliding window. Where the sums surge the article starts, where they dive for good it ends, and what lies
+between is kept but for lists of links. Markup helps: menus, forms, notices and the like are left out before, and where
+a page marks its article, only blocks in it count.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# So many blocks in a row without text of their own part two runs, and so many characters are a surge.
+# Text is summed over so many blocks, and so many characters are a surge. As many blocks of links in a row are a list.
 WINDOW = 3
 SURGE = 80
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?/][^>]*>", re.I | re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                    "nobr q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,6 +42,8 @@ ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HREF = re.compile(r"\bhref\s*=", re.I)
 SPACE = re.compile(r"\s+")
+# A short last paragraph ends a sentence, and says nothing of rights.
+SENTENCE, RIGHTS = re.compile(r"[.!?…。][\"'”’»)]*$"), re.compile(r"©|\bcopyright\b|\ball rights reserved\b", re.I)
 
 
 @lru_cache(4096)
@@ -66,12 +70,15 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool, bool]]:
     blocks: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
     opened: list[tuple[str, bool]] = []
-    aside = article = at = 0
+    names: Counter[str] = Counter()  # of the opened elements
+    aside = article = at = headings = 0
     link, own = -1, False  # how many elements are open around the current link
 
     def close() -> str:
-        nonlocal aside, article, link
+        nonlocal aside, article, link, headings
         tag, off = opened.pop()
+        names[tag] -= 1
+        headings -= tag in HEADINGS
         if len(opened) < link:
             link = -1
         aside -= off
@@ -88,14 +95,14 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool, bool]]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append((text, aside > 0, article > 0, own or any(tag in HEADINGS for tag, _ in opened)))
+            blocks.append((text, aside > 0, article > 0, own or headings > 0))
         own = False
 
     def end_head(text: str, tag: str = "head") -> None:
         if opened and opened[-1][0] == "head" and (tag not in IN_HEAD or text.strip()):
             close()
 
-    for m in MARKUP.finditer(page):
+    for m in MARKUP.finditer(page + ">"):  # the last tag may lack its end
         tag = (m[3] or "").lower()
         end_head(page[at:m.start()], "head" if m[2] or not tag else tag)
         add(page[at:m.start()])
@@ -108,13 +115,15 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool, bool]]:
             continue
         end_block()
         if m[2]:
-            if any(name == tag for name, _ in opened):
+            if names[tag]:
                 while close() != tag:
                     pass
         elif tag not in VOID:
             if opened and opened[-1][0] in LOOSE and (tag == opened[-1][0] or opened[-1][0] == "p"):
                 close()
             opened.append((tag, stands_aside(tag, m[4], article > 0)))
+            names[tag] += 1
+            headings += tag in HEADINGS
             aside += opened[-1][1]
             article += tag in ARTICLE
     end_head(page[at:])
@@ -123,41 +132,51 @@ def text_blocks(page: str) -> list[tuple[str, bool, bool, bool]]:
     return blocks
 
 
-def surge_start(lengths: list[int], surge: int = SURGE, window: int = WINDOW) -> int:
-    """Where the first run of blocks starts whose lengths sum up to ``surge``; without one, the end.
+def surge_and_dive(lengths: list[int], surge: int = SURGE, window: int = WINDOW) -> tuple[int, int]:
+    """Where the text of a page surges, and where it has dived for good; both are the end if it never surges.
 
-    ``window`` lengths of 0 in a row end a run.
+    The text from a block on surges if ``window`` blocks sum up to ``surge``. Shorter blocks before the first surge belong
+    to it, such as a heading, an author and a date, unless ``window`` blocks without text part them.
+    The dive follows the last block that a surge needs.
     """
-    start = total = empty = 0
-    for i, n in enumerate(lengths):
-        if not n:
-            empty += 1
-            continue
-        if not total or empty >= window:
-            start, total = i, 0
-        total, empty = total + n, 0
-        if total >= surge:
-            return start
-    return len(lengths)
+    sums = [0, *accumulate(lengths)]
+    high = [i for i in range(len(lengths)) if sums[min(i + window, len(lengths))] - sums[i] >= surge]
+    if not high:
+        return len(lengths), len(lengths)
+    start, dive = high[0], high[-1] + 1
+    while sums[dive] - sums[high[-1]] < surge:
+        dive += 1
+    while start and sums[start] > sums[max(0, start - window)]:
+        start -= 1
+    while not lengths[start]:
+        start += 1
+    return start, dive
 
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks joined by empty lines, or an empty text.
 
-    A marked article stays whole. Elsewhere, headings and short blocks before the first long
-    one belong to its run. Without a surge a short article starts with its first words, and on a
-    page that has text in links only, they count as text.
+    In a marked article every block is long enough for a surge, so it stays whole. Without a surge, a short article
+    is all that has words, and on a page that has text in links only, they count as text.
     """
     blocks = [block for block in text_blocks(page) if not block[1]]
-    marked = [text for text, _, inside, _ in blocks if inside]
-    if marked:
-        return "\n\n".join(marked)
     texts = [text for text, *_ in blocks]
-    own = [len(text) if has_own else 0 for text, _, _, has_own in blocks]
-    start = surge_start(own) if any(own) else surge_start(list(map(len, texts)))
+    if any(inside for _, _, inside, _ in blocks):
+        lengths = [SURGE * inside for _, _, inside, _ in blocks]
+    else:
+        lengths = [len(text) if own else 0 for text, _, _, own in blocks]
+        lengths = lengths if any(lengths) else list(map(len, texts))
+    start, dive = surge_and_dive(lengths)
     if start == len(texts):
-        start = surge_start(own, 1)
-    return "\n\n".join(texts[start:])
+        start, dive = surge_and_dive(lengths, 1)
+    while dive < len(texts) and lengths[dive] and SENTENCE.search(texts[dive]) and not RIGHTS.search(texts[dive]):
+        dive += 1
+    kept: list[str] = []
+    for has_text, run in groupby(range(start, dive), lambda i: lengths[i] > 0):
+        between = [texts[i] for i in run]
+        if has_text or len(between) < WINDOW and not any(inside for _, _, inside, _ in blocks):
+            kept += between
+    return "\n\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

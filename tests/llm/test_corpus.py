@@ -9,6 +9,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -258,6 +259,22 @@ def test_articles_without_a_mark_stay_whole():
     assert main_text.main_text(f"<p><a href=/>Back<p>{long}<p>{long}").count("word") == 80  # the link lacks its end tag
 
 
+def test_unmarked_articles_lose_plain_footers_and_lists():
+    story = "<p>" + "Words of the story go on and on here. " * 4 + "</p>"
+    links = "<div>" + "".join(f'<p><a href="{n}">The next story, number {n}</a></p>' for n in range(3)) + "</div>"
+    page = f"<body>{links}<h1>Title</h1><div>May 3</div>{story}{links}{story}<p>The end.</p>%s<div>© 2024 Example Ltd.</div>"
+    text = " ".join(re.findall(r"Words.*?(?=</p>)", story)).strip()
+    for between in ("", links):
+        assert main_text.main_text(page % between) == "\n\n".join(["Title", "May 3", text, text, "The end."])
+
+
+@pytest.mark.parametrize("piece", ["<div ", "<div>", "<p>a", "</div>", "<a '", '<a "', "<!-", "<b><i>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    main_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<div>", "<b>Bold</b>", "Plain"])
 def test_a_head_may_lack_its_end_tag(start):
     page = f"<html><head><meta charset=utf-8><title>T</title><link href=x>{start}<article><p>First.</p><p>Second.</p></article>"
