@@ -42,7 +42,7 @@ ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HREF = re.compile(r"\bhref\s*=", re.I)
 SPACE = re.compile(r"\s+")
-# A short last paragraph ends a sentence, and says nothing of rights.
+# How a sentence ends, and what a page says behind its article.
 SENTENCE, RIGHTS = re.compile(r"[.!?…。][\"'”’»)]*$"), re.compile(r"©|\bcopyright\b|\ball rights reserved\b", re.I)
 
 
@@ -169,8 +169,11 @@ def main_text(page: str) -> str:
     start, dive = surge_and_dive(lengths)
     if start == len(texts):
         start, dive = surge_and_dive(lengths, 1)
-    while dive < len(texts) and lengths[dive] and SENTENCE.search(texts[dive]) and not RIGHTS.search(texts[dive]):
-        dive += 1
+    for i in range(dive, len(texts)):  # short last blocks, and behind links only sentences
+        if RIGHTS.search(texts[i]):
+            break
+        if lengths[i] and (i == dive or SENTENCE.search(texts[i])):
+            dive = i + 1
     kept: list[str] = []
     for has_text, run in groupby(range(start, dive), lambda i: lengths[i] > 0):
         between = [texts[i] for i in run]
