@@ -22,38 +22,47 @@ RESERVED_FIELDS = GEO_FIELDS + ("appkey", "ltype", "value", "dt", "hour", "mins"
 MISSING = "-"
 
 
-def attach_spec(parsed: DataFrame, spec: DataFrame, version_col: str | None = None) -> DataFrame:
+def attach_spec(parsed: DataFrame, spec: DataFrame) -> DataFrame:
     """Left-join each line to its appkey's spec; adds ``fields`` and ``known``.
 
-    ``spec`` is a ``spec_snapshot``, which is broadcast if it is of known, bounded
-    size. Appkeys are compared exactly (case-sensitive, untrimmed).
-    With ``version_col``, ``spec`` also has a ``version`` column and each line is
-    matched to the spec version named by its ``version_col``.
+    Appkeys are compared exactly (case-sensitive, untrimmed). ``spec`` is a ``spec_snapshot``, which Spark
+    broadcasts if it is small. Specs with ``since`` and ``until`` are joined as of each line's
+    arrival, and ``spec_version`` says since when the line's spec is in force.
     """
-    cols = [F.col("appkey").alias("__spec_appkey"), "fields"]
-    if version_col:
-        cols.append(F.col("version").alias("__spec_version"))
-        spec = F.broadcast(spec)  # a local relation: one row per appkey and change
-    sp = spec.select(*cols)
-    cond = parsed["appkey"] == sp["__spec_appkey"]
-    if version_col:
-        cond = cond & (parsed[version_col] == sp["__spec_version"])
-    joined = parsed.join(sp, cond, "left")
-    out = joined.withColumn("known", F.col("__spec_appkey").isNotNull()).drop("__spec_appkey")
-    return out.drop("__spec_version") if version_col else out
-
-
-def classify_lines(lines: DataFrame, spec: DataFrame, version_of=None) -> DataFrame:
+    if "since" in spec.columns:
+        joined = _as_of(parsed, spec)
+    else:
+        sp = spec.select(F.col("appkey").alias("__spec_appkey"), "fields")
+        joined = parsed.join(sp, parsed["appkey"] == sp["__spec_appkey"], "left").drop("__spec_appkey")
+    return joined.withColumn("known", F.col("fields").isNotNull())
+
+
+def _as_of(parsed: DataFrame, spec: DataFrame) -> DataFrame:
+    """Join lines to the spec in force when they arrived.
+
+    Replaced specs are found by appkey and day, so that a line is compared only with its app's specs of that day,
+    however long the history is. The current spec of an app is found by appkey.
+    """
+    day = lambda ts: F.unix_date(ts.cast("date"))
+    past = spec.where("until IS NOT NULL").select(
+        F.col("appkey").alias("__past"), F.explode(F.sequence(day(F.col("since")), day(F.col("until")))).alias("__day"),
+        F.col("since").alias("__from"), F.col("until").alias("__to"), F.struct("since", "fields").alias("__old"))
+    current = spec.where("until IS NULL").select(
+        F.col("appkey").alias("__now"), F.col("since").alias("__since"), F.struct("since", "fields").alias("__new"))
+    at = F.col("arrival_ts")
+    found = (parsed.join(past, (F.col("appkey") == F.col("__past")) & (day(at) == F.col("__day"))
+                         & (F.col("__from") <= at) & (at < F.col("__to")), "left")
+             .join(current, (F.col("appkey") == F.col("__now")) & (F.col("__since") <= at), "left")
+             .withColumn("__spec", F.coalesce("__new", "__old")))
+    return found.select(*parsed.columns, F.col("__spec.since").alias("spec_version"), F.col("__spec.fields").alias("fields"))
+
+
+def classify_lines(lines: DataFrame, spec: DataFrame) -> DataFrame:
     """Parse ``lines`` and add ``reason`` (null for accepted lines), keeping every row.
 
-    With ``version_of`` (a function of the arrival time column), ``spec`` holds
-    several versions and each line uses the one in force when it arrived.
+    With a spec that changes over time (``spec_intervals``) each line uses the one in force when it arrived.
     """
-    parsed = parse_lines(lines, keep_payload=False)
-    if version_of is None:
-        return attach_spec(parsed, spec).withColumn("reason", reason_column())
-    parsed = parsed.withColumn("spec_version", version_of(F.col("arrival_ts")))
-    return attach_spec(parsed, spec, "spec_version").withColumn("reason", reason_column())
+    return attach_spec(parse_lines(lines, keep_payload=False), spec).withColumn("reason", reason_column())
 
 
 def spec_uses_location(spec: DataFrame) -> bool:

@@ -79,17 +79,22 @@ def range_segments(ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFr
     return swept.where(F.col("coverage") >= 1)
 
 
-def lookup_row_bound(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> int:
-    """An upper bound on the rows of ``geo_lookup`` (and on the distinct ranges).
+# Bytes of a lookup row besides its labels: keys, bounds, lengths and the hash table's own.
+ROW_BYTES = 160
+
+
+def lookup_size_bound(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """An upper bound on the bytes of ``geo_lookup`` (and of the distinct ranges).
 
     Every well-formed range contributes one clipped piece per bucket it spans,
-    each piece adds at most two sweep points, and segments are at most points.
-    One aggregate over the range table computes it.
+    each piece adds at most two sweep points, and segments are at most points. No row has longer
+    labels than the longest of each column. One aggregate over the range table computes it.
     """
-    spans = (ip_ranges.where(~malformed_condition())
-             .agg(F.sum(F.shiftright("ip_end", bits) - F.shiftright("ip_start", bits) + 1))
-             .collect()[0][0])
-    return 2 * int(spans or 0)
+    pieces, labels = (ip_ranges.where(~malformed_condition())
+                      .agg(F.sum(F.shiftright("ip_end", bits) - F.shiftright("ip_start", bits) + 1),
+                           sum((F.coalesce(F.max(F.octet_length(c)), F.lit(0)) for c in LABELS), F.lit(0)))
+                      .collect()[0])
+    return 2 * int(pieces or 0) * (ROW_BYTES + labels)
 
 
 def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
@@ -97,7 +102,7 @@ def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
     """Segments with their labels: ``bucket, seg_start, seg_end, coverage`` + four labels.
 
     Labels are '-' where the segment is ambiguous (coverage above one). When a
-    row bound is given (``lookup_row_bound``), sides under the broadcast limit
+    bound is given (``lookup_size_bound``), sides under the broadcast limit
     are broadcast; otherwise the joins are left to the planner.
     """
     ranges = well_formed_ranges(ip_ranges)
@@ -115,7 +120,7 @@ def geo_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
 
 @dataclass(frozen=True)
 class GeoLookup:
-    """A prepared range lookup: disjoint labelled segments and a proven row bound."""
+    """A prepared range lookup: disjoint labelled segments and a bound on their bytes."""
 
     segments: DataFrame
     bound: int
@@ -125,7 +130,7 @@ def prepare_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
                    materialize: bool = False) -> GeoLookup:
     """Build the lookup once; with ``materialize`` it is written to the checkpoint
     folder, so a long-running job reuses it for every batch instead of re-deriving it."""
-    bound = lookup_row_bound(ip_ranges, bits)
+    bound = lookup_size_bound(ip_ranges, bits)
     segments = geo_lookup(ip_ranges, bits, bound)
     if materialize:
         from beaconflow.operators.records import materialize as write_out
@@ -142,7 +147,7 @@ def enrich_geo(events: DataFrame, ip_ranges, ip_col: str = "ip_num",
 
     The ranges become disjoint lookup segments, so each event matches at most one
     and the row count never changes. Unmatched or ambiguous events get '-' for
-    the four labels. The lookup is broadcast when its proven row bound allows;
+    the four labels. The lookup is broadcast when its proven size bound allows;
     beyond it the join shuffles on the bucket key, and adaptive execution splits
     the partition of a hot address.
     """

@@ -12,8 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconflow.operators.sizing import broadcast_if_small
-
 LEDGER_KEY = ["group_name", "topic_name", "partition_num"]
 
 
@@ -74,12 +72,11 @@ def replay_from(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """Lines at or after their partition's start; partitions marked ``excluded`` are
     left out and partitions without a row are read from their beginning.
 
-    ``starts`` holds one row per partition, so it is small; it is broadcast when
-    its counted size allows.
+    ``starts`` holds one row per partition; Spark broadcasts it if its table is small.
     """
-    st = broadcast_if_small(starts.select(
+    st = starts.select(
         F.col("topic_name").alias("__t"), F.col("partition_num").alias("__p"),
-        F.col("start").alias("__start"), F.col("excluded").alias("__excluded")))
+        F.col("start").alias("__start"), F.col("excluded").alias("__excluded"))
     joined = lines.join(st, (lines["topic"] == st["__t"]) & (lines["partition"] == st["__p"]), "left")
     keep = F.coalesce(F.col("__excluded"), F.lit(0)) == 0
     keep = keep & (F.col("__start").isNull() | (F.col("offset") >= F.col("__start")))
@@ -117,6 +114,27 @@ def fallback_starts(cache: DataFrame, ledger: DataFrame, group: str, as_of, max_
     return fast.unionByName(durable.join(fast_groups, "group_name", "left_anti"))
 
 
+def fallback_positions(cache: DataFrame, ledger: DataFrame, group: str, as_of, max_age_s: int) -> DataFrame:
+    """Where a job that resumes from ``fallback_starts`` begins, in the form of ``durable_starts``.
+
+    A partition without a start position is left out if some durable row of it is disabled; else it is read
+    from its beginning, as those without any row are.
+    """
+    chosen = fallback_starts(cache, ledger, group, as_of, max_age_s).select(
+        "topic_name", "partition_num", F.col("offset").alias("start"), F.lit(0).alias("excluded"))
+    disabled = durable_starts(ledger, group).where("excluded = 1")
+    return chosen.unionByName(disabled.join(chosen, ["topic_name", "partition_num"], "left_anti"))
+
+
+def positions(starts: DataFrame) -> dict[tuple[str, int], int | None]:
+    """``starts`` as a live source takes them: an offset per partition, None for those left out.
+
+    One small row per partition of the group comes to the driver, as the source's options need them there.
+    """
+    return {(r["topic_name"], r["partition_num"]): None if r["excluded"] else r["start"]
+            for r in starts.collect() if r["excluded"] or r["start"] is not None}
+
+
 def sync_offsets(ledger: DataFrame, cache: DataFrame, group: str, as_of, max_age_s: int) -> DataFrame:
     """The durable ledger after copying fresh cache offsets of ``group`` onto matching rows.
 
@@ -124,7 +142,7 @@ def sync_offsets(ledger: DataFrame, cache: DataFrame, group: str, as_of, max_age
     """
     fast = (fresh_cache(cache, as_of, max_age_s).where(F.col("group_name") == group)
             .select(*LEDGER_KEY, F.col("offset").alias("__fast")))
-    joined = ledger.join(broadcast_if_small(fast), LEDGER_KEY, "left")
+    joined = ledger.join(fast, LEDGER_KEY, "left")
     return joined.select(*LEDGER_KEY, F.coalesce("__fast", "offset").alias("offset"), "enabled")
 
 

@@ -1,27 +1,16 @@
-"""Join-side sizing: broadcast a dimension only when its size is checked."""
+"""Join-side sizing: broadcast a dimension only when its size in bytes has a proven bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (field specs, IP range segments) at or below this many rows are
-# shipped to every task; larger ones are joined by shuffle, where adaptive
+# Spark can't tell the size of a table that joins and sweeps derive. One whose bound is
+# below this many bytes is shipped to every task; larger ones are joined by shuffle, where adaptive
 # execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def broadcast_if_bounded(df: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a proven upper bound on its row count is small enough."""
-    return F.broadcast(df) if bound <= max_rows else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count runs one small job over the dimension itself; it never touches
-    the fact side. Beyond the bound the plain DataFrame is returned, so the
-    join falls back to a shuffle join on its keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_bounded(df: DataFrame, size_bound: int) -> DataFrame:
+    """Broadcast ``df`` when an upper bound on its bytes is small enough."""
+    return F.broadcast(df) if size_bound <= BROADCAST_MAX_BYTES else df

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconflow.operators.records import materialize
@@ -72,68 +72,63 @@ def conflicting_changes(field_changes: DataFrame, as_of) -> DataFrame:
             .groupBy(*key).count().where(F.col("count") > 1))
 
 
-# A job's spec is configuration: one row per appkey. Specs larger than this are
+# A job's spec is configuration: one row per appkey and change. Specs larger than this are
 # kept as a written table instead of a local copy.
-SPEC_MAX_APPKEYS = 100_000
-SPEC_SCHEMA = "appkey string, fields array<struct<turn:int,field:string>>"
+SPEC_MAX_ROWS = 100_000
 
 
-def spec_snapshot(spec: DataFrame, *more: str) -> DataFrame:
-    """Freeze a spec (``appkey, fields`` and string columns ``more``), usually into a local relation.
+def spec_snapshot(spec: DataFrame) -> DataFrame:
+    """Freeze a spec, usually into a local relation.
 
     The job takes one snapshot at start and one per refresh, as a driver-side
-    copy of the configuration, so every batch of a run uses the same columns
-    and the broadcast side of the spec join has an exact, checked size.
+    copy of the configuration, so every batch of a run uses the same columns.
+    Spark knows the exact size of a local relation and broadcasts it if it is small enough.
     """
-    spec = spec.select("appkey", "fields", *more)
-    rows = spec.limit(SPEC_MAX_APPKEYS + 1).collect()
-    if len(rows) > SPEC_MAX_APPKEYS:
+    rows = spec.limit(SPEC_MAX_ROWS + 1).toArrow()
+    if rows.num_rows > SPEC_MAX_ROWS:
         return materialize(spec)
-    return F.broadcast(spec.sparkSession.createDataFrame(
-        [(r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]], *(r[c] for c in more)) for r in rows],
-        ", ".join([SPEC_SCHEMA, *(f"{c} string" for c in more)])))
+    return spec.sparkSession.createDataFrame(rows, spec.schema)
 
 
-def spec_versions(field_config: DataFrame, field_changes: DataFrame, key: str, epoch: datetime,
-                  interval_s: int) -> tuple[list[datetime], DataFrame]:
-    """The refreshes that find a new configuration, and the specs of ``key`` they load.
+def spec_intervals(field_config: DataFrame, field_changes: DataFrame, key: str, epoch: datetime,
+                   interval_s: int) -> DataFrame:
+    """When each spec of ``key`` is in force while the configuration is edited: ``appkey, since, until, fields``.
 
     Specs are refreshed at ``epoch`` plus multiples of ``interval_s``, so a change counts from the
     first refresh at or after it, and of several changes of a field between two refreshes only
-    the last. The specs are ``version, appkey, fields, problem``, with the refresh as version;
-    a refresh that finds every field disabled has no rows.
+    the last. A refresh that finds a problem in any spec loads none, and the earlier ones stay.
+    ``until`` is null for a spec that nothing replaces; a time without enabled fields has no row.
     """
-    field = ["streaming_key", "appkey", "field"]
+    field = ["appkey", "field"]
     start = F.lit(epoch.isoformat()).cast("timestamp_ntz")
     late = (F.col("changed_at") - start).cast("interval second").cast("decimal(20,6)")
     steps = F.greatest(F.ceil(late / interval_s), F.lit(0))
     changes = (field_changes.where(F.col("streaming_key") == key)
-               .withColumn("version", start + F.make_dt_interval(secs=(steps * interval_s).cast("decimal(18,6)")))
-               .groupBy(*field, "version").agg(F.max_by(F.struct("turn", "enabled"), "changed_at").alias("now"))
-               .withColumn("until", F.lead("version").over(Window.partitionBy(*field).orderBy("version"))))
-    times = sorted({r[0] for r in changes.select("version").distinct().collect()} | {epoch})
-    first = changes.groupBy(*field).agg(F.min("version").alias("until"))
+               .withColumn("since", start + F.make_dt_interval(secs=(steps * interval_s).cast("decimal(18,6)")))
+               .groupBy(*field, "since").agg(F.max_by(F.struct("turn", "enabled"), "changed_at").alias("now"))
+               .withColumn("until", F.lead("since").over(Window.partitionBy(*field).orderBy("since"))))
+    first = changes.groupBy(*field).agg(F.min("since").alias("until"))
     base = (field_config.where(F.col("streaming_key") == key).join(first, field, "left")
             .select(*field, "turn", "enabled", start.alias("since"), "until"))
-    states = base.unionByName(changes.select(*field, "now.turn", "now.enabled", F.col("version").alias("since"), "until"))
-    in_force = F.filter(_instants(times), lambda t: (t >= F.col("since")) & (F.col("until").isNull() | (t < F.col("until"))))
-    return times, specs_by_key(states.withColumn("version", F.explode(in_force)), ("version",)).drop("streaming_key")
-
-
-def _instants(times: list[datetime]) -> Column:
-    return F.array(*[F.lit(t.isoformat()) for t in times]).cast("array<timestamp_ntz>")
-
-
-def versioned_spec_snapshot(times: list[datetime], versions: DataFrame):
-    """Freeze spec versions into ``(spec, version_of)``.
-
-    ``spec`` is a local relation ``version, appkey, fields`` of the versions without a problem;
-    ``version_of(ts)`` is the last of them that was loaded at or before a record's time.
-    """
-    rows = versions.collect()
-    bad = {r["version"] for r in rows if r["problem"] is not None}
-    good = [(r["version"], r["appkey"], [(f["turn"], f["field"]) for f in r["fields"]])
-            for r in rows if r["version"] not in bad]
-    loaded = _instants([t for t in times if t not in bad])
-    spec = versions.sparkSession.createDataFrame(good, "version timestamp_ntz, " + SPEC_SCHEMA)
-    return spec, lambda ts: F.array_max(F.filter(loaded, lambda t: t <= ts))
+    states = base.unionByName(changes.select(*field, "now.turn", "now.enabled", "since", "until"))
+
+    # What each app's spec was at every refresh that changed it.
+    refreshes = states.select("appkey", F.col("since").alias("refresh")).distinct()
+    in_force = (F.col("since") <= F.col("refresh")) & (F.col("until").isNull() | (F.col("refresh") < F.col("until")))
+    found = specs_by_key(refreshes.join(states, "appkey").where(in_force).withColumn("streaming_key", F.lit(key)), ("refresh",))
+    specs = (refreshes.join(found.drop("streaming_key"), ["appkey", "refresh"], "left")
+             .withColumn("next", F.lead("refresh").over(Window.partitionBy("appkey").orderBy("refresh"))))
+
+    # A refresh loads its specs if no app has a problem then; else the next one that does loads them.
+    broken = specs.where("problem IS NOT NULL")
+    faults = (specs.select("refresh", F.lit(0).alias("n")).unionByName(broken.select("refresh", F.lit(1).alias("n")))
+              .unionByName(broken.where("next IS NOT NULL").select(F.col("next").alias("refresh"), F.lit(-1).alias("n")))
+              .groupBy("refresh").agg(F.sum("n").alias("n")))
+    order = Window.orderBy("refresh")  # one row per refresh with a change
+    sound = F.when(F.sum("n").over(order) == 0, F.col("refresh"))
+    loads = faults.withColumn("sound", sound).select("refresh", F.min("sound").over(
+        order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("since"))
+    return (specs.join(loads.where("since IS NOT NULL"), "refresh")
+            .groupBy("appkey", "since").agg(F.max_by(F.struct("fields"), "refresh")["fields"].alias("fields"))
+            .select("appkey", "since", F.lead("since").over(Window.partitionBy("appkey").orderBy("since")).alias("until"), "fields")
+            .where("fields IS NOT NULL"))

@@ -12,7 +12,6 @@ from beaconflow.operators import devices as dev
 from beaconflow.operators.clean import classify_lines
 from beaconflow.operators.clean import project_fields as explode_fields
 from beaconflow.operators.geo import enrich_geo
-from beaconflow.operators.sizing import broadcast_if_small
 from beaconflow.operators.parse import POSITION, parse_lines, with_time_parts
 from beaconflow.operators.records import (
     materialize,
@@ -59,7 +58,7 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str, key: str = D
         "appkey", "dt", valid_id(F.col("uuid")).alias("uuid")))
     est = pairs.groupBy("appkey", "dt").agg(F.approx_count_distinct("uuid", rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select("appkey", "dt")
-    exact = (pairs.join(broadcast_if_small(small), ["appkey", "dt"])
+    exact = (pairs.join(small, ["appkey", "dt"])
              .groupBy("appkey", "dt").agg(F.countDistinct("uuid").alias("exact")))
     return est.join(exact, ["appkey", "dt"], "left").select(
         "appkey", "dt", F.coalesce("exact", "est").cast("double").alias("devices_est"))

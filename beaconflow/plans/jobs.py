@@ -18,8 +18,7 @@ from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
 from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
-from beaconflow.operators.specs import (conflicting_changes, field_specs, spec_snapshot, spec_versions,
-                                        versioned_spec_snapshot)
+from beaconflow.operators.specs import conflicting_changes, field_specs, spec_intervals, spec_snapshot
 from beaconflow.plans.cleaning import clean_logs
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
 from beaconflow.session import new_run_dir
@@ -72,7 +71,7 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
 
     def loader():
         # One pass over the configuration gives both the problem check and the snapshot.
-        specs = spec_snapshot(field_specs(config, key), "problem")
+        specs = spec_snapshot(field_specs(config, key))
         return specs.where("problem IS NULL").drop("problem"), specs.where("problem IS NOT NULL").isEmpty()
 
     specs = _spec_source(loader)
@@ -82,13 +81,19 @@ def prepare_job(spark: SparkSession, data_dir: str, key: str):
     return job, specs, ranges
 
 
-def _job_lines(spark, data_dir, job, live=False) -> DataFrame:
-    """The lines of the job's topics: from its brokers if ``live``, else replayed from the log table."""
+def _job_lines(spark, data_dir, job, live=False, starts=None) -> DataFrame:
+    """The lines of the job's topics: from its brokers if ``live``, else replayed from the log table.
+
+    ``starts`` holds the first position to read of each partition and whether it is left out altogether
+    (``operators.offsets``). A live source is asked for these positions only; a replayed log is filtered.
+    """
     if live:
         if not job.broker_list:
             raise JobRefused(f"job {job.streaming_key!r} names no brokers")
-        return read_kafka_stream(spark, job.broker_list, job.topics)
-    return read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
+        positions = None if starts is None else off.positions(starts)
+        return read_kafka_stream(spark, job.broker_list, job.topics, positions)
+    lines = read_log_table_stream(spark, data_dir).where(F.col("topic").isin(*job.topics))
+    return lines if starts is None else off.replay_from(lines, starts)
 
 
 def _run(spark, lines, specs, ranges, sink, run_dir, trigger=None):
@@ -140,10 +145,8 @@ def run_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = DEFA
     """
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = run_dir or new_run_dir(spark, "ingest_durable")
-    lines = _job_lines(spark, data_dir, job, live)
-    if resume:
-        starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id)
-        lines = off.replay_from(lines, starts)
+    starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id) if resume else None
+    lines = _job_lines(spark, data_dir, job, live, starts)
     sink = _ledger_sink(spark, data_dir, job, run)
     _run(spark, lines, specs, ranges, sink, run, trigger)
     return sink
@@ -175,9 +178,8 @@ def run_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DEFAU
     run = run_dir or new_run_dir(spark, "ingest_cached")
     cache_seed = read_table(spark, data_dir, "offset_cache")
     durable = read_table(spark, data_dir, "offset_ledger")
-    starts = off.fallback_starts(cache_seed, durable, job.group_id, as_of, max_age_s).select(
-        "topic_name", "partition_num", F.col("offset").alias("start"), F.lit(0).alias("excluded"))
-    lines = off.replay_from(_job_lines(spark, data_dir, job, live), starts)
+    starts = off.fallback_positions(cache_seed, durable, job.group_id, as_of, max_age_s)
+    lines = _job_lines(spark, data_dir, job, live, starts)
     sink = _ledger_sink(spark, data_dir, job, run, cache=True)
     state = {"last_sync": time.monotonic()}
 
@@ -491,7 +493,7 @@ def _versioned(spark, data_dir, key, interval_s):
         changes = read_table(spark, data_dir, "field_changes").where(F.col("streaming_key") == key)
         config = read_table(spark, data_dir, "field_config")
         agree = conflicting_changes(changes, _dt.datetime.max).isEmpty()
-        return versioned_spec_snapshot(*spec_versions(config, changes, key, REFRESH_EPOCH, interval_s)), agree
+        return spec_snapshot(spec_intervals(config, changes, key, REFRESH_EPOCH, interval_s)), agree
 
     return _spec_source(loader, interval_s=0)
 
@@ -511,7 +513,7 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(spread(batch), *specs.for_batch(batch_id)).persist()
+        classified = classify_lines(spread(batch), specs.for_batch(batch_id)).persist()
         try:
             rows = clean_lines(classified, ranges).select(
                 *POSITION, "appkey", "spec_version", "names", "values").persist()
@@ -550,7 +552,7 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(spread(batch), *specs.for_batch(batch_id))
+        classified = classify_lines(spread(batch), specs.for_batch(batch_id))
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
             sinks.write_apps_by_name(cleaned, f"{run}/tables", job.table_name, batch_id, columns)

@@ -24,29 +24,50 @@ def kafka_options(brokers: str, topics: list[str] | tuple[str, ...],
     """Options for ``readStream.format("kafka")``.
 
     Without stored positions the topics are subscribed from the earliest offset.
-    With positions the partitions are *assigned*, so partitions left out (for
-    example disabled ones) are never read, and each starts at its stored offset.
+    ``starts`` gives the first offset to read of a partition, or None to leave it out.
     ``partitions`` holds the number of partitions of each topic: those without a
-    position are then read from their beginning, and those whose position is None
-    are left out.
+    position are then read from their beginning, and positions of partitions that are gone are ignored.
+    If all partitions are to be read, the topics are subscribed, so that the stream also picks up partitions
+    that are added while it runs. Otherwise those to be read are *assigned*, and others are never asked for.
     A stream whose offsets are gone from the bus fails rather than skip records.
     """
     opts = {"kafka.bootstrap.servers": brokers}
     if not starts:
         opts.update({"subscribe": ",".join(sorted(set(topics))), "startingOffsets": "earliest"})
         return opts
+    known = dict(starts)
+    if partitions is not None:
+        known = {(t, p): starts.get((t, p), EARLIEST) for t in topics for p in range(partitions.get(t, 0))}
     by_topic: dict[str, dict[str, int]] = {}
-    known = {(t, p): EARLIEST for t in topics for p in range((partitions or {}).get(t, 0))} | starts
     for (topic, partition), offset in sorted((at, n) for at, n in known.items() if n is not None):
         by_topic.setdefault(topic, {})[str(partition)] = int(offset)
-    opts["assign"] = json.dumps({t: sorted(int(p) for p in ps) for t, ps in by_topic.items()})
+    if partitions is not None and None not in known.values():
+        opts["subscribe"] = ",".join(sorted(set(topics)))
+    else:
+        opts["assign"] = json.dumps({t: sorted(int(p) for p in ps) for t, ps in by_topic.items()})
     opts["startingOffsets"] = json.dumps(by_topic)
     return opts
 
 
+def topic_partitions(spark: SparkSession, brokers: str, topics) -> dict[str, int]:
+    """How many partitions each topic has on the bus now (needs the Kafka connector, which brings the client)."""
+    jvm = spark.sparkContext._jvm
+    client = jvm.org.apache.kafka.clients.admin.AdminClient.create({"bootstrap.servers": brokers})
+    try:
+        found = client.describeTopics(sorted(set(topics))).allTopicNames().get()
+        return {topic: found[topic].partitions().size() for topic in found}
+    finally:
+        client.close()
+
+
 def read_kafka_stream(spark: SparkSession, brokers: str, topics, starts=None) -> DataFrame:
-    """The log bus as a streaming DataFrame (needs the Kafka connector on the classpath)."""
-    raw = spark.readStream.format("kafka").options(**kafka_options(brokers, topics, starts)).load()
+    """The log bus as a streaming DataFrame (needs the Kafka connector on the classpath).
+
+    With ``starts`` (see ``kafka_options``) the bus is asked which partitions there are, and only for offsets from
+    the stored ones on. They count for a new stream; one with a checkpoint goes on from there.
+    """
+    partitions = topic_partitions(spark, brokers, topics) if starts else None
+    raw = spark.readStream.format("kafka").options(**kafka_options(brokers, topics, starts, partitions)).load()
     return raw.select("topic", "partition", "offset",
                       F.col("timestamp").cast("timestamp_ntz").alias("arrival_ts"),
                       F.col("value").cast("string").alias("line"))

@@ -14,6 +14,7 @@ for audit, replay and seeding a new checkpoint.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass, field
 from typing import Callable
@@ -37,6 +38,9 @@ from beaconflow.sinks.tables import (
 )
 
 REFRESH_SECONDS = 180
+# Spec snapshots kept in memory for batches that Spark repeats; with a folder, all are on disk.
+KEPT_SNAPSHOTS = 8
+log = logging.getLogger(__name__)
 
 
 class SpecSource:
@@ -71,12 +75,16 @@ class SpecSource:
                 spec, ok = self.loader()
                 if ok:
                     self.spec = spec
+                else:
+                    log.warning("The reloaded field spec has problems; the last good one stays in force")
             except Exception:
-                pass
+                log.exception("Reloading the field spec failed; the last good one stays in force")
             self.loaded_at = self.clock()
         if self.folder:
             self.spec.coalesce(1).write.mode("overwrite").parquet(saved)
         self.by_batch[batch_id] = self.spec
+        for old in sorted(self.by_batch)[:-KEPT_SNAPSHOTS]:
+            del self.by_batch[old]
         return self.spec
 
 
@@ -118,7 +126,7 @@ def process_batch(batch: DataFrame, batch_id: int, specs: SpecSource, ranges: Da
         if sink.after_data:
             sink.after_data(batch_id)
         if sink.group and (sink.ledger_dir or sink.cache_dir):
-            ranges_df = off.offset_ranges(batch)
+            ranges_df = off.offset_ranges(classified)  # every row of the batch, without reading it again
             if sink.ledger_dir:
                 rows = off.commit_rows(ranges_df, sink.group, sink.base_commit_seq + batch_id + 1,
                                        spark.sql("select localtimestamp()").collect()[0][0])

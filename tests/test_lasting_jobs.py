@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from beaconflow.operators.specs import spec_versions, versioned_spec_snapshot
+from beaconflow.operators.clean import attach_spec
+from beaconflow.operators.specs import spec_intervals, spec_snapshot
 from beaconflow.plans import cleaning, jobs
 from beaconflow.plans.offsets import commit_offsets
 from beaconflow.sinks import tables as sinks
@@ -26,9 +27,10 @@ def _fields_at(spark, changes, times):
     config = spark.createDataFrame([("k", "a", "x", 0, 1)], CONFIG)
     edits = spark.createDataFrame([("k", "a", f, t, e, MIDNIGHT + dt.timedelta(seconds=s)) for s, f, t, e in changes],
                                   CONFIG + ", changed_at timestamp_ntz")
-    spec, version_of = versioned_spec_snapshot(*spec_versions(config, edits, "k", MIDNIGHT, 180))
-    asked = spark.createDataFrame([(s, MIDNIGHT + dt.timedelta(seconds=s)) for s in times], "s int, ts timestamp_ntz")
-    found = asked.withColumn("version", version_of(F.col("ts"))).join(spec, "version", "left")
+    spec = spec_snapshot(spec_intervals(config, edits, "k", MIDNIGHT, 180))
+    asked = [(s, "a", MIDNIGHT + dt.timedelta(seconds=s)) for s in times]
+    found = attach_spec(spark.createDataFrame(asked, "s int, appkey string, arrival_ts timestamp_ntz"), spec)
+    assert found.count() == len(times)
     return {r.s: [f.field for f in r.fields or []] for r in found.collect()}
 
 
@@ -84,10 +86,11 @@ def test_a_second_ingest_call_reads_only_new_records(spark, data_root, tmp_path)
 
 
 def test_a_live_job_reads_the_topics_from_its_brokers(spark, data_root, tmp_path, monkeypatch):
-    source, asked = f"{data_root}/sf0.001", []
+    source, asked, positions = f"{data_root}/sf0.001", [], []
 
-    def bus(session, brokers, topics):
+    def bus(session, brokers, topics, starts):
         asked.append((brokers, sorted(topics)))
+        positions.append(starts)
         return jobs.read_log_table_stream(session, source).where(F.col("topic").isin(*topics))
 
     monkeypatch.setattr(jobs, "read_kafka_stream", bus)
@@ -95,6 +98,10 @@ def test_a_live_job_reads_the_topics_from_its_brokers(spark, data_root, tmp_path
     run = f"{tmp_path}/run"
     sink, _, versions = jobs.run_with_cached_offsets(spark, source, run_dir=run, live=True)
     assert asked == [(job.broker_list, ["devlog_main", "devlog_media"])]
+    fresh = spark.read.parquet(f"{source}/offset_cache.parquet").where(
+        (F.col("group_name") == job.group_id) & (F.col("updated_at") >= F.lit("2026-11-08").cast("timestamp_ntz")))
+    assert {at: n for at, n in positions[0].items() if n is not None} == {
+        (r.topic_name, r.partition_num): r.offset for r in fresh.collect()}
     # A second call with the same folder finds nothing new and keeps the tables and the cache.
     state = lambda: (_rows(sinks.table_counts(spark, sink.out_dir, sinks.listed_tables(spark, sink.out_dir))),
                      _rows(current_cache(spark, sink.cache_dir)))
@@ -104,6 +111,21 @@ def test_a_live_job_reads_the_topics_from_its_brokers(spark, data_root, tmp_path
     assert len([v for v in os.listdir(versions) if v.startswith("v=")]) == 2
 
 
+def test_thousands_of_edits_leave_the_plan_as_it_is(spark):
+    def plan(edits):
+        history = spark.range(edits).select(
+            F.lit("k").alias("streaming_key"), F.concat(F.lit("a"), F.col("id") % 9).alias("appkey"),
+            F.concat(F.lit("f"), F.col("id") % 5).alias("field"), (F.col("id") % 5).cast("int").alias("turn"),
+            F.lit(1).alias("enabled"), (F.lit(MIDNIGHT) + F.make_dt_interval(mins=F.col("id").cast("int") * 5)).cast("timestamp_ntz").alias("changed_at"))
+        spec = spec_snapshot(spec_intervals(spark.createDataFrame([], CONFIG), history, "k", MIDNIGHT, 180))
+        lines = spark.createDataFrame([("a1", MIDNIGHT + dt.timedelta(days=400))], "appkey string, arrival_ts timestamp_ntz")
+        joined = attach_spec(lines, spec)
+        assert [len(r.fields) for r in joined.collect()] == [5]
+        return len(joined._jdf.queryExecution().optimizedPlan().toString().splitlines())
+
+    assert plan(50) == plan(10_000)
+
+
 def test_a_repeated_batch_keeps_its_spec_after_a_restart(spark, tmp_path):
     for field in ("x", "y"):
         specs = SpecSource(lambda: (spark.createDataFrame([("a", [(0, field)])], SPEC), True))

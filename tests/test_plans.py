@@ -49,14 +49,14 @@ def test_range_join_falls_back_to_a_shuffled_equi_join(spark, sf01):
     from pyspark.sql import functions as F
 
     from beaconflow.operators.geo import GeoLookup, enrich_geo, geo_lookup
-    from beaconflow.operators.sizing import BROADCAST_MAX_ROWS
+    from beaconflow.operators.sizing import BROADCAST_MAX_BYTES
 
     ranges = spark.read.parquet(f"{sf01}/ip_ranges.parquet")
     events = spark.range(0, 1000).select((F.col("id") * 4_000_000).alias("ip_num"))
     small = enrich_geo(events, ranges)
     assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
     # Beyond the proven bound the lookup is not broadcast; the join still uses the bucket key.
-    big = GeoLookup(geo_lookup(ranges), BROADCAST_MAX_ROWS + 1)
+    big = GeoLookup(geo_lookup(ranges), BROADCAST_MAX_BYTES + 1)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -1,5 +1,6 @@
 """Sources and sinks: range file, Kafka options, by-name append, schema evolution, batch rewrites."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -7,6 +8,7 @@ import tempfile
 import pytest
 
 from beaconflow.operators.geo import scan_ranges
+from beaconflow.operators.offsets import fallback_positions, positions
 from beaconflow.sinks import tables as sinks
 from beaconflow.sources.log_stream import kafka_options
 from beaconflow.sources.ranges import read_ip_ranges_tsv
@@ -38,6 +40,23 @@ def test_kafka_options():
     assert json.loads(opts["startingOffsets"]) == {"t1": {"0": 5, "1": -2}, "t2": {"0": -2}}
 
 
+def test_new_partitions_are_read_from_their_beginning():
+    # All partitions are wanted, so later ones are found while the stream runs; partition 7 is gone.
+    opts = kafka_options("b:9092", ["t1"], {("t1", 0): 5, ("t1", 7): 3}, {"t1": 2})
+    assert opts["subscribe"] == "t1" and "assign" not in opts
+    assert json.loads(opts["startingOffsets"]) == {"t1": {"0": 5, "1": -2}}
+
+
+def test_a_disabled_partition_without_a_fresh_offset_is_left_out(spark):
+    cache = spark.createDataFrame([("g", "t", 0, 9, dt.datetime(2026, 1, 2))], "group_name string, topic_name string, "
+                                  "partition_num int, offset bigint, updated_at timestamp_ntz")
+    ledger = spark.createDataFrame([("g", "t", 0, 5, 0), ("g", "t", 1, 7, 1), ("g", "t", 2, 4, 0)], "group_name string, "
+                                   "topic_name string, partition_num int, offset bigint, enabled int")
+    chosen = lambda at: positions(fallback_positions(cache, ledger, "g", at, 86_400))
+    assert chosen(dt.datetime(2026, 1, 2)) == {("t", 0): 9, ("t", 2): None}
+    assert chosen(dt.datetime(2026, 1, 9)) == {("t", 0): None, ("t", 1): 7, ("t", 2): None}
+
+
 def test_append_by_name_keeps_earlier_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
     spark.createDataFrame([("old", "1", "2")], "note string, b string, a string").write.parquet(path)
