@@ -14,9 +14,15 @@ SPLIT_SECONDS = 3600
 def device_sessions(records: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Sessions per ``uuid`` over ``ts``: a gap longer than ``gap_s`` seconds ends one.
 
-    ``records`` has ``uuid, ts, appkey``. Work is split first by (uuid, hour), so a
-    device that floods the log is spread over many tasks; the per-hour pieces are
-    then chained into sessions with a second, much smaller window per device.
+    ``records`` has ``uuid, ts, appkey``.
+    """
+    return readable_sessions(chain_sessions(session_pieces(records, gap_s), gap_s))
+
+
+def session_pieces(records: DataFrame, gap_s: int) -> DataFrame:
+    """Parts of sessions, none longer than an hour: ``uuid, s, e, n, apps``, with times in seconds.
+
+    Work is split by (uuid, hour), so a device that floods the log is spread over many tasks.
     """
     secs = F.unix_timestamp(F.col("ts").cast("timestamp"))
     r = records.withColumns({"__t": secs, "__h": F.floor(secs / SPLIT_SECONDS)})
@@ -24,19 +30,26 @@ def device_sessions(records: DataFrame, gap_s: int = 1800) -> DataFrame:
     gap = F.col("__t") - F.lag("__t").over(w)
     r = r.withColumn("__new", F.when(gap.isNull() | (gap > gap_s), 1).otherwise(0))
     r = r.withColumn("__piece", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = r.groupBy("uuid", "__h", "__piece").agg(
+    return r.groupBy("uuid", "__h", "__piece").agg(
         F.min("__t").alias("s"), F.max("__t").alias("e"), F.count(F.lit(1)).alias("n"),
-        F.collect_set("appkey").alias("apps"))
-    w2 = Window.partitionBy("uuid").orderBy("s", "e")
-    prev_end = F.max("e").over(w2.rowsBetween(Window.unboundedPreceding, -1))
+        F.collect_set("appkey").alias("apps")).drop("__h", "__piece")
+
+
+def chain_sessions(pieces: DataFrame, gap_s: int) -> DataFrame:
+    """Join parts of sessions, or whole ones, that lie no more than ``gap_s`` seconds apart."""
+    w = Window.partitionBy("uuid").orderBy("s", "e")
+    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     chained = pieces.withColumn("__new", F.when(prev_end.isNull() | (F.col("s") - prev_end > gap_s), 1).otherwise(0))
-    chained = chained.withColumn("__sid", F.sum("__new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = chained.groupBy("uuid", "__sid").agg(
-        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n_records"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("apps")))).alias("apps"))
+    chained = chained.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return chained.groupBy("uuid", "__sid").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("apps")))).alias("apps")).drop("__sid")
+
+
+def readable_sessions(sessions: DataFrame) -> DataFrame:
     as_ts = lambda c: F.timestamp_seconds(F.col(c)).cast("timestamp_ntz")
     return sessions.select("uuid", as_ts("s").alias("session_start"), as_ts("e").alias("session_end"),
-                           F.col("n_records").cast("bigint"), "apps")
+                           F.col("n").cast("bigint").alias("n_records"), "apps")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -175,3 +175,32 @@ def offset_audit(ledger: DataFrame, cache: DataFrame, lines: DataFrame) -> DataF
                        "cache_updated_at", "log_start", "log_end",
                        (top > F.col("log_end")).alias("beyond_end"),
                        (F.col("durable_offset") != F.col("cache_offset")).alias("differs"))
+
+
+# Ranges and records meet in blocks of this many offsets.
+BLOCK = 4096
+
+
+def batch_lags(batches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per micro-batch: how many records it read, how old the newest was when it started, and how long it ran.
+
+    ``batches`` has the offsets that each batch read of each partition. Records are joined to the ranges
+    that hold them by block of offsets, so a long range is spread over many tasks.
+    """
+    key = ["group_name", "batch_id"]
+    ranges = batches.dropDuplicates([*key, "topic_name", "partition_num"])
+    millis = lambda a, b: F.floor(F.timestamp_diff("MICROSECOND", a, b) / 1000).cast("bigint")
+    runs = ranges.groupBy(*key).agg(
+        F.min("started_at").alias("started_at"),
+        F.when(F.count("finished_at") == F.count("*"), F.max("finished_at")).alias("finished_at"))
+    block = lambda offset: F.floor(offset / BLOCK)
+    blocks = ranges.where("from_offset < until_offset").select(
+        *key, F.col("topic_name").alias("topic"), F.col("partition_num").alias("partition"), "from_offset", "until_offset",
+        F.explode(F.sequence(block(F.col("from_offset")), block(F.col("until_offset") - 1))).alias("block"))
+    records = lines.select("topic", "partition", "offset", "arrival_ts").dropDuplicates(["topic", "partition", "offset"])
+    read = (records.withColumn("block", block(F.col("offset"))).join(blocks, ["topic", "partition", "block"])
+            .where("offset >= from_offset AND offset < until_offset")
+            .groupBy(*key).agg(F.count("*").alias("n_records"), F.max("arrival_ts").alias("newest_arrival")))
+    return runs.join(read, key, "left").select(
+        *key, "started_at", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"), "newest_arrival",
+        millis("newest_arrival", "started_at").alias("lag_ms"), millis("started_at", "finished_at").alias("busy_ms"))

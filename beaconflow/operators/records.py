@@ -3,7 +3,7 @@ resolved on demand, device time read strictly."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconflow.functions import col, dedupe_map_keys_sql, lit, parse_json_object_sql
@@ -59,3 +59,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def numbered(df: DataFrame, name: str, keys: list[str], order: list[Column]) -> DataFrame:
+    """Add ``name``: the row's number within its ``keys``, from 1 on in the given order.
+
+    One range sort spreads each group over as many tasks as it needs. A row's number is its place
+    in its task plus the group's rows in earlier tasks, so no group is ever ordered in one task.
+    """
+    sort = [*keys, *order]
+    rows = materialize(df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+                       .withColumns({"__task": F.spark_partition_id(), "__at": F.monotonically_increasing_id()}))
+    earlier = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (rows.groupBy(*keys, "__task").agg(F.count("*").alias("__n"), F.min("__at").alias("__first"))
+              .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n"))
+    return (rows.join(firsts, [*keys, "__task"])
+            .withColumn(name, F.col("__before") + F.col("__at") - F.col("__first") + 1)
+            .drop("__task", "__at", "__first", "__before"))

@@ -17,6 +17,7 @@ from beaconflow.operators.parse import (
     with_request,
     with_time_parts,
 )
+from beaconflow.operators.records import numbered, one_per_position
 from beaconflow.plans.common import DEFAULT_KEY, classified_lines, cleaned_lines, load_spec
 from beaconflow.sources.tables import read_log_lines, read_table
 
@@ -117,6 +118,19 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, key: str = DEFAULT_KE
             .select(*POSITION, "arrival_ts", "line", "reason"))
 
 
+def reject_samples_by_reason(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
+    """Every rejected line under its reason and topic, newest first, with the address that sent it.
+
+    Readers take as many examples of each reason as they need: ``example_no`` runs from 1 on without gaps.
+    """
+    rejects = one_per_position(classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
+                               .select(*POSITION, "arrival_ts", "appkey", "reason", "line"))
+    order = [F.col("arrival_ts").desc(), F.col("partition"), F.col("offset")]
+    return numbered(rejects, "example_no", ["reason", "topic"], order).select(
+        "reason", "topic", F.col("example_no").cast("bigint"), "partition", "offset", "arrival_ts", "appkey",
+        F.substring_index("line", " ", 1).alias("sender"), "line")
+
+
 def custom_formatter(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """The line formatter named in the job's configuration applied to the log.
 

@@ -18,6 +18,7 @@ from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
 from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
+from beaconflow.operators.records import strict_time, valid_id, with_payload_fields
 from beaconflow.operators.specs import conflicting_changes, field_specs, spec_intervals, spec_snapshot
 from beaconflow.plans.cleaning import clean_logs
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
@@ -36,6 +37,7 @@ from beaconflow.streaming.ingest import (
     process_batch,
     start_ingest,
 )
+from beaconflow.streaming.sessions import current_sessions, merge_sessions
 
 # The line formatters by the names that job configs use: functions of (spark, data_dir, key). One ships.
 FORMATTERS = {name: clean_logs for name in job_cfg.KNOWN_FORMATTERS}
@@ -455,7 +457,6 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     arrival-ordered micro-batches.
     """
     from beaconflow.operators.parse import with_time_parts
-    from beaconflow.operators.records import valid_id, with_payload_fields
     from beaconflow.streaming.counts import current_counts, merge_hourly_batch
 
     spec = load_spec(spark, data_dir, key)
@@ -480,6 +481,34 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     return spark.read.parquet(f"{run}/counts")
 
 
+def stream_device_sessions(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, gap_s: int = 1800,
+                           slices: int | None = None) -> DataFrame:
+    """Sessions of each device, kept current as the log streams; late records still change old ones.
+
+    Repeated deliveries count once, also across batches. With ``slices`` the log is replayed as that many
+    arrival-ordered micro-batches; the result is the same.
+    """
+    spec = load_spec(spark, data_dir, key)
+    run = new_run_dir(spark, "sessions")
+    if slices:
+        stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
+        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=SLICE_FILES)
+    else:
+        source = read_log_table_stream(spark, data_dir)
+
+    def handle(batch, batch_id):
+        new = unseen_records(batch, batch_id, f"{run}/seen")
+        accepted = classify_lines(spread(new), spec).where(F.col("reason").isNull())
+        records = with_payload_fields(accepted, ["uuid"]).select(
+            valid_id(F.col("uuid")).alias("uuid"), strict_time(F.col("itime")).alias("ts"), "appkey")
+        merge_sessions(records.where("uuid IS NOT NULL AND ts IS NOT NULL"), batch_id, f"{run}/sessions", gap_s)
+
+    q = (source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return current_sessions(spark, f"{run}/sessions")
+
+
 # Spec refreshes happen at this instant plus multiples of the refresh interval.
 REFRESH_EPOCH = _dt.datetime(2026, 11, 2, 0, 0)
 

@@ -146,3 +146,8 @@ def reject_summary(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -
     c = classified_lines(spark, data_dir, key).where(F.col("reason").isNotNull())
     return c.groupBy("reason", "topic", F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("partition", "offset").alias("n_distinct"))
+
+
+def stream_lag_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each micro-batch lagged behind the log and how long it ran, to size trigger intervals."""
+    return off.batch_lags(read_table(spark, data_dir, "batch_ranges"), read_log_lines(spark, data_dir))
