@@ -105,8 +105,9 @@ def exact_copies(docs: DataFrame, digest=md5_digest) -> DataFrame:
     else:
         recipes = _recipes_without_clashes(recipes, clashes)
     recipes = materialize(recipes)
-    groups = (recipes.groupBy("recipe").agg(F.max("doc_id").alias("__keep"), F.count("*").alias("__size"))
-              .where("__size > 1"))
+    # Saved first, so that adaptive execution can split the other side where one text has very many copies.
+    groups = materialize(recipes.groupBy("recipe").agg(F.max("doc_id").alias("__keep"), F.count("*").alias("__size"))
+                         .where("__size > 1"))
     return (recipes.join(groups, "recipe", "left")
             .select("doc_id", F.coalesce("__keep", "doc_id").alias("keep_id"),
                     F.coalesce("__size", F.lit(1)).cast("long").alias("group_size"),
