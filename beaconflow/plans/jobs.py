@@ -336,27 +336,32 @@ def jdbc_append(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, appk
 
 
 def evolve_schema(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                  existing: dict[str, list[str]] | None = None, tables_dir: str | None = None) -> DataFrame:
+                  existing: dict[str, list[str]] | None = None, tables_dir: str | None = None,
+                  catalog: bool = False) -> DataFrame:
     """Give each app table the spec fields it lacks as nullable text columns, and return these.
 
     ``existing`` maps table name to its current columns (missing: a new table). The tables lie
-    below ``tables_dir``, by default a fresh folder.
+    below ``tables_dir``, by default a fresh folder. With ``catalog`` they are tables of the session's catalog
+    instead, in the job's database, which must exist: their columns are read there, and ``ALTER TABLE`` adds the new ones.
+    Catalogs ignore case, so of apps whose names differ only in case, those with capitals get a number behind the table's name.
     """
     job = job_cfg.load_job_config(read_table(spark, data_dir, "job_config"), key)
-    spec = load_spec(spark, data_dir, key)
-    fields = spec.select("appkey", F.posexplode("fields").alias("position", "f")).select(
-        F.concat(F.lit(f"{job.table_name}."), "appkey", F.lit("_stat")).alias("table_name"),
-        F.col("f.field").alias("column_name"), F.col("position").cast("int"))
-    have = spark.createDataFrame([(t, c) for t, cols in (existing or {}).items() for c in cols],
-                                 "table_name string, column_name string")
-    added = fields.join(have, ["table_name", "column_name"], "left_anti")
-    tables_dir = tables_dir or new_run_dir(spark, "columns")
-    new: dict[str, list[str]] = {}
-    for row in added.orderBy("table_name", "position").collect():  # configuration: at most one row per field
-        new.setdefault(row["table_name"], []).append(row["column_name"])
-    for table, names in new.items():
-        sinks.add_missing_columns(spark, sinks.table_dir(tables_dir, table), (existing or {}).get(table, []) + names)
-    return added
+    wanted: dict[str, list[str]] = {}
+    for row in load_spec(spark, data_dir, key).collect():  # configuration: one row per app
+        wanted[sinks.table_name(job.table_name, row["appkey"])] = [f["field"] for f in row["fields"]]
+    existing, tables_dir = existing or {}, tables_dir or (None if catalog else new_run_dir(spark, "columns"))
+    added, tables = [], sorted(wanted, key=lambda name: (name != name.lower(), name))
+    for table, stored in zip(tables, sinks.stored_names(tables)):
+        fields = wanted[table]
+        if catalog:
+            new = sinks.alter_catalog_table(spark, stored, fields)
+        else:
+            have = existing.get(table, [])
+            new = [field for field, _ in sinks.missing_columns(fields, have)]
+            if new:
+                sinks.add_missing_columns(spark, sinks.table_dir(tables_dir, table), have + new)
+        added += [(table, field, fields.index(field)) for field in new]
+    return spark.createDataFrame(added, "table_name string, column_name string, position int")
 
 
 def idempotent_batch_write(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,

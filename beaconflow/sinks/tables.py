@@ -219,7 +219,29 @@ def listed_tables(spark: SparkSession, out_dir: str) -> list[str]:
     return sorted(unquote(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
 
 
+def quoted(*names: str) -> str:
+    """An SQL identifier of one or more parts."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
 def add_columns_sql(table: str, columns: list[str]) -> str:
     """``ALTER TABLE`` text adding nullable text columns, for catalog or JDBC tables."""
-    cols = ", ".join(f"`{c}` STRING" for c in columns)
-    return f"ALTER TABLE {table} ADD COLUMNS ({cols})"
+    return f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{quoted(c)} STRING' for c in columns)})"
+
+
+def alter_catalog_table(spark: SparkSession, name: str, fields: list[str]) -> list[str]:
+    """Add the ``fields`` that catalog table ``name`` (``database.table``) lacks, and return them.
+
+    Columns are never dropped or reordered, and rows written before read NULL in new ones. A table that doesn't
+    exist is created with all fields.
+    """
+    table = quoted(*name.split(".", 1))
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"{quoted(c)} STRING" for c in stored_names(fields))
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet")
+        return fields
+    have = spark.table(table).columns
+    new = [field for field, _ in missing_columns(fields, have)]
+    if new:
+        spark.sql(add_columns_sql(table, stored_names(have + new)[len(have):]))
+    return new

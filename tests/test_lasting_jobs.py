@@ -151,6 +151,22 @@ def test_missing_columns_are_added_to_the_tables(spark, sf01, tmp_path):
     assert [tuple(r) for r in rows] == [("1", *[None] * (len(names) - 1))]
 
 
+def test_catalog_tables_gain_columns_by_name(spark, sf01, tmp_path):
+    database = jobs.job_cfg.load_job_config(spark.read.parquet(f"{sf01}/job_config.parquet"), "box_rt").table_name
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/db'")
+    try:
+        table = f"{database}.playback_stat"
+        spark.sql(f"CREATE TABLE {table} (own STRING, dt STRING) USING parquet")
+        spark.sql(f"INSERT INTO {table} VALUES ('kept', '2026-11-02')")
+        added = jobs.evolve_schema(spark, sf01, catalog=True).collect()
+        new = [r.column_name for r in sorted(added, key=lambda r: r.position) if r.table_name == table]
+        assert new and "dt" not in new and spark.table(table).columns == ["own", "dt", *new]
+        assert [tuple(r) for r in spark.table(table).collect()] == [("kept", "2026-11-02", *[None] * len(new))]
+        assert len({r.table_name for r in added}) > 1 and jobs.evolve_schema(spark, sf01, catalog=True).collect() == []
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def test_a_second_reprocessing_appends_nothing_twice(spark, sf01, tmp_path):
     run = str(tmp_path)
     first = cleaning.reprocess_rejects(spark, sf01, out_dir=run)
