@@ -15,9 +15,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     the large star hangs each node's larger neighbours on its smallest neighbour,
     the small star does the same for the smaller ones. The number of rounds grows
     with the logarithm of the component's size, not with the length of its chains,
-    and both steps only need a minimum per node, so a node with very many edges is
-    pre-aggregated and never gathered in one task. Self-loops and repeated or null
-    edges are allowed; a node without any edge has no row.
+    and both steps only need a minimum per node, which is pre-aggregated. The minima are saved
+    before edges are joined with them: adaptive execution splits the edges of a node with very many
+    of them only if no aggregate is part of the join's stage. Self-loops and repeated or null edges
+    are allowed; a node without any edge has no row.
     """
     e = edges.select("a", "b").where("a <> b")
     e = materialize(_descending(e))
@@ -40,12 +41,12 @@ def _descending(e: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
     return (both.where("b > a").join(least, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    least = e.groupBy("a").agg(F.min("b").alias("m"))
+    least = materialize(e.groupBy("a").agg(F.min("b").alias("m")))
     hung = e.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _descending(hung.unionByName(least.select("a", F.col("m").alias("b"))))

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconflow.operators.records import materialize
 from beaconflow.operators.sizing import broadcast_if_bounded
 
 LABELS = ["country", "province", "city", "isp"]
@@ -202,19 +203,14 @@ def scan_ranges(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFr
 def overlap_pairs(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Unordered pairs of distinct ranges sharing addresses, with the shared span.
 
-    Pairs come only from ambiguous segments, where every pair of covering
-    ranges truly overlaps, so no non-overlapping pair is ever formed.
+    What two ranges share starts where the later one does. So each pair is built once, in the
+    segment with which one of them starts, however many segments they share.
     """
-    members = ambiguous_members(ip_ranges, bits)
-    a = members.select("bucket", "seg_start", *[F.col(c).alias(f"a_{c}") for c in RANGE_COLUMNS])
-    b = members.select("bucket", "seg_start", *[F.col(c).alias(f"b_{c}") for c in RANGE_COLUMNS])
-    order_a = F.struct(*[F.col(f"a_{c}") for c in ["ip_start", "ip_end"] + LABELS])
-    order_b = F.struct(*[F.col(f"b_{c}") for c in ["ip_start", "ip_end"] + LABELS])
-    pairs = a.join(b, ["bucket", "seg_start"]).where(order_a < order_b)
+    members = materialize(ambiguous_members(ip_ranges, bits))
+    later = members.where("seg_start = ip_start").select("bucket", "seg_start", F.struct("ip_start", "ip_end", *LABELS).alias("x"))
+    other = members.select("bucket", "seg_start", F.struct("ip_start", "ip_end", *LABELS).alias("y"))
+    # Of two ranges that start together, only one counts as the later one.
+    pairs = later.join(other, ["bucket", "seg_start"]).where("y < x").select(F.col("y").alias("a"), F.col("x").alias("b"))
     return pairs.select(
-        "a_ip_start", "a_ip_end", "a_city", "b_ip_start", "b_ip_end", "b_city",
-        F.greatest("a_ip_start", "b_ip_start").alias("overlap_start"),
-        F.least("a_ip_end", "b_ip_end").alias("overlap_end"),
-        *[f"a_{c}" for c in LABELS if c != "city"], *[f"b_{c}" for c in LABELS if c != "city"],
-    ).distinct().select("a_ip_start", "a_ip_end", "a_city", "b_ip_start", "b_ip_end", "b_city",
-                        "overlap_start", "overlap_end")
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("ip_start", "ip_end", "city")],
+        F.col("b.ip_start").alias("overlap_start"), F.least("a.ip_end", "b.ip_end").alias("overlap_end"))

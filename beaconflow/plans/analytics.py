@@ -55,7 +55,7 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str, key: str = D
     """Estimated distinct devices per app and date (HyperLogLog++ sketches merged per
     group); groups whose estimate is under ``exact_below`` are counted exactly."""
     pairs = materialize(_accepted(spark, data_dir, key, dedupe=False).select(
-        "appkey", "dt", valid_id(F.col("uuid")).alias("uuid")))
+        "appkey", "dt", valid_id(F.col("uuid")).alias("uuid")).distinct())
     est = pairs.groupBy("appkey", "dt").agg(F.approx_count_distinct("uuid", rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select("appkey", "dt")
     exact = (pairs.join(small, ["appkey", "dt"])

@@ -18,7 +18,7 @@ from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines, spec_uses_location
 from beaconflow.operators.geo import prepare_lookup
 from beaconflow.operators.parse import POSITION
-from beaconflow.operators.records import strict_time, valid_id, with_payload_fields
+from beaconflow.operators.records import materialize, strict_time, valid_id, with_payload_fields
 from beaconflow.operators.specs import conflicting_changes, field_specs, spec_intervals, spec_snapshot
 from beaconflow.plans.cleaning import clean_logs
 from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_S, load_spec
@@ -372,8 +372,8 @@ def idempotent_batch_write(spark: SparkSession, data_dir: str, key: str = DEFAUL
 
     run = new_run_dir(spark, "idempotent")
     path = f"{run}/target"
-    rows = cleaned_lines(spark, data_dir, key).select(
-        *POSITION, F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("batch_id"), "appkey", "values")
+    rows = materialize(cleaned_lines(spark, data_dir, key).select(
+        *POSITION, F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("batch_id"), "appkey", "values"))
     keyed = rows.withColumn(sinks.BATCH_COLUMN, F.unix_seconds(F.col("batch_id").cast("timestamp")))
     writer = lambda d: (d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                         .partitionBy(sinks.BATCH_COLUMN).parquet(path))
@@ -456,9 +456,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     """Per-app hourly record and device counts kept current as the log streams.
 
     Late records still update their (device) hour, and repeated deliveries count
-    once: positions seen in earlier batches are left out, then each batch is merged into stored record counts and
-    distinct device pairs (``streaming.counts``), and the counts table is
-    rewritten after every batch. With ``slices`` the log is replayed as that many
+    once: positions seen in earlier batches are left out. Each batch adds its new records and its
+    new devices to the counts (``streaming.counts``); earlier ones aren't counted again. With ``slices`` the log is replayed as that many
     arrival-ordered micro-batches.
     """
     from beaconflow.operators.parse import with_time_parts
@@ -478,12 +477,11 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
         acc = with_payload_fields(with_time_parts(acc), ["uuid"])
         merge_hourly_batch(acc.select("appkey", "dt", "hour", valid_id(F.col("uuid")).alias("uuid")),
                            batch_id, f"{run}/state")
-        current_counts(spark, f"{run}/state").write.mode("overwrite").parquet(f"{run}/counts")
 
     q = (source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/counts")
+    return current_counts(spark, f"{run}/state")
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, gap_s: int = 1800,

@@ -1,69 +1,60 @@
 """Exact per-app hourly counts kept current while the log streams.
 
 Distinct-device counts cannot live in one streaming aggregate without holding
-every device of a group in one state row. Instead each micro-batch merges into
-two tables below the run folder:
+every device of a group in one state row. Instead each micro-batch adds to
+two tables:
 
-* ``records``: per batch and (appkey, dt, hour), the number of new records;
-* ``devices``: distinct (appkey, dt, hour, uuid) pairs, partitioned by a hash
-  bucket of ``dt`` (a date text can be empty or malformed, so it is not used as
-  a directory name). A batch's pairs are anti-joined with the stored pairs of
-  only the buckets it touches, and only new pairs are appended.
+* ``devices``: every (appkey, dt, hour, uuid) once, in the batch that brought it first. The table is
+  partitioned by a hash bucket of ``dt`` (a date text can be empty or malformed, so it is not used as
+  a directory name), and a batch is compared with the buckets that it touches only;
+* ``counts``: per batch and (appkey, dt, hour), how many records and new devices it added.
 
-The counts table is then rewritten from these two. Repeated deliveries are
-removed before, by the stream's position de-duplication.
+The counts so far are the sums of these additions, so history is never counted again. Repeated
+deliveries are removed before, by the stream's position de-duplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from beaconflow.sinks.tables import write_batch
+from beaconflow.operators.records import materialize
+from beaconflow.sinks.tables import BATCH_COLUMN, has_table, write_batch
 
 GROUP = ["appkey", "dt", "hour"]
 DT_BUCKETS = 256
-DEVICES_SCHEMA = "appkey string, dt string, hour string, uuid string, _batch bigint, _dtb int"
+DEVICES_SCHEMA = f"appkey string, dt string, hour string, uuid string, _dtb int, {BATCH_COLUMN} bigint"
+COUNTS_SCHEMA = f"appkey string, dt string, hour string, n_records bigint, n_devices bigint, {BATCH_COLUMN} bigint"
 
 
-def _dt_bucket(dt):
-    return F.pmod(F.xxhash64(dt), F.lit(DT_BUCKETS)).cast("int")
-
-
-def _read(spark, path, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if has_table(spark, path) else spark.createDataFrame([], schema)
 
 
 def merge_hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge one batch of accepted records (``appkey, dt, hour, uuid``; uuid null when
-    it does not count) into the stored counts."""
+    """Add one batch of accepted records (``appkey, dt, hour, uuid``; uuid null when it does not count).
+
+    A batch that runs again is compared with the batches before it and replaces its own rows.
+    """
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        per_group = batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
-        write_batch(per_group, f"{out_dir}/records", batch_id)
-        pairs = (batch.where(F.col("uuid").isNotNull()).select(*GROUP, "uuid").distinct()
-                 .withColumn("_dtb", _dt_bucket(F.col("dt"))))
-        buckets = [r[0] for r in pairs.select("_dtb").distinct().collect()]
-        stored = _read(spark, f"{out_dir}/devices", DEVICES_SCHEMA)
-        if buckets:
-            stored = stored.where(F.col("_dtb").isin(*buckets))
-        new = pairs.join(stored.select(*GROUP, "uuid", "_dtb"), GROUP + ["uuid", "_dtb"], "left_anti")
-        (new.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append")
-         .partitionBy("_dtb").parquet(f"{out_dir}/devices"))
-    finally:
-        batch.unpersist()
-
-
-def current_counts(spark, out_dir: str) -> DataFrame:
-    """``appkey, dt, hour, n_records, n_devices`` from the stored merge tables."""
-    records = _read(spark, f"{out_dir}/records", "appkey string, dt string, hour string, n bigint, _batch int")
-    devices = _read(spark, f"{out_dir}/devices", DEVICES_SCHEMA)
-    r = records.groupBy(*GROUP).agg(F.sum("n").alias("n_records"))
-    d = devices.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_devices"))
-    return r.join(d, GROUP, "left").select(*GROUP, F.col("n_records").cast("bigint"),
-                                           F.coalesce("n_devices", F.lit(0)).cast("bigint").alias("n_devices"))
+    per_device = materialize(batch.groupBy(*GROUP, "uuid").agg(F.count("*").alias("n"))
+                             .withColumn("_dtb", F.pmod(F.xxhash64("dt"), F.lit(DT_BUCKETS)).cast("int")))
+    touched = [r[0] for r in per_device.select("_dtb").distinct().collect()]  # at most DT_BUCKETS rows
+    known = (_read(spark, f"{out_dir}/devices", DEVICES_SCHEMA)
+             .where(F.col("_dtb").isin(touched) & (F.col(BATCH_COLUMN) < batch_id)).select(*GROUP, "uuid"))
+    same = [per_device[c].eqNullSafe(known[c]) for c in GROUP] + [per_device["uuid"] == known["uuid"]]
+    new = materialize(per_device.where("uuid IS NOT NULL").join(known, same, "left_anti").select(*GROUP, "uuid", "_dtb"))
+    (new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_dtb", BATCH_COLUMN).parquet(f"{out_dir}/devices"))
+    added = per_device.select(*GROUP, F.col("n").alias("n_records"), F.lit(0).cast("bigint").alias("n_devices")).unionByName(
+        new.select(*GROUP, F.lit(0).cast("bigint").alias("n_records"), F.lit(1).cast("bigint").alias("n_devices")))
+    write_batch(_summed(added), f"{out_dir}/counts", batch_id)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*GROUP).agg(F.sum("n_records").alias("n_records"), F.sum("n_devices").alias("n_devices"))
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``appkey, dt, hour, n_records, n_devices`` as of the last batch."""
+    return _summed(_read(spark, f"{out_dir}/counts", COUNTS_SCHEMA))

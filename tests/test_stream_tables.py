@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from beaconflow.operators.records import numbered
 from beaconflow.plans import analytics, cleaning, jobs, offsets
+from beaconflow.streaming.counts import current_counts, merge_hourly_batch
 from tests.helpers import as_multiset
 
 
@@ -75,3 +76,22 @@ def test_streamed_reject_rates_equal_a_count(spark, data_root):
     expected = reasons.groupBy("topic", F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("h")).agg(
         F.count("*").alias("n"), F.count("reason").alias("r"))
     assert rows(expected) == rows(jobs.stream_reject_rate(spark, folder).select("topic", "window_start", "n_lines", "n_rejected"))
+
+
+def test_hourly_counts_add_up_when_a_batch_runs_again(spark, tmp_path):
+    schema, out = "appkey string, dt string, hour string, uuid string", str(tmp_path / "counts")
+    # Made-up records, with dates, hours and devices missing.
+    batches = [[("a", "d1", "01", "x"), ("a", "d1", "01", "x"), ("a", "d1", "01", None), ("a", None, None, "x")], [],
+               [("a", "d1", "01", "x"), ("a", "d1", "01", "y"), ("b", "", "", None), ("a", None, None, "x")]]
+    for number in (0, 1, 2, 2):
+        merge_hourly_batch(spark.createDataFrame(batches[number], schema), number, out)
+    assert rows(current_counts(spark, out)) == as_multiset(
+        [("a", "d1", "01", 5, 2), ("a", None, None, 2, 1), ("b", "", "", 1, 0)])
+
+
+def test_appended_rows_are_those_of_the_app(spark, data_root):
+    folder, app = f"{data_root}/sf0.001", "playback"
+    expected = cleaning.clean_logs(spark, folder).where(F.col("appkey") == app).collect()
+    found = jobs.jdbc_append(spark, folder, appkey=app).collect()
+    assert expected and len({r["table_name"] for r in found}) == 1
+    assert as_multiset([(r["row"],) for r in found]) == as_multiset([(dict(zip(r["names"], r["values"])),) for r in expected])

@@ -1,6 +1,8 @@
 """Table-level rules: the range join, field specs, job config and consumer positions."""
 
 import datetime as dt
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,16 @@ def test_range_join_bounds_and_ambiguity(spark):
     assert pairs == [(100, 200, "y", 150, 300, "z", 150, 200)]
 
 
+def test_overlaps_are_all_pairs_that_share_addresses(spark):
+    random = Random(5)
+    starts = [random.choice([random.randrange(300), random.randrange(200_000)]) for _ in range(80)]
+    rows = sorted({("c", "p", f"r{i % 40}", "i", s, s + random.choice([0, 5, 90_000])) for i, s in enumerate(starts)},
+                  key=lambda r: (r[4], r[5], r[:4]))
+    want = sorted((*a[4:], a[2], *b[4:], b[2], max(a[4], b[4]), min(a[5], b[5]))
+                  for a, b in combinations(rows, 2) if a[4] <= b[5] and b[4] <= a[5])
+    assert sorted(map(tuple, overlap_pairs(spark.createDataFrame(rows + rows[:9], RANGE_SCHEMA)).collect())) == want
+
+
 def test_range_join_never_multiplies_on_dense_overlaps(spark):
     rows = [("c", "p", f"r{i}", "i", 1000 + i, 70000 + 10 * i) for i in range(30)]
     ranges = spark.createDataFrame(rows, RANGE_SCHEMA)
