@@ -233,13 +233,19 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """Add ``payload_digest``, ``record_type`` and ``refers_to`` to ``page_id, payload`` rows.
 
     Of payloads of at least ``min_bytes`` that are equal, the one with the largest ``page_id``
-    is the response, and the others revisit it. Smaller ones are all responses.
+    is the response, and the others revisit it. Smaller ones are all responses, and so are pages without an id.
+
+    Equal payloads are found by their digests alone. The payloads themselves are joined by page, so
+    however many pages are equal, their contents never meet in one task.
     """
-    pages = pages.withColumns({"payload_digest": F.sha1("payload"), "__long": F.octet_length("payload") >= min_bytes})
-    shared = (pages.where("__long").groupBy(F.col("payload_digest").alias("__digest"))
-              .agg(F.max("page_id").alias("__first"), F.count("*").alias("__n")).where("__n > 1").drop("__n"))
-    revisits = F.col("__first").isNotNull() & (F.col("page_id") != F.col("__first"))
-    return (pages.join(shared, (F.col("payload_digest") == F.col("__digest")) & F.col("__long"), "left")
-            .withColumns({"record_type": F.when(revisits, "revisit").otherwise("response"),
-                          "refers_to": F.when(revisits, F.col("__first"))})
-            .drop("__long", "__digest", "__first"))
+    pages = pages.withColumn("payload_digest", F.sha1("payload"))
+    long = materialize(pages.where(F.octet_length("payload") >= min_bytes).select("page_id", "payload_digest"))
+    shared = materialize(long.groupBy("payload_digest").agg(F.max("page_id").alias("__first"), F.count("*").alias("__n"))
+                         .where("__n > 1").drop("__n"))
+    revisits = (long.join(shared, "payload_digest").where("page_id <> __first").distinct()
+                .select(F.col("page_id").alias("__page"), F.col("payload_digest").alias("__digest"), "__first"))
+    same = (F.col("page_id") == F.col("__page")) & (F.col("payload_digest") == F.col("__digest"))
+    return (pages.join(revisits, same, "left")
+            .withColumns({"record_type": F.when(F.col("__first").isNull(), "response").otherwise("revisit"),
+                          "refers_to": F.col("__first")})
+            .drop("__page", "__digest", "__first"))
