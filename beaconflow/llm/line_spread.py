@@ -8,7 +8,9 @@ sketch can't tell on which side of the threshold a line is, its sites are counte
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconflow.llm.texts import WORD
@@ -55,6 +57,19 @@ def common_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(sure).select("line", "first_doc").unionByName(exact)
 
 
+def _without(out: str) -> Callable[[Column], Column]:
+    """A function that drops the items at the sorted positions ``out`` from an array.
+
+    It puts together what lies between these positions, in time linear in the array's length.
+    """
+    def drop(items: Column) -> Column:
+        before = F.concat(F.array(F.lit(-1)), F.col(out))
+        after = F.concat(F.col(out), F.array(F.size(items)))
+        return F.flatten(F.zip_with(before, after, lambda a, b: F.slice(items, a + 2, b - a - 1)))
+
+    return drop
+
+
 def remove_common_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """One row per document: ``doc_id, text, n_lines, n_removed``.
 
@@ -66,9 +81,10 @@ def remove_common_lines(docs: DataFrame, site: str = "source", min_sites: int =
     docs = docs.select("doc_id", F.col(site).cast("string").alias("site"), "text")
     common = materialize(common_lines(docs, min_sites))
     removed = (_lines(docs).join(common, "line").where("doc_id <> first_doc")
-               .groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("n").alias("__out")))
+               .groupBy(F.col("doc_id").alias("__doc")).agg(F.sort_array(F.collect_set("n")).alias("__out")))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, n: ~F.array_contains(F.col("__out"), n))
+    # The array around the lines lets a text be split once, not once per gap.
+    kept = F.get(F.transform(F.array(lines), _without("__out")), F.lit(0))
     return (docs.join(removed, F.col("doc_id") == F.col("__doc"), "left")
             .select("doc_id", F.when(F.col("__out").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
                     F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),

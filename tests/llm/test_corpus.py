@@ -11,7 +11,7 @@ import re
 import struct
 import time
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -228,6 +228,25 @@ def test_lines_of_many_sites_stay_once(spark):
     assert found[7].text == "own 7\n" and found[7].n_removed == 2  # ten sites carry either line
 
 
+def test_line_removal_against_a_plain_version(spark):
+    r = random.Random(8)
+    pool = [f"line {k}" for k in range(60)] + [prose(k, 55) for k in range(20)] + ["", "  ", "line 1 "]
+    rows = [(k, "\n".join(r.choice(pool[: r.choice([10, 83])]) for _ in range(r.randrange(12))), r.choice([None, *"abcdefghijklm"]))
+            for k in range(150)]
+    sites, first = defaultdict(set), {}
+    for doc, text, site in rows:
+        for line in filter(None, (part.strip(" ") for part in text.split("\n"))):
+            sites[line] |= {site} - {None}
+            first.setdefault(line, doc)
+    common = {line for line, found in sites.items() if len(found) >= (2 if len(line.split()) > 50 else 8)}
+    found = collected(line_spread.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert 0 < len(common) < len(sites) and len(found) == len(rows)
+    for doc, text, _ in rows:
+        lines = text.split("\n")
+        kept = [line for line in lines if line.strip(" ") not in common or first[line.strip(" ")] == doc]
+        assert (found[doc].text, found[doc].n_lines, found[doc].n_removed) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
 def test_long_passages_are_common_from_two_sites_on(spark):
     long, short = prose(1, 51), prose(2, 50)
     rows = [(k, f"{long}\n{short}\nown {k}", f"s{k % 2}") for k in range(6)] + [(k, prose(3, 51), "s1") for k in (6, 7)]
@@ -297,6 +316,16 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(r.payload) == (b"" if i == 3 else p)
 
 
+def test_equal_pages_revisit_the_last_one(spark):
+    long, other, short = b"a" * 1000, b"b" * 2000, b"c" * 999
+    rows = [(k, long) for k in range(50)] + [(7, long), (7, other), (60, other), (None, long), (8, short), (9, short), (70, None)]
+    pages = spark.createDataFrame([(k, p and bytearray(p)) for k, p in rows], "page_id long, payload binary")
+    found = Counter((r.page_id, r.payload and bytes(r.payload), r.record_type, r.refers_to) for r in warc.mark_revisits(pages).collect())
+    last = {long: 49, other: 60}
+    revisits = lambda k, p: k is not None and p in last and k != last[p]
+    assert found == Counter((k, p, *(("revisit", last[p]) if revisits(k, p) else ("response", None))) for k, p in rows)
+
+
 def test_damaged_archives_say_so():
     record = warc.format_record("response", "urn:p:1", "http://a.org", "2026-01-01T00:00:00Z", hashlib.sha1(b"x").hexdigest(), b"x")
     dictionary = zstandard.train_dictionary(2000, [prose(k).encode() for k in range(500)])
