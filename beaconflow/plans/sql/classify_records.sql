@@ -1,72 +1,6 @@
 -- First failed check of every log line under the spec of job key 'box_rt' (null when accepted).
-WITH spec AS (
-  SELECT appkey
-  FROM (SELECT DISTINCT streaming_key, appkey, field, turn, enabled FROM field_config
-        WHERE streaming_key = 'box_rt' AND enabled = 1)
-  GROUP BY appkey
-  HAVING count(*) = count(turn) AND count(DISTINCT turn) = count(*) AND count(DISTINCT field) = count(*)
-     AND bool_and(regexp_full_match(field, '[A-Za-z_][A-Za-z0-9_]*'))
-), req AS (
-  SELECT topic, "partition", "offset",
-         coalesce(regexp_full_match(line, '(?s)(\d+\.\d+\.\d+\.\d+).*?logger.php\?(.*?) HTTP.*'), false) AS matched,
-         regexp_extract(line, '(?s)^(\d+\.\d+\.\d+\.\d+).*?logger.php\?(.*?) HTTP.*$', 1) AS ip,
-         regexp_replace(regexp_extract(line, '(?s)^(\d+\.\d+\.\d+\.\d+).*?logger.php\?(.*?) HTTP.*$', 2), '&+$', '') AS q
-  FROM log_lines
-), params AS (
-  SELECT *, string_split(q, '&') AS p,
-         matched AND NOT (q <> '' AND list_bool_and(list_transform(string_split(q, '&'),
-                                                   lambda x: contains(x, '=') AND NOT ends_with(x, '=')))) AS bad_param
-  FROM req
-), vals AS (
-  SELECT topic, "partition", "offset", matched, bad_param,
-         list_bool_or(list_transform(string_split(ip, '.'), lambda o: TRY_CAST(o AS BIGINT) IS NULL)) AS bad_ip,
-         CASE WHEN matched AND NOT bad_param THEN
-           list_filter(p, lambda x: split_part(x, '=', 1) = 'appkey')[-1] END AS appkey_piece,
-         CASE WHEN matched AND NOT bad_param THEN list_filter(p, lambda x: split_part(x, '=', 1) = 'ltype')[-1] END AS ltype_piece,
-         CASE WHEN matched AND NOT bad_param THEN list_filter(p, lambda x: split_part(x, '=', 1) = 'enc')[-1] END AS enc_piece,
-         CASE WHEN matched AND NOT bad_param THEN list_filter(p, lambda x: split_part(x, '=', 1) = 'log')[-1] END AS log_piece
-  FROM params
-), named AS (
-  SELECT topic, "partition", "offset", matched, bad_param, bad_ip,
-         split_part(appkey_piece, '=', 2) AS appkey, split_part(ltype_piece, '=', 2) AS ltype,
-         split_part(enc_piece, '=', 2) AS enc, split_part(log_piece, '=', 2) AS log,
-         appkey_piece IS NOT NULL AS has_appkey, ltype_piece IS NOT NULL AS has_ltype,
-         enc_piece IS NOT NULL AS has_enc, log_piece IS NOT NULL AS has_log
-  FROM vals
-), decoded AS (
-  SELECT *, NOT has_enc OR enc = '0' AS plain,
-         regexp_matches(log, '%($|.$|[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f])')
-           OR (has_enc AND enc <> '0' AND has_ltype
-               AND regexp_matches(ltype, '%($|.$|[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f])')) AS bad_encoding
-  FROM named
-), payload AS (
-  SELECT *,
-         CASE WHEN has_log AND NOT bad_encoding THEN
-           CASE WHEN plain THEN url_decode(replace(log, '+', ' '))
-                ELSE translate(url_decode(replace(log, '+', ' ')),
-                               '"_/0123456789:;<=>ABCDEFGHIJKLMNOPabcdefghijklmnopqrstuvwxyz',
-                               '_"ABCDEFGHIJKLMNOP/0123456789:;<=>nopqrstuvwxyzabcdefghijklm') END END AS body
-  FROM decoded
-), valid AS (
-  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
-  FROM payload
-), parsed AS (
-  SELECT *,
-         body IS NOT NULL AND NOT (is_object AND starts_with(trim(body), '{') AND ends_with(trim(body), '}')) AS bad_json,
-         CASE WHEN is_object THEN json_extract(body, '$.itime') END AS itime
-  FROM valid
-)
+{classified_log}
 SELECT topic, "partition", "offset",
        CASE WHEN matched AND NOT bad_param THEN CASE WHEN has_appkey THEN appkey END END AS appkey,
-       CASE WHEN NOT matched THEN 'no_match'
-            WHEN bad_param THEN 'bad_param'
-            WHEN bad_ip THEN 'bad_ip'
-            WHEN NOT has_log THEN 'missing_log'
-            WHEN bad_encoding THEN 'bad_encoding'
-            WHEN NOT plain AND NOT has_ltype THEN 'missing_ltype'
-            WHEN bad_json THEN 'bad_json'
-            WHEN itime IS NULL OR json_type(itime) = 'NULL' THEN 'missing_itime'
-            WHEN NOT has_appkey OR appkey = '-' THEN 'missing_appkey'
-            WHEN appkey NOT IN (SELECT appkey FROM spec) THEN 'unknown_appkey'
-       END AS reason
-FROM parsed
+       reason
+FROM classified

@@ -1,19 +1,12 @@
 """Comparison helpers: Spark results against DuckDB SQL over the same Parquet tables."""
 
 import math
-import os
 from collections import Counter
 
 import duckdb
 
 TABLES = ["log_lines", "ip_ranges", "job_config", "field_config", "field_changes",
           "offset_ledger", "offset_cache", "offset_commits"]
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "beaconflow", "plans", "sql")
-
-
-def expected_sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
-        return fh.read()
 
 
 def duck_rows(data_dir: str, sql: str):

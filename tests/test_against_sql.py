@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from beaconflow.plans import analytics, cleaning, config, jobs, offsets
-from tests.helpers import assert_same_rows, duck_rows, expected_sql
+from beaconflow.plans.expected import expected_sql
+from tests.helpers import assert_same_rows, duck_rows
 
 CASES = {
     "offset_ranges": offsets.offset_ranges,
