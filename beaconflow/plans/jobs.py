@@ -117,17 +117,17 @@ def stream_ingest(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, ru
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = run_dir or new_run_dir(spark, "stream_ingest")
     lines = _job_lines(spark, data_dir, job, live)
-    sink = IngestSink(out_dir=f"{run}/tables", db=job.table_name)
+    sink = IngestSink(out_dir=f"{run}/tables", db=job.table_name, live=live)
     _run(spark, lines, specs, ranges, sink, run, trigger)
     return sinks.table_counts(spark, sink.out_dir, sinks.listed_tables(spark, sink.out_dir))
 
 
-def _ledger_sink(spark, data_dir, job, run, cache=False):
+def _ledger_sink(spark, data_dir, job, run, cache=False, live=False):
     commits = read_table(spark, data_dir, "offset_commits")
     return IngestSink(out_dir=f"{run}/tables", db=job.table_name, group=job.group_id,
                       ledger_dir=f"{run}/ledger",
                       base_commit_seq=off.next_commit_seq(commits, job.group_id) - 1,
-                      cache_dir=f"{run}/cache" if cache else None)
+                      cache_dir=f"{run}/cache" if cache else None, live=live)
 
 
 def ingest_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
@@ -149,7 +149,7 @@ def run_with_durable_offsets(spark: SparkSession, data_dir: str, key: str = DEFA
     run = run_dir or new_run_dir(spark, "ingest_durable")
     starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id) if resume else None
     lines = _job_lines(spark, data_dir, job, live, starts)
-    sink = _ledger_sink(spark, data_dir, job, run)
+    sink = _ledger_sink(spark, data_dir, job, run, live=live)
     _run(spark, lines, specs, ranges, sink, run, trigger)
     return sink
 
@@ -182,7 +182,7 @@ def run_with_cached_offsets(spark: SparkSession, data_dir: str, key: str = DEFAU
     durable = read_table(spark, data_dir, "offset_ledger")
     starts = off.fallback_positions(cache_seed, durable, job.group_id, as_of, max_age_s)
     lines = _job_lines(spark, data_dir, job, live, starts)
-    sink = _ledger_sink(spark, data_dir, job, run, cache=True)
+    sink = _ledger_sink(spark, data_dir, job, run, cache=True, live=live)
     state = {"last_sync": time.monotonic()}
 
     def sync(_batch_id=None, force=False):

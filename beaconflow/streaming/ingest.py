@@ -26,7 +26,7 @@ from beaconflow.operators import offsets as off
 from beaconflow.operators.clean import classify_lines, clean_lines
 from beaconflow.operators.parse import POSITION
 from beaconflow.operators.specs import spec_snapshot
-from beaconflow.sources.tables import spread
+from beaconflow.sources.tables import spread, spread_lines
 from beaconflow.sinks.tables import (
     DEFAULT_TEMPLATE,
     REJECTS_TABLE,
@@ -90,7 +90,10 @@ class SpecSource:
 
 @dataclass
 class IngestSink:
-    """Where one run writes: app tables and rejects below ``out_dir``, offsets alongside."""
+    """Where one run writes: app tables and rejects below ``out_dir``, offsets alongside.
+
+    ``live`` says that the lines come from a bus, where no batch is read twice to measure it.
+    """
 
     out_dir: str
     db: str
@@ -99,6 +102,7 @@ class IngestSink:
     ledger_dir: str | None = None
     base_commit_seq: int = 0
     cache_dir: str | None = None
+    live: bool = False
     after_data: Callable[[int], None] | None = None
     on_batch_done: Callable[[int], None] | None = None
     written: set = field(default_factory=set)
@@ -109,7 +113,7 @@ def process_batch(batch: DataFrame, batch_id: int, specs: SpecSource, ranges: Da
     """Clean one batch and write it; offsets are recorded after the data writes."""
     spark = batch.sparkSession
     spec = specs.for_batch(batch_id)
-    classified = classify_lines(spread(batch), spec).persist()
+    classified = classify_lines(spread(batch) if sink.live else spread_lines(batch), spec).persist()
     try:
         rejects = classified.where(F.col("reason").isNotNull()).select(
             *POSITION, "arrival_ts", "line", "reason")

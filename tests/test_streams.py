@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from beaconflow.functions.payload import parse_json_object
 from beaconflow.operators.components import component_roots
 from beaconflow.operators.records import strict_time
+from beaconflow.operators.specs import spec_snapshot
 from beaconflow.plans import jobs, offsets
+from beaconflow.sources import tables
 from beaconflow.sources.config import normalise_topics
 from beaconflow.sources.log_stream import kafka_options, read_log_table_stream
 from beaconflow.streaming.dedupe import unseen_records
+from beaconflow.streaming.ingest import IngestSink, SpecSource, process_batch
+from tests.helpers import as_multiset
 
 POSITION = "topic string, partition int, offset bigint"
 
@@ -88,3 +92,33 @@ def test_components_of_chains_stars_and_loops(spark):
     roots = {r["node"]: r["root"] for r in component_roots(spark.createDataFrame(edges, "a long, b long")).collect()}
     expected = {i: 1 for i in range(1, 41)} | {k: 100 for k in range(100, 130)} | {300: 300, 301: 300}
     assert roots == expected
+
+
+def _most_text_in_a_task(lines):
+    return max(r["n"] for r in lines.groupBy(F.spark_partition_id()).agg(F.sum(F.length("line")).alias("n")).collect())
+
+
+@pytest.mark.parametrize("rows", [2_000, 20_000])
+def test_a_task_keeps_no_more_text_of_a_longer_log(spark, tmp_path, monkeypatch, rows):
+    # Made-up lines of 100 characters: one large file among small ones.
+    monkeypatch.setattr(tables, "TASK_BYTES", 20_000)
+    lines = spark.range(rows).select(F.lit("t").alias("topic"), F.lpad(F.col("id").cast("string"), 100, "x").alias("line"))
+    lines.coalesce(1).write.parquet(f"{tmp_path}/log")
+    lines.limit(8).repartition(8).write.mode("append").parquet(f"{tmp_path}/log")
+    stored = spark.read.parquet(f"{tmp_path}/log")
+    spread = tables.spread_lines(stored)
+    assert _most_text_in_a_task(spread) <= 1.2 * 20_000
+    assert as_multiset(map(tuple, spread.collect())) == as_multiset(map(tuple, stored.collect()))
+
+
+def test_a_batch_is_kept_in_shares_of_bounded_size(spark, tmp_path, monkeypatch):
+    # Made-up lines that no check accepts, so that all are rejects; each task writes one file of them.
+    monkeypatch.setattr(tables, "TASK_BYTES", 20_000)
+    lines = spark.range(4_000).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit("2026-11-02").cast("timestamp_ntz").alias("arrival_ts"), F.lit("x" * 100).alias("line"))
+    spec = spec_snapshot(spark.createDataFrame([("a", [(0, "uuid")])], "appkey string, fields array<struct<turn:int,field:string>>"))
+    process_batch(lines, 0, SpecSource(lambda: (spec, True)), None, IngestSink(out_dir=f"{tmp_path}/t", db="d"))
+    rejects = spark.read.parquet(f"{tmp_path}/t/d.rejects")
+    assert rejects.count() == 4_000
+    assert len(rejects.inputFiles()) >= 20
