@@ -27,7 +27,7 @@ from beaconflow.sinks import tables as sinks
 from beaconflow.sources import config as job_cfg
 from beaconflow.sources.log_stream import (SLICE_FILES, read_archive_stream, read_kafka_stream, read_log_table_stream,
                                            stage_archive)
-from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table, spread
+from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table, spread, spread_lines
 from beaconflow.sinks.tables import write_batch
 from beaconflow.streaming.dedupe import unseen_records
 from beaconflow.streaming.ingest import (
@@ -545,7 +545,7 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(spread(batch), specs.for_batch(batch_id)).persist()
+        classified = classify_lines(spread_lines(batch), specs.for_batch(batch_id)).persist()
         try:
             rows = clean_lines(classified, ranges).select(
                 *POSITION, "appkey", "spec_version", "names", "values").persist()
@@ -584,7 +584,7 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
     columns: dict[str, list[str]] = {}
 
     def handle(batch, batch_id):
-        classified = classify_lines(spread(batch), specs.for_batch(batch_id))
+        classified = classify_lines(spread_lines(batch), specs.for_batch(batch_id))
         cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
         try:
             sinks.write_apps_by_name(cleaned, f"{run}/tables", job.table_name, batch_id, columns)

@@ -122,3 +122,8 @@ def test_a_batch_is_kept_in_shares_of_bounded_size(spark, tmp_path, monkeypatch)
     rejects = spark.read.parquet(f"{tmp_path}/t/d.rejects")
     assert rejects.count() == 4_000
     assert len(rejects.inputFiles()) >= 20
+
+
+def test_reloaded_specs_clean_a_long_log_in_bounded_shares(spark, sf01, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
+    assert len(jobs.reload_specs(spark, sf01).inputFiles()) >= 20
