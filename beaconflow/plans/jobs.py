@@ -25,8 +25,7 @@ from beaconflow.plans.common import DEFAULT_AS_OF, DEFAULT_KEY, DEFAULT_MAX_AGE_
 from beaconflow.session import new_run_dir
 from beaconflow.sinks import tables as sinks
 from beaconflow.sources import config as job_cfg
-from beaconflow.sources.log_stream import (SLICE_FILES, read_archive_stream, read_kafka_stream, read_log_table_stream,
-                                           stage_archive)
+from beaconflow.sources.log_stream import read_archive_stream, read_kafka_stream, read_log_table_stream, stage_archive
 from beaconflow.sources.tables import LOG_COLUMNS, read_log_lines, read_table, spread, spread_lines
 from beaconflow.sinks.tables import write_batch
 from beaconflow.streaming.dedupe import unseen_records
@@ -236,7 +235,7 @@ def _run_with_one_stop(spark, data_dir, key, purpose, slices, stop_after_batch,
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = new_run_dir(spark, purpose)
     archive = f"{run}/archive"
-    stage_archive(read_log_lines(spark, data_dir).where(F.col("topic").isin(*job.topics)), archive, slices)
+    files = stage_archive(read_log_lines(spark, data_dir).where(F.col("topic").isin(*job.topics)), archive, slices)
     sink = _ledger_sink(spark, data_dir, job, run)
     stop, state = _Stop(f"planned stop of {run} at batch {stop_after_batch}"), {"stopped": False}
 
@@ -250,7 +249,7 @@ def _run_with_one_stop(spark, data_dir, key, purpose, slices, stop_after_batch,
     else:
         sink.on_batch_done = stop_once
     for _ in range(2):
-        lines = read_archive_stream(spark, archive, files_per_trigger=SLICE_FILES)
+        lines = read_archive_stream(spark, archive, files_per_trigger=files)
         try:
             _run(spark, lines, specs, ranges, sink, run)
             break
@@ -466,8 +465,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     spec = load_spec(spark, data_dir, key)
     run = new_run_dir(spark, "hourly")
     if slices:
-        stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
-        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=SLICE_FILES)
+        files = stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
+        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=files)
     else:
         source = read_log_table_stream(spark, data_dir)
 
@@ -494,8 +493,8 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, key: str = DEFAUL
     spec = load_spec(spark, data_dir, key)
     run = new_run_dir(spark, "sessions")
     if slices:
-        stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
-        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=SLICE_FILES)
+        files = stage_archive(read_log_lines(spark, data_dir), f"{run}/archive", slices)
+        source = read_archive_stream(spark, f"{run}/archive", files_per_trigger=files)
     else:
         source = read_log_table_stream(spark, data_dir)
 

@@ -7,10 +7,12 @@ so the cleaning job reads a live bus and an archive the same way.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconflow.sources import tables
 from beaconflow.sources.tables import LOG_COLUMNS, table_path
 
 # Kafka's name for the first offset that a partition still has.
@@ -91,28 +93,26 @@ def read_log_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
-# Files of each slice of a staged archive; a stream that takes as many per batch reads slice by slice.
+# The fewest files of each slice of a staged archive.
 SLICE_FILES = 8
 
 
-def stage_archive(lines: DataFrame, path: str, slices: int) -> list[str]:
+def stage_archive(lines: DataFrame, path: str, slices: int) -> int:
     """Write ``lines`` as ``slices`` arrival-ordered folders under ``path``.
 
-    Each slice is written after the previous one, so a file stream over the
-    folders with ``SLICE_FILES`` files per trigger replays the log batch by batch in
-    arrival order. Returns the slice folders.
+    Returns the number of files in each slice, which grows with the log, so that a file's size doesn't.
+    Each slice is written after the previous one, so a file stream over the folders with as
+    many files per trigger replays the log batch by batch in arrival order.
     """
-    bounds = lines.agg(F.min("arrival_ts"), F.max("arrival_ts")).collect()[0]
-    lo, hi = bounds[0], bounds[1]
+    lo, hi, text = lines.agg(F.min("arrival_ts"), F.max("arrival_ts"), F.sum(F.octet_length("line"))).collect()[0]
+    files = max(SLICE_FILES, math.ceil((text or 0) / slices / tables.TASK_BYTES))
     if lo is None:
-        return []
+        return files
     width = max((hi - lo).total_seconds() / slices, 1e-6)
     secs = (F.unix_micros(F.col("arrival_ts").cast("timestamp"))
             - F.unix_micros(F.lit(lo).cast("timestamp"))) / 1e6
     sliced = lines.withColumn("__slice", F.least(F.floor(secs / width), F.lit(slices - 1)).cast("int"))
-    out = []
     for i in range(slices):
-        folder = f"{path}/slice={i:05d}"
-        sliced.where(F.col("__slice") == i).drop("__slice").repartition(SLICE_FILES).write.mode("errorifexists").parquet(folder)
-        out.append(folder)
-    return out
+        (sliced.where(F.col("__slice") == i).drop("__slice").repartition(files)
+         .write.mode("errorifexists").parquet(f"{path}/slice={i:05d}"))
+    return files

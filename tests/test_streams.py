@@ -12,7 +12,7 @@ from beaconflow.operators.specs import spec_snapshot
 from beaconflow.plans import jobs, offsets
 from beaconflow.sources import tables
 from beaconflow.sources.config import normalise_topics
-from beaconflow.sources.log_stream import kafka_options, read_log_table_stream
+from beaconflow.sources.log_stream import kafka_options, read_log_table_stream, stage_archive
 from beaconflow.streaming.dedupe import unseen_records
 from beaconflow.streaming.ingest import IngestSink, SpecSource, process_batch
 from tests.helpers import as_multiset
@@ -127,3 +127,12 @@ def test_a_batch_is_kept_in_shares_of_bounded_size(spark, tmp_path, monkeypatch)
 def test_reloaded_specs_clean_a_long_log_in_bounded_shares(spark, sf01, monkeypatch):
     monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
     assert len(jobs.reload_specs(spark, sf01).inputFiles()) >= 20
+
+
+def test_slices_of_a_longer_log_have_more_files(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 50_000)
+    lines = spark.read.parquet(f"{sf01}/log_lines.parquet")
+    files = stage_archive(lines, f"{tmp_path}/a", 2)
+    staged = spark.read.parquet(f"{tmp_path}/a")
+    assert files > 20 and len(staged.inputFiles()) == 2 * files
+    assert staged.count() == lines.count()
