@@ -209,7 +209,7 @@ def backfill_from_archive(spark: SparkSession, data_dir: str, key: str = DEFAULT
     runs over disjoint slices add up to one run over everything."""
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = out_dir or new_run_dir(spark, "backfill")
-    lines = read_log_lines(spark, data_dir).where(F.col("topic").isin(*job.topics))
+    lines = read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS).where(F.col("topic").isin(*job.topics))
     if starts is None:
         starts = off.resume_starts(read_table(spark, data_dir, "offset_ledger"), job.group_id)
     lines = off.replay_from(lines, starts)
@@ -291,8 +291,8 @@ def route_by_appkey(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
     """Write the cleaned rows to one table per appkey with its configured columns."""
     job, specs, ranges = prepare_job(spark, data_dir, key)
     run = new_run_dir(spark, "route")
-    classified = classify_lines(read_log_lines(spark, data_dir), specs.spec)
-    cleaned = clean_lines(classified, ranges).select(*POSITION, "appkey", "values").persist()
+    lines = spread_lines(read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS))
+    cleaned = clean_lines(classify_lines(lines, specs.spec), ranges).select(*POSITION, "appkey", "values").persist()
     try:
         written = sinks.route_by_appkey(cleaned, specs.spec, f"{run}/tables", job.table_name, 0, template)
     finally:

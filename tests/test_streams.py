@@ -136,3 +136,11 @@ def test_slices_of_a_longer_log_have_more_files(spark, sf01, tmp_path, monkeypat
     staged = spark.read.parquet(f"{tmp_path}/a")
     assert files > 20 and len(staged.inputFiles()) == 2 * files
     assert staged.count() == lines.count()
+
+
+def test_a_backfill_keeps_a_long_log_in_bounded_shares(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
+    counts = {r.table_name: r.rows for r in jobs.backfill_from_archive(spark, sf01, out_dir=str(tmp_path)).collect()}
+    written = spark.read.parquet(f"{tmp_path}/tables/box_stat.playback_stat")
+    assert written.count() == counts["box_stat.playback_stat"]
+    assert len(written.inputFiles()) >= 10
