@@ -150,3 +150,9 @@ def test_a_stream_keeps_a_long_log_in_bounded_shares(spark, sf01, tmp_path, monk
     monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
     jobs.stream_ingest(spark, sf01, run_dir=str(tmp_path))
     assert len(spark.read.parquet(f"{tmp_path}/tables/box_stat.playback_stat").inputFiles()) >= 10
+
+
+def test_a_resumed_stream_keeps_a_long_log_in_bounded_shares(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
+    sink = jobs.run_with_durable_offsets(spark, sf01, run_dir=str(tmp_path))
+    assert len(spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat").inputFiles()) >= 10
