@@ -156,3 +156,11 @@ def test_a_resumed_stream_keeps_a_long_log_in_bounded_shares(spark, sf01, tmp_pa
     monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
     sink = jobs.run_with_durable_offsets(spark, sf01, run_dir=str(tmp_path))
     assert len(spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat").inputFiles()) >= 10
+
+
+def test_a_restarted_stream_still_reads_slice_by_slice(spark, sf01, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 50_000)
+    sink, _ = jobs._run_with_one_stop(spark, sf01, "box_rt", "restart", 2, 0, False)
+    written = spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat")
+    assert [r[0] for r in written.select("_batch").distinct().sort("_batch").collect()] == [0, 1]
+    assert len(written.inputFiles()) >= 20
