@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconflow.operators.records import materialize
-from beaconflow.operators.sizing import broadcast_if_bounded
+from beaconflow.operators.sizing import broadcast_if_bounded, can_broadcast
 
 LABELS = ["country", "province", "city", "isp"]
 RANGE_COLUMNS = LABELS + ["ip_start", "ip_end"]
@@ -141,7 +141,8 @@ def prepare_lookup(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS,
 
 
 def enrich_geo(events: DataFrame, ip_ranges, ip_col: str = "ip_num",
-               bits: int = DEFAULT_BUCKET_BITS, keep_coverage: bool = False) -> DataFrame:
+               bits: int = DEFAULT_BUCKET_BITS, keep_coverage: bool = False,
+               spread_by: list[str] | None = None) -> DataFrame:
     """Left range join of ``events`` to the range table on ``start <= ip <= end``.
 
     ``ip_ranges`` is the raw range table or a ``GeoLookup`` prepared from it.
@@ -151,8 +152,13 @@ def enrich_geo(events: DataFrame, ip_ranges, ip_col: str = "ip_num",
     the four labels. The lookup is broadcast when its proven size bound allows;
     beyond it the join shuffles on the bucket key, and adaptive execution splits
     the partition of a hot address.
+
+    Streams run without adaptive execution. There, ``spread_by`` names columns that tell events apart, by
+    which those of a hot address are dealt out (``_enrich_in_shares``).
     """
     prepared = ip_ranges if isinstance(ip_ranges, GeoLookup) else prepare_lookup(ip_ranges, bits)
+    if spread_by and not can_broadcast(prepared.bound):
+        return _enrich_in_shares(events, prepared, ip_col, bits, keep_coverage, spread_by)
     lookup, bound = prepared.segments, prepared.bound
     ev = events.withColumn("__bucket", F.shiftright(F.col(ip_col), bits))
     lk = broadcast_if_bounded(lookup.withColumnRenamed("bucket", "__bucket")
@@ -168,6 +174,26 @@ def enrich_geo(events: DataFrame, ip_ranges, ip_col: str = "ip_num",
                     *[f"__{c}" for c in LABELS])
 
 
+def _enrich_in_shares(events: DataFrame, lookup: GeoLookup, ip_col: str, bits: int, keep_coverage: bool,
+                      spread_by: list[str]) -> DataFrame:
+    """``enrich_geo`` by shuffle with tasks of even size, however many events one address has.
+
+    The events are cut into at least as many shares as they have partitions. Only the distinct addresses of
+    each share go through the range join; the events then meet their labels by share and address. Events
+    are read twice, so they should be persisted.
+    """
+    # Spark would shuffle the events again if they had fewer partitions than its shuffles.
+    n = max(events.rdd.getNumPartitions(), int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    key = ["__share", ip_col]
+    shared = events.withColumn("__share", F.pmod(F.xxhash64(*spread_by), F.lit(n)))
+    found = enrich_geo(shared.select(*key).distinct(), lookup, ip_col, bits, keep_coverage)
+    joined = shared.repartition(n, *key).join(found.repartition(n, *key), key, "left")
+    added = [F.coalesce(F.col(c), F.lit("-")).alias(c) for c in LABELS]  # events without an address find no row
+    if keep_coverage:
+        added.append(F.coalesce("geo_coverage", F.lit(0)).alias("geo_coverage"))
+    return joined.select(*events.columns, *added)
+
+
 def ambiguous_members(ip_ranges: DataFrame, bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Each range that covers an ambiguous segment, with that segment's id.
 

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_BYTES = 256 << 20
 
 
+def can_broadcast(size_bound: int) -> bool:
+    return size_bound <= BROADCAST_MAX_BYTES
+
+
 def broadcast_if_bounded(df: DataFrame, size_bound: int) -> DataFrame:
     """Broadcast ``df`` when an upper bound on its bytes is small enough."""
-    return F.broadcast(df) if size_bound <= BROADCAST_MAX_BYTES else df
+    return F.broadcast(df) if can_broadcast(size_bound) else df

@@ -546,7 +546,7 @@ def reload_specs(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, int
     def handle(batch, batch_id):
         classified = classify_lines(spread_lines(batch), specs.for_batch(batch_id)).persist()
         try:
-            rows = clean_lines(classified, ranges).select(
+            rows = clean_lines(classified, ranges, POSITION).select(
                 *POSITION, "appkey", "spec_version", "names", "values").persist()
             try:
                 sinks.write_batch(rows.drop("spec_version"), out, batch_id)
@@ -584,7 +584,7 @@ def stream_with_schema_evolution(spark: SparkSession, data_dir: str, key: str =
 
     def handle(batch, batch_id):
         classified = classify_lines(spread_lines(batch), specs.for_batch(batch_id))
-        cleaned = clean_lines(classified, ranges).select("appkey", "spec_version", "names", "values").persist()
+        cleaned = clean_lines(classified, ranges, POSITION).select("appkey", "spec_version", "names", "values").persist()
         try:
             sinks.write_apps_by_name(cleaned, f"{run}/tables", job.table_name, batch_id, columns)
         finally:

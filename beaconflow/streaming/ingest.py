@@ -120,7 +120,7 @@ def process_batch(batch: DataFrame, batch_id: int, specs: SpecSource, ranges: Da
         rejects_name = REJECTS_TABLE.format(db=sink.db)
         write_batch(rejects, f"{sink.out_dir}/{rejects_name}", batch_id)
         sink.written.add(rejects_name)
-        cleaned = clean_lines(classified, ranges).select(*POSITION, "appkey", "values").persist()
+        cleaned = clean_lines(classified, ranges, POSITION).select(*POSITION, "appkey", "values").persist()
         try:
             apps = {name for name, _ in route_by_appkey(cleaned, spec, sink.out_dir, sink.db, batch_id, sink.template)}
             sink.written |= apps

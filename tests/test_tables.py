@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconflow.operators import offsets as off
-from beaconflow.operators.geo import enrich_geo, overlap_pairs, scan_ranges
+from beaconflow.operators.geo import GeoLookup, enrich_geo, overlap_pairs, prepare_lookup, scan_ranges
+from beaconflow.operators.sizing import BROADCAST_MAX_BYTES
 from beaconflow.operators.specs import field_specs
 from beaconflow.sources.config import ConfigError, load_job_config, validate_job_config
+from tests.helpers import as_multiset
 
 RANGE_SCHEMA = "country string, province string, city string, isp string, ip_start bigint, ip_end bigint"
 
@@ -46,6 +48,19 @@ def test_overlaps_are_all_pairs_that_share_addresses(spark):
     assert sorted(map(tuple, overlap_pairs(spark.createDataFrame(rows + rows[:9], RANGE_SCHEMA)).collect())) == want
 
 
+def test_events_of_a_busy_address_are_dealt_out_over_tasks(spark):
+    # Made-up events: half have one address, some have none, and each id comes twice.
+    ranges = spark.createDataFrame([("c1", "p", "x", "i", 100, 200), ("c2", "p", "y", "i", 150, 300)], RANGE_SCHEMA)
+    address = F.when(F.col("id") % 2 == 0, 120).when(F.col("id") % 7 > 0, F.col("id") % 400)
+    events = spark.range(4000).union(spark.range(4000)).select("id", address.cast("bigint").alias("ip_num")).repartition(16)
+    large = GeoLookup(prepare_lookup(ranges).segments, BROADCAST_MAX_BYTES + 1)
+    spread = enrich_geo(events, large, keep_coverage=True, spread_by=["id"])
+    assert max(r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    plain = enrich_geo(events, ranges, keep_coverage=True)
+    assert spread.columns == plain.columns
+    assert as_multiset(map(tuple, spread.collect())) == as_multiset(map(tuple, plain.collect()))
+
+
 def test_range_join_never_multiplies_on_dense_overlaps(spark):
     rows = [("c", "p", f"r{i}", "i", 1000 + i, 70000 + 10 * i) for i in range(30)]
     ranges = spark.createDataFrame(rows, RANGE_SCHEMA)
