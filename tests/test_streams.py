@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconflow.functions.payload import parse_json_object
+from beaconflow.operators import sizing
 from beaconflow.operators.components import component_roots
 from beaconflow.operators.records import strict_time
 from beaconflow.operators.specs import spec_snapshot
@@ -164,3 +165,10 @@ def test_a_restarted_stream_still_reads_slice_by_slice(spark, sf01, monkeypatch)
     written = spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat")
     assert [r[0] for r in written.select("_batch").distinct().sort("_batch").collect()] == [0, 1]
     assert len(written.inputFiles()) >= 20
+
+
+def test_a_resumed_stream_deals_out_busy_addresses_under_a_large_range_table(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 100_000)
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
+    sink = jobs.run_with_durable_offsets(spark, sf01, run_dir=str(tmp_path))
+    assert len(spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat").inputFiles()) >= 10
