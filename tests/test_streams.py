@@ -172,3 +172,13 @@ def test_a_resumed_stream_deals_out_busy_addresses_under_a_large_range_table(spa
     monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
     sink = jobs.run_with_durable_offsets(spark, sf01, run_dir=str(tmp_path))
     assert len(spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat").inputFiles()) >= 10
+
+
+def test_a_restarted_stream_deals_out_busy_addresses_under_a_large_range_table(spark, sf01, monkeypatch):
+    plain = {r.table_name: r.rows for r in jobs.stream_ingest(spark, sf01).collect()}
+    monkeypatch.setattr(tables, "TASK_BYTES", 50_000)
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
+    sink, _ = jobs._run_with_one_stop(spark, sf01, "box_rt", "restart", 2, 0, False)
+    written = spark.read.parquet(f"{sink.out_dir}/box_stat.playback_stat")
+    assert len(written.inputFiles()) > 2 * 8  # the session's shuffle partitions, in each batch
+    assert written.count() == plain["box_stat.playback_stat"]
